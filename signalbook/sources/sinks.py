@@ -8,6 +8,7 @@ retried or repeated run never removes earlier output.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 from collections.abc import Mapping
 
@@ -111,3 +112,52 @@ def write_report_set(
     rows = [{**head, "section": n, "path": p} for n, p in written.items()] or [{**head, "section": None, "path": None}]
     write_csv(small_text_frame(spark, rows).coalesce(1), f"{path}/_manifest")
     return written
+
+
+ARRAY_SEPARATOR = "|"
+
+
+def render_for_csv(df: DataFrame) -> DataFrame:
+    """Arrays become ``|``-joined text and binary becomes hex, so any flat table fits a CSV."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    cols = []
+    for f in df.schema.fields:
+        if isinstance(f.dataType, T.ArrayType):
+            cols.append(F.concat_ws(ARRAY_SEPARATOR, F.col(f"`{f.name}`").cast("array<string>")).alias(f.name))
+        elif isinstance(f.dataType, T.BinaryType):
+            cols.append(F.hex(F.col(f"`{f.name}`")).alias(f.name))
+        else:
+            cols.append(F.col(f"`{f.name}`"))
+    return df.select(*cols)
+
+
+def read_rendered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read a CSV written from :func:`render_for_csv` back into ``schema``."""
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    text_schema = T.StructType([
+        T.StructField(f.name, T.StringType() if isinstance(f.dataType, (T.ArrayType, T.BinaryType)) else f.dataType)
+        for f in schema.fields
+    ])
+    raw = read_csv(spark, path, text_schema)
+    cols = []
+    for f in schema.fields:
+        c = F.col(f"`{f.name}`")
+        if isinstance(f.dataType, T.ArrayType):
+            parts = F.split(F.coalesce(c, F.lit("")), F.lit(re.escape(ARRAY_SEPARATOR)), -1)
+            parsed = F.when(F.coalesce(c, F.lit("")) == "", F.array()).otherwise(parts).cast(f.dataType)
+            cols.append(parsed.alias(f.name))
+        elif isinstance(f.dataType, T.BinaryType):
+            cols.append(F.unhex(c).alias(f.name))
+        else:
+            cols.append(c)
+    return raw.select(*cols)
+
+
+def export_csv(spark: SparkSession, df: DataFrame, path: str, compression: str | None = None) -> DataFrame:
+    """Write ``df`` as CSV with a header and return the table read back from the files written."""
+    write_csv(render_for_csv(df), path, compression=compression)
+    return read_rendered_csv(spark, path, df.schema)

@@ -74,7 +74,7 @@ def diff(spark_rows, duck_rows, limit=5):
         problems.append(f"row count {len(a)} != {len(b)}")
     for x, y in zip(a, b):
         if len(x) != len(y) or not all(_close(p, q) for p, q in zip(x, y)):
-            problems.append(f"spark {x} != reference {y}")
+            problems.append(f"spark {x} != reference {y}"[:400])
             if len(problems) >= limit:
                 break
     return problems
