@@ -36,8 +36,18 @@ def _packets(spark, data_dir, rng: TimeRange | None = None, columns: Sequence[st
     return clean_packets(raw, rng)
 
 
-def _messages(spark, data_dir, rng: TimeRange | None = None) -> DataFrame:
-    return clean_messages(read_table(spark, data_dir, "messages"), rng)
+# Message columns for correlation: everything but the (possibly large) decoded field map.
+MESSAGE_KEYS = [
+    "packet_id", "message_index", "ts_ns", "device", "mp", "session", "direction", "protocol", "msg_type",
+    "seq", "correlation_id",
+]
+
+
+def _messages(spark, data_dir, rng: TimeRange | None = None, columns: Sequence[str] | None = MESSAGE_KEYS) -> DataFrame:
+    raw = read_table(spark, data_dir, "messages")
+    if columns is not None:
+        raw = raw.select(*columns)
+    return clean_messages(raw, rng)
 
 
 # ---- flows -------------------------------------------------------------------------------------
@@ -202,7 +212,7 @@ def trace_multihop(spark: SparkSession, data_dir: str, protocol: str = "ordx") -
 def filter_messages(spark: SparkSession, data_dir: str,
                     flt: R.MessageFilter = R.MessageFilter("ordx", None, "sym", "^[A-D]")) -> DataFrame:
     """Messages matching protocol, optional type, field and value pattern."""
-    return R.filter_messages(_messages(spark, data_dir), flt)
+    return R.filter_messages(_messages(spark, data_dir, columns=None), flt)
 
 
 def message_export(spark: SparkSession, data_dir: str, mp: str = "ord-gw-a", start=DEFAULT_START, end=DEFAULT_END,
@@ -216,7 +226,7 @@ def message_export(spark: SparkSession, data_dir: str, mp: str = "ord-gw-a", sta
     window = TimeRange(rng.start_s, rng.end_s + -(-tolerance_ns // NS_PER_S))
     raw = read_table(spark, data_dir, "messages").where(F.col("mp") == mp)
     messages = clean_messages(raw, window)
-    corr = R.correlate(messages, tolerance_ns).select("packet_id", "message_index", "latency_ns")
+    corr = R.correlate(messages.select(*MESSAGE_KEYS), tolerance_ns).select("packet_id", "message_index", "latency_ns")
     rows = messages.where(rng.contains_ns() & F.col("direction").isin(list(directions)))
     if flt is not None:
         rows = rows.where(flt.predicate())
@@ -229,7 +239,7 @@ def message_export(spark: SparkSession, data_dir: str, mp: str = "ord-gw-a", sta
 
 def protocol_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message types and field names of each protocol seen in decoded messages."""
-    return R.protocol_details(_messages(spark, data_dir))
+    return R.protocol_details(_messages(spark, data_dir, columns=["packet_id", "message_index", "protocol", "msg_type", "fields"]))
 
 
 # ---- catalogues --------------------------------------------------------------------------------
