@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 OUTPUT_CONF = "signalbook.output.dir"
+# Text timestamps keep microseconds, so written tables read back exactly.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 
 def checkpoint_dir(spark: SparkSession) -> str | None:
@@ -45,7 +47,11 @@ def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> st
 
 def write_csv(df: DataFrame, path: str, compression: str | None = None, header: bool = True) -> str:
     """CSV with a header line, optionally gzip-compressed. Binary and nested columns must be rendered first."""
-    writer = df.write.mode("errorifexists").option("header", header)
+    writer = (
+        df.write.mode("errorifexists").option("header", header)
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT)
+    )
     if compression:
         writer = writer.option("compression", compression)
     writer.csv(path)
@@ -54,7 +60,11 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, header:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
     """Read back a CSV written by :func:`write_csv` (compression is detected from the file names)."""
-    return spark.read.schema(schema).option("header", header).option("mode", "FAILFAST").csv(path)
+    return (
+        spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+        .option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
+    )
 
 
 def write_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None) -> str:
@@ -65,10 +75,26 @@ def write_parquet(df: DataFrame, path: str, sort_within: list[str] | None = None
 
 def write_json(df: DataFrame, path: str) -> str:
     """One JSON object per row with null fields kept."""
-    df.write.mode("errorifexists").option("ignoreNullFields", "false").json(path)
+    df.write.mode("errorifexists").option("ignoreNullFields", "false").option("timestampFormat", TIMESTAMP_FORMAT).json(path)
     return path
 
 
+def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).option("timestampFormat", TIMESTAMP_FORMAT).json(path)
+
+
+def reuse(df: DataFrame) -> DataFrame:
+    """Materialise a result several later steps read, cutting its lineage.
+
+    Uses a reliable checkpoint in the cluster's shared checkpoint folder, so a lost executor does
+    not force the whole upstream plan to run again. Without a checkpoint folder the plan is
+    returned unchanged (each reader recomputes it).
+    """
+    if checkpoint_dir(df.sparkSession) is None:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def preamble_fields(command: str, **fields) -> dict[str, str | None]:
     """What a report says about itself: the command, the time it ran and its parameters as text."""
     row = {"command": command, "generated_at": _dt.datetime.now(_dt.timezone.utc).strftime("%Y-%m-%d %H:%M:%S")}
