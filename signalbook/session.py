@@ -27,3 +27,15 @@ def build_session(master: str | None = None, app_name: str = "signalbook", **con
 def ensure_utc(spark: SparkSession) -> None:
     """Bucket starts and calendar functions are defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def ship_with_tasks(module) -> None:
+    """Send a module's Python task code to executors by value.
+
+    Functions that run inside Spark tasks (pandas state and partition functions) are pickled by
+    reference by default, which needs the package installed on every executor. Pickling their
+    module by value lets a job run where only the driver has the package on its path.
+    """
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
