@@ -28,14 +28,26 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder. On a cluster it must be configured; a local-mode session
+    without one gets a fresh folder on this machine (which is then the whole cluster)."""
+    ckpt = checkpoint_dir(spark)
+    if ckpt:
+        return ckpt
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
+    import tempfile
+
+    ckpt = tempfile.mkdtemp(prefix="signalbook-")
+    spark.sparkContext.setCheckpointDir(ckpt)
+    return spark.sparkContext.getCheckpointDir() or ckpt
+
+
 def output_root(spark: SparkSession) -> str:
     root = spark.conf.get(OUTPUT_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = checkpoint_dir(spark)
-    if not ckpt:
-        raise RuntimeError(f"set {OUTPUT_CONF} or spark.checkpoint.dir to a shared folder for job output")
-    return f"{ckpt.rstrip('/')}/signalbook-output"
+    return f"{shared_dir(spark).rstrip('/')}/signalbook-output"
 
 
 def new_run_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
