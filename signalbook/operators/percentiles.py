@@ -12,7 +12,7 @@ in one aggregation buffer, which fails when one point holds a third of the rows.
 3. rank only the distinct values inside the chosen buckets.
 
 Ranks use integer arithmetic, so ``ceil`` is exact. Summary statistics (n, min, mean, max) come
-from the same distinct-value counts.
+from the histogram, so raw rows are aggregated only once.
 """
 
 from __future__ import annotations
@@ -46,9 +46,28 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
-def value_counts(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Distinct (group, value) with its multiplicity ``_c``."""
-    return df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+def value_counts(df: DataFrame, keys: Sequence[str], value: str, id_col: str | None = None) -> DataFrame:
+    """Distinct (group, value) with its multiplicity ``_c``.
+
+    With ``id_col``, rows repeating an id are copies of one record and count once. The rows are
+    clustered on (group, value) first, so the distinct count runs within that single shuffle
+    (no separate shuffle on the id) and a hot group still spreads over tasks by value.
+    """
+    present = df.where(F.col(value).isNotNull())
+    if id_col is None:
+        return present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
+    clustered = present.select(*keys, value, id_col).repartition(*[F.col(k) for k in keys], F.col(value))
+    return clustered.groupBy(*keys, value).agg(F.count_distinct(id_col).alias("_c"))
+
+
+def _histogram(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Per group and log bucket: count, least and greatest value and value total."""
+    return counts.withColumn("_b", log_bucket(F.col(value))).groupBy(*keys, "_b").agg(
+        F.sum("_c").alias("_cb"),
+        F.min(value).alias("_bmin"),
+        F.max(value).alias("_bmax"),
+        F.sum(F.col(value).cast("double") * F.col("_c")).alias("_bsum"),
+    )
 
 
 def summarize_counts(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -61,44 +80,49 @@ def summarize_counts(counts: DataFrame, keys: Sequence[str], value: str) -> Data
     )
 
 
-def percentiles_from_counts(
-    counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]
+def distribution(
+    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], id_col: str | None = None
 ) -> DataFrame:
-    """One row per group with a ``p<k>`` column per requested percent."""
+    """n, min, mean, max and nearest-rank percentiles of ``value`` per group of ``keys``.
+
+    The group summary comes from the same small per-group histogram that locates each target
+    rank, so the raw rows are aggregated once; only the distinct values inside the chosen log
+    buckets are ranked, and the result is assembled in one final aggregation.
+    """
     keys = list(keys)
-    bucketed = counts.withColumn("_b", log_bucket(F.col(value)))
-    hist = bucketed.groupBy(*keys, "_b").agg(F.sum("_c").alias("_cb"))
-    by_group = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = by_group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_cum", F.sum("_cb").over(running)).withColumn("_n", F.sum("_cb").over(by_group))
+    counts = value_counts(df, keys, value, id_col)
+    if not percents:
+        return summarize_counts(counts, keys, value)
+    hist = _histogram(counts, keys, value)
+    group = Window.partitionBy(*keys) if keys else Window.partitionBy()
+    running = group.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.select(
+        *keys, "_b", "_cb",
+        F.sum("_cb").over(running).alias("_cum"),
+        F.sum("_cb").over(group).alias("n"),
+        F.min("_bmin").over(group).alias("min"),
+        (F.sum("_bsum").over(group) / F.sum("_cb").over(group)).alias("mean"),
+        F.max("_bmax").over(group).alias("max"),
+    )
     targets = (
         hist.withColumn("_p", F.explode(F.array(*[F.lit(int(p)) for p in percents])))
-        .withColumn("_rank", idiv(F.col("_p") * F.col("_n") + F.lit(99), 100))
+        .withColumn("_rank", idiv(F.col("_p") * F.col("n") + F.lit(99), 100))
         .where((F.col("_cum") - F.col("_cb") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
-        .select(*keys, "_b", "_p", (F.col("_rank") - (F.col("_cum") - F.col("_cb"))).alias("_r"))
+        .select(*keys, "_b", "_p", (F.col("_rank") - (F.col("_cum") - F.col("_cb"))).alias("_r"),
+                "n", "min", "mean", "max")
     )
-    cand = _null_safe_join(bucketed, targets, keys + ["_b"])
+    cand = _null_safe_join(counts.withColumn("_b", log_bucket(F.col(value))), targets, keys + ["_b"])
     inner = Window.partitionBy(*keys, "_p").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     picked = (
         cand.withColumn("_run", F.sum("_c").over(inner))
         .where((F.col("_run") >= F.col("_r")) & (F.col("_run") - F.col("_c") < F.col("_r")))
-        .select(*keys, "_p", value)
     )
     return picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("_p") == F.lit(int(p)), F.col(value))).alias(f"p{int(p)}") for p in percents]
+        F.max("n").alias("n"), F.max("min").alias("min"), F.max("mean").alias("mean"), F.max("max").alias("max"),
+        *[F.max(F.when(F.col("_p") == F.lit(int(p)), F.col(value))).alias(f"p{int(p)}") for p in percents],
     )
 
 
-def distribution(df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int]) -> DataFrame:
-    """n, min, mean, max and nearest-rank percentiles of ``value`` per group of ``keys``."""
-    counts = value_counts(df, keys, value)
-    summary = summarize_counts(counts, keys, value)
-    if not percents:
-        return summary
-    pct = percentiles_from_counts(counts, keys, value, percents)
-    return _null_safe_join(summary, pct, list(keys), "left")
-
-
 def approx_distribution(
     df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int = 10000
 ) -> DataFrame:

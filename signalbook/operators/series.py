@@ -271,15 +271,20 @@ def distribution_stats(stat_defs: DataFrame) -> DataFrame:
 
 def distribution_series(
     samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, percents: Sequence[int] = (50, 90, 99),
-    width_s: int = HOUR, exact: bool = True,
+    width_s: int = HOUR, exact: bool = True, id_col: str | None = None,
 ) -> DataFrame:
-    """Count, min, mean, max and nearest-rank percentiles per series and bucket for distribution stats."""
+    """Count, min, mean, max and nearest-rank percentiles per series and bucket for distribution stats.
+
+    With ``id_col`` the samples may still hold copies (rows repeating an id); each id counts once.
+    The approximate form needs samples without copies."""
     df = samples.join(distribution_stats(stat_defs), "stat", "left_semi").withColumn(
         "_i", bucket_index(rng, width_s)
     )
     keys = SERIES + ["_i"]
-    fn = distribution if exact else approx_distribution
-    out = fn(df, keys, "value", percents)
+    if exact:
+        out = distribution(df, keys, "value", percents, id_col=id_col)
+    else:
+        out = approx_distribution(df, keys, "value", percents)
     return out.select(
         *SERIES, bucket_start(rng, width_s, F.col("_i")).alias("bucket_start"),
         "n", "min", "mean", "max", *[f"p{p}" for p in percents],
@@ -289,6 +294,7 @@ def distribution_series(
 def distribution_summary(
     samples: DataFrame, stat_defs: DataFrame, percents: Sequence[int] = (50, 90, 99),
     labels: Sequence[tuple[str, str | None]] = (("all", None), ("session", "session IS NOT NULL")),
+    id_col: str | None = None,
 ) -> DataFrame:
     """Whole-range distribution per series, once per label; a label's predicate restricts its rows."""
     df = samples.join(distribution_stats(stat_defs), "stat", "left_semi")
@@ -299,18 +305,18 @@ def distribution_summary(
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    out = distribution(stacked, SERIES + ["label"], "value", percents)
+    out = distribution(stacked, SERIES + ["label"], "value", percents, id_col=id_col)
     return out.select(*SERIES, "label", "n", "min", "mean", "max", *[f"p{p}" for p in percents])
 
 
 def point_series(
     samples: DataFrame, start_ns: int, end_ns: int, n_points: int = 100, stat: str = "latency_ns",
-    percents: Sequence[int] = (50, 99),
+    percents: Sequence[int] = (50, 99), id_col: str | None = None,
 ) -> DataFrame:
     """N equal points over [a, b) in ns, with n, min, mean, max and percentiles per point."""
     df = samples.where((F.col("stat") == stat) & (F.col("ts_ns") >= start_ns) & (F.col("ts_ns") < end_ns))
     df = df.withColumn("k", point_index(start_ns, end_ns, n_points))
-    out = distribution(df, ["device", "mp", "k"], "value", percents)
+    out = distribution(df, ["device", "mp", "k"], "value", percents, id_col=id_col)
     return out.select(
         "device", "mp", F.col("k").cast("int").alias("k"),
         point_start_ns(start_ns, end_ns, n_points, F.col("k")).alias("point_start_ns"),

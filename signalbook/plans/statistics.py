@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from signalbook.functions.time import TimeRange, auto_width, check_width
 from signalbook.operators import series as S
 from signalbook.sources import sinks
-from signalbook.sources.tables import clean_samples, read_table
+from signalbook.sources.tables import clean_samples, read_table, value_present
 
 DEFAULT_START = "2025-02-03"
 DEFAULT_END = "2025-03-03"
@@ -30,6 +30,12 @@ def _samples(spark, data_dir, rng, keep_missing=False) -> DataFrame:
     return clean_samples(read_table(spark, data_dir, "samples"), rng, keep_missing=keep_missing)
 
 
+def _present_samples(spark, data_dir, rng) -> DataFrame:
+    """Samples in range with a present value, copies not yet removed: exact distributions count
+    each id once inside their own aggregation, which saves a shuffle on the id."""
+    return read_table(spark, data_dir, "samples").where(rng.contains_ns() & value_present())
+
+
 def _stat_defs(spark, data_dir) -> DataFrame:
     return read_table(spark, data_dir, "stat_defs")
 
@@ -119,7 +125,8 @@ def distribution_series(spark: SparkSession, data_dir: str, start=DEFAULT_START,
                         percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
     """Exact hourly distributions (count, min, mean, max, percentiles) of distribution statistics."""
     rng = TimeRange.of(start, end)
-    return S.distribution_series(_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng, percents)
+    return S.distribution_series(_present_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng, percents,
+                                 id_col="id")
 
 
 def approx_distribution_series(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -135,15 +142,16 @@ def distribution_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START
                          label: str = "session", predicate: str = "session IS NOT NULL") -> DataFrame:
     """Whole-range distributions per series, for all values and for those meeting a predicate."""
     rng = TimeRange.of(start, end)
-    return S.distribution_summary(_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), percents,
-                                  labels=(("all", None), (label, predicate)))
+    return S.distribution_summary(_present_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), percents,
+                                  labels=(("all", None), (label, predicate)), id_col="id")
 
 
 def point_series(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                  n_points: int = 100, stat: str = "latency_ns") -> DataFrame:
     """A nanosecond range split into N equal points with statistics and percentiles per point."""
     rng = TimeRange.of(start, end)
-    return S.point_series(_samples(spark, data_dir, rng), rng.start_ns, rng.end_ns, n_points, stat)
+    return S.point_series(_present_samples(spark, data_dir, rng), rng.start_ns, rng.end_ns, n_points, stat,
+                          id_col="id")
 
 
 def point_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
