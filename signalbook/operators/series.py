@@ -77,17 +77,23 @@ def fill_time_grid(samples: DataFrame, rng: TimeRange, width_s: int = HOUR) -> D
     )
 
 
-def grid_values(samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
-    """Grid of reduced, scaled values: the stat's reducer over the bucket's present values, divided by
-    its factor. ``samples`` may keep missing values; every series with a sample gets a full grid."""
-    n = rng.grid_size(width_s)
+def report_buckets(samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
+    """Per series and bucket index: the stat's reducer over present values (``_raw``), its factor
+    (``_f``) and the present-value total. One pass over the samples feeds both the value grid and
+    the series summary; the result has one row per series and bucket, whatever the sample count."""
     with_def = samples.join(stat_defs.select("stat", "reducer", "factor"), "stat", "left").withColumn(
         "_pv", _present_value()
     )
-    per_bucket = with_def.groupBy(*SERIES, bucket_index(rng, width_s).alias("bucket_index")).agg(
-        _reduce(F.first("reducer"), "_pv").alias("_raw"), F.first("factor").alias("_f")
-    ).where(F.col("bucket_index") < F.lit(n))
-    per_series = per_bucket.groupBy(*SERIES).agg(
+    return with_def.groupBy(*SERIES, bucket_index(rng, width_s).alias("bucket_index")).agg(
+        _reduce(F.first("reducer"), "_pv").alias("_raw"), F.first("factor").alias("_f"),
+        F.sum("_pv").alias("total"),
+    )
+
+
+def grid_from_buckets(buckets: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
+    """Full grid of reduced, scaled values from :func:`report_buckets`; empty buckets are null."""
+    n = rng.grid_size(width_s)
+    per_series = buckets.where(F.col("bucket_index") < F.lit(n)).groupBy(*SERIES).agg(
         F.map_from_entries(F.collect_list(F.struct("bucket_index", scaled(F.col("_raw"), F.col("_f"))))).alias("_m")
     )
     grid = per_series.select(*SERIES, "_m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_i"))
@@ -98,6 +104,24 @@ def grid_values(samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, width_
     )
 
 
+def grid_values(samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
+    """Grid of reduced, scaled values: the stat's reducer over the bucket's present values, divided by
+    its factor. ``samples`` may keep missing values; every series with a sample gets a full grid."""
+    return grid_from_buckets(report_buckets(samples, stat_defs, rng, width_s), rng, width_s)
+
+
+def summary_from_buckets(buckets: DataFrame) -> DataFrame:
+    """:func:`series_summary` from :func:`report_buckets` (buckets without a present value skipped)."""
+    totals = buckets.where(F.col("total").isNotNull())
+    return totals.groupBy(*SERIES).agg(
+        F.count("total").alias("n_buckets"),
+        F.min("total").alias("min_total"),
+        F.avg("total").alias("mean_total"),
+        F.max("total").alias("max_total"),
+        F.sum("total").alias("total"),
+    )
+
+
 def _reduce(reducer: Column, value: str) -> Column:
     """Reducer named in stat_defs: sum, max, or mean for mean, ratio and distribution."""
     v = F.col(value)

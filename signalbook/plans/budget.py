@@ -20,7 +20,9 @@ def _pages(spark, data_dir) -> DataFrame:
 
 
 def _ledger(spark, data_dir, rules: L.LedgerRules = L.DEFAULT_RULES) -> DataFrame:
-    return L.build_ledger(_pages(spark, data_dir), rules)
+    """The parsed ledger, materialised once: every budget job reads it more than once (its years
+    first, then the tables built on them). Ledger rows are line items, far fewer than text lines."""
+    return sinks.reuse(L.build_ledger(_pages(spark, data_dir), rules))
 
 
 def ledger_years(ledger: DataFrame) -> list[int]:

@@ -179,8 +179,10 @@ def statistics_report(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
     width). Returns the series table as written."""
     rng = TimeRange.of(start, end)
     samples = _samples(spark, data_dir, rng, keep_missing=True)
-    grid = S.grid_values(samples, _stat_defs(spark, data_dir), rng, width_s)
-    summary = S.series_summary(samples.where(F.col("value").isNotNull() & (F.col("value") != -1)), rng, width_s)
+    # One aggregation of the samples, kept for both sections (a bounded table: series x buckets).
+    buckets = sinks.reuse(S.report_buckets(samples, _stat_defs(spark, data_dir), rng, width_s))
+    grid = S.grid_from_buckets(buckets, rng, width_s)
+    summary = S.summary_from_buckets(buckets)
     path = sinks.new_run_dir(spark, "statistics_report", out_dir)
     written = sinks.write_report_set(
         spark, path, {"series": grid, "series_summary": summary}, command="statistics_report",
