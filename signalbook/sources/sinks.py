@@ -98,13 +98,19 @@ def read_json(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 def reuse(df: DataFrame) -> DataFrame:
     """Materialise a result several later steps read, cutting its lineage.
 
-    Uses a reliable checkpoint in the cluster's shared checkpoint folder, so a lost executor does
-    not force the whole upstream plan to run again. Without a checkpoint folder the plan is
-    returned unchanged (each reader recomputes it).
+    The rows are written once as a Parquet table in a fresh folder under the cluster's shared
+    checkpoint folder and read back, so later steps neither recompute the plan nor depend on an
+    executor's memory or local disk: a lost executor only re-reads files. (A reliable
+    ``checkpoint()`` of an unpersisted plan would compute it twice: once to count, once to write.)
+    Without a checkpoint folder the plan is returned unchanged (each reader recomputes it).
     """
-    if checkpoint_dir(df.sparkSession) is None:
+    spark = df.sparkSession
+    base = checkpoint_dir(spark)
+    if base is None:
         return df
-    return df.checkpoint(eager=True)
+    path = f"{base.rstrip('/')}/signalbook-reuse/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def preamble_fields(command: str, **fields) -> dict[str, str | None]:

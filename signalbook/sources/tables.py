@@ -36,34 +36,46 @@ def value_present(col: str = "value") -> Column:
     return F.col(col).isNotNull() & (F.col(col) != F.lit(-1))
 
 
+def drop_copies(df: DataFrame, identity: list[str] | None = None) -> DataFrame:
+    """One row per identity (all columns when ``identity`` is None).
+
+    Copies are rare, so combining on the map side would remove almost nothing while sorting every
+    input split in its scan task; clustering on the identity first moves that work after the
+    shuffle, spread over all reduce tasks. The shuffle carries the same rows either way.
+    """
+    cols = identity or df.columns
+    clustered = df.repartition(*[F.col(c) for c in cols])
+    return clustered.dropDuplicates(identity) if identity else clustered.dropDuplicates()
+
+
 def clean_samples(samples: DataFrame, rng: TimeRange | None = None, keep_missing: bool = False) -> DataFrame:
     """Samples in range, once per id; missing values dropped unless ``keep_missing``."""
     df = samples if rng is None else samples.where(rng.contains_ns())
-    df = df.dropDuplicates(["id"])
+    df = drop_copies(df, ["id"])
     return df if keep_missing else df.where(value_present())
 
 
 def clean_packets(packets: DataFrame, rng: TimeRange | None = None) -> DataFrame:
     """Packets in range, once per packet_id."""
     df = packets if rng is None else packets.where(rng.contains_ns())
-    return df.dropDuplicates(["packet_id"])
+    return drop_copies(df, ["packet_id"])
 
 
 def clean_messages(messages: DataFrame, rng: TimeRange | None = None) -> DataFrame:
     """Messages in range, once per (packet_id, message_index)."""
     df = messages if rng is None else messages.where(rng.contains_ns())
-    return df.dropDuplicates(["packet_id", "message_index"])
+    return drop_copies(df, ["packet_id", "message_index"])
 
 
 def clean_clock_samples(clock_samples: DataFrame, rng: TimeRange | None = None) -> DataFrame:
     """Clock samples in range; identical rows count once."""
     df = clock_samples if rng is None else clock_samples.where(rng.contains_ns())
-    return df.dropDuplicates()
+    return drop_copies(df)
 
 
 def clean_command_output(command_output: DataFrame) -> DataFrame:
     """One row per (run_id, label)."""
-    return command_output.dropDuplicates(["run_id", "label"])
+    return drop_copies(command_output, ["run_id", "label"])
 
 
 def scaled(value: Column, factor: Column) -> Column:
