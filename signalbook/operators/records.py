@@ -15,6 +15,8 @@ from signalbook.functions.time import NS_PER_S
 
 POINT = ["device", "mp"]
 MSG_KEY = ["packet_id", "message_index"]
+# Sequence numbers per chunk when pairing gap edges (see message_gaps).
+SEQ_CHUNK = 1 << 16
 
 
 def correlate(messages: DataFrame, tolerance_ns: int = NS_PER_S) -> DataFrame:
@@ -70,23 +72,39 @@ def unanswered_requests(correlated: DataFrame) -> DataFrame:
     )
 
 
-def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request", "response")) -> DataFrame:
+def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request", "response"),
+                 chunk: int = SEQ_CHUNK) -> DataFrame:
     """Sequence gaps per (device, mp, session, direction): each jump above 1 between consecutive distinct values.
 
-    A value whose successor is missing starts a gap and a value whose predecessor is missing ends one;
-    both are found with anti-joins, so only gap edges (not every message) are ranked to pair them.
+    A value whose successor is missing starts a gap and a value whose predecessor is missing ends
+    one; both are found with anti-joins, so only gap edges (not every message) go further. Each
+    start is paired with the first end above it: looked up among the edges of its own chunk of
+    ``chunk`` sequence numbers, else taken from a per-chunk table of each chunk's lowest end. No task
+    ever orders all edges of one session, however many messages that session holds.
     """
     keys = ["device", "mp", "session", "direction"]
     seqs = messages.where(F.col("seq").isNotNull() & F.col("direction").isin(list(directions))).select(*keys, "seq").distinct()
     bounds = seqs.groupBy(*keys).agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
     nxt = seqs.select(*keys, (F.col("seq") - 1).alias("seq"))
     prv = seqs.select(*keys, (F.col("seq") + 1).alias("seq"))
-    before_gap = seqs.join(nxt, keys + ["seq"], "left_anti").join(bounds, keys).where(F.col("seq") < F.col("_hi"))
-    after_gap = seqs.join(prv, keys + ["seq"], "left_anti").join(bounds, keys).where(F.col("seq") > F.col("_lo"))
-    order = Window.partitionBy(*keys).orderBy("seq")
-    starts = before_gap.select(*keys, F.col("seq").alias("_prev"), F.row_number().over(order).alias("_k"))
-    ends = after_gap.select(*keys, F.col("seq").alias("_next"), F.row_number().over(order).alias("_k"))
-    gaps = starts.join(ends, keys + ["_k"])
+    starts = seqs.join(nxt, keys + ["seq"], "left_anti").join(bounds, keys).where(F.col("seq") < F.col("_hi"))
+    ends = seqs.join(prv, keys + ["seq"], "left_anti").join(bounds, keys).where(F.col("seq") > F.col("_lo"))
+    edges = (
+        starts.select(*keys, "seq", F.lit(1).alias("_is_start"))
+        .unionByName(ends.select(*keys, "seq", F.lit(0).alias("_is_start")))
+        .withColumn("_c", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
+    )
+    end_seq = F.when(F.col("_is_start") == 0, F.col("seq"))
+    # Within a chunk: the lowest end strictly after this edge (ends sort before starts at one value).
+    after = Window.partitionBy(*keys, "_c").orderBy("seq", "_is_start").rowsBetween(1, Window.unboundedFollowing)
+    paired = edges.withColumn("_next", F.min(end_seq).over(after)).where(F.col("_is_start") == 1)
+    later = Window.partitionBy(*keys).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
+    carry = edges.groupBy(*keys, "_c").agg(F.min(end_seq).alias("_first_end")).select(
+        *keys, "_c", F.min("_first_end").over(later).alias("_carry")
+    )
+    gaps = paired.join(carry, keys + ["_c"], "left").select(
+        *keys, F.col("seq").alias("_prev"), F.coalesce("_next", "_carry").alias("_next")
+    )
     return gaps.select(
         *keys,
         (F.col("_prev") + 1).alias("first_missing"),

@@ -137,3 +137,14 @@ def test_sort_rollup_is_depth_first(spark, data_root):
         assert all(a == b for a, b in zip(stack[-1] if stack else (), path)) and len(stack) == r.level - 1
         stack.append(path)
     assert np.all(np.array([r.sibling_rank for r in rows]) >= 1)
+
+
+def test_gap_pairing_does_not_depend_on_chunk_size(spark, data_root):
+    from signalbook.operators import records as R
+    from signalbook.sources.tables import clean_messages, read_table
+
+    messages = clean_messages(read_table(spark, str(data_root / "odd"), "messages"))
+    want = sorted(tuple(r) for r in R.message_gaps(messages).collect())
+    assert want
+    for chunk in (1, 2, 5, 64):
+        assert sorted(tuple(r) for r in R.message_gaps(messages, chunk=chunk).collect()) == want, chunk
