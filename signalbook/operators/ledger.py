@@ -23,6 +23,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalbook.functions.labels import swing_line
 from signalbook.functions.text import clean_money, normalize_label, strip_ws, year_from_path
 
 # Line breaks as Python's str.splitlines() knows them.
@@ -246,6 +247,17 @@ def top_swings(changes: DataFrame, n: int = 8, min_abs: float = 1.0) -> DataFram
     return ranked.where(F.abs(F.col("delta")) >= F.lit(min_abs))
 
 
+def brief_lines(swings: DataFrame, prior: int, last: int) -> DataFrame:
+    """Text lines of the trustee brief: a title naming the two years, then one line per swing in
+    rank order (``line_no`` 0 is the title). ``swings`` is the output of :func:`top_swings`."""
+    title = swings.sparkSession.range(1).select(
+        F.lit(0).alias("line_no"), F.lit(f"Big swings in the latest budget ({prior} \u2192 {last})").alias("text")
+    )
+    body = swings.select(F.col("rank").cast("int").alias("line_no"),
+                         F.concat(F.lit("\u2022 "), swing_line(F.col("category"), F.col("item"), F.col("delta"))).alias("text"))
+    return title.unionByName(body)
+
+
 def category_totals(ledger: DataFrame, years: Sequence[int]) -> DataFrame:
     """Expense totals per year and category, zero-filled, with stack offsets and the yearly total."""
     exp = ledger.where(F.col("type") == "Expense")

@@ -112,6 +112,16 @@ def top_swings(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     return L.top_swings(year_over_year(spark, data_dir), n)
 
 
+def trustee_brief(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    """Lines of the trustee brief: its title with the two years compared, then each large swing as
+    ``category / item: $amount (increase|decrease)``. Only the title when no two years compare."""
+    ledger = _ledger(spark, data_dir)
+    pair = _last_two(ledger, ledger_years(ledger))
+    if pair is None:
+        return spark.createDataFrame([(0, "No two budget years with expenses to compare")], "line_no int, text string")
+    return L.brief_lines(L.top_swings(L.year_over_year(ledger, *pair), n), *pair)
+
+
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense totals per year and category with stacking offsets and yearly totals."""
     ledger = _ledger(spark, data_dir)

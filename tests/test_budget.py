@@ -86,3 +86,16 @@ def test_top_swings_rank_before_small_drop(spark):
     got = [(r.rank, r.item, r.direction) for r in L.top_swings(changes).orderBy("rank").collect()]
     assert got == [(1, "i0", "increase"), (2, "i1", "increase"), (3, "i2", "increase"), (4, "i3", "increase"),
                    (5, "i4", "increase"), (6, "i5", "increase"), (7, "i6", "increase")]
+
+
+def test_trustee_brief_lines_follow_top_swings(spark, data_root):
+    from signalbook.plans import budget as plans
+
+    data = str(data_root / "sf0.01")
+    swings = {r["rank"]: r for r in plans.top_swings(spark, data).collect()}
+    lines = {r["line_no"]: r["text"] for r in plans.trustee_brief(spark, data).collect()}
+    assert lines[0].startswith("Big swings in the latest budget (")
+    assert sorted(k for k in lines if k) == sorted(swings)
+    for rank, row in swings.items():
+        word = "increase" if row["delta"] > 0 else "decrease"
+        assert lines[rank].startswith(f"• {row['category']} / {row['item']}: $") and lines[rank].endswith(f"({word})")
