@@ -14,6 +14,29 @@ RECOMMENDED_CONF = {
 }
 
 
+MIB = 1 << 20
+
+
+def scale_settings(input_bytes: int, total_cores: int, split_bytes: int = 256 * MIB,
+                   shuffle_fraction: float = 0.5, max_shuffle_partitions: int = 100_000) -> dict[str, str]:
+    """Partition sizes for a job over ``input_bytes`` of Parquet on ``total_cores`` executor cores.
+
+    Scans split files into ``split_bytes`` pieces. Shuffles start with enough partitions for the
+    expected shuffle volume (``shuffle_fraction`` of the input, after pruning and map-side
+    combining) to land at about ``split_bytes`` per partition, and at least two waves of tasks;
+    adaptive execution then merges small partitions toward half that size and splits skewed ones.
+    At 100 TB on 8,000 cores this gives 256 MiB scan splits and 100,000 initial shuffle partitions.
+    """
+    wanted = int(input_bytes * shuffle_fraction) // split_bytes + 1
+    partitions = min(max(wanted, 2 * total_cores), max_shuffle_partitions)
+    return {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(split_bytes // 2),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * split_bytes),
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "signalbook", **conf: str) -> SparkSession:
     """Create (or reuse) a session with the recommended settings plus any overrides."""
     builder = SparkSession.builder.appName(app_name)

@@ -87,3 +87,15 @@ def test_live_catch_up_example(spark):
     assert len(got) == 11
     assert sorted((r.start_s, r.lost) for r in got)[:3] == [(100, 0), (101, 0), (102, 0)]
     assert {r.lost for r in got if r.start_s >= 112} == {9}
+
+
+def test_scale_settings_bounds():
+    from signalbook.session import MIB, scale_settings
+
+    big = scale_settings(100 * (1 << 40), 8000)
+    assert big["spark.sql.shuffle.partitions"] == "100000"
+    assert big["spark.sql.files.maxPartitionBytes"] == str(256 * MIB)
+    small = scale_settings(10 * MIB, 8)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    mid = scale_settings(1 << 40, 800)
+    assert mid["spark.sql.shuffle.partitions"] == str((1 << 39) // (256 * MIB) + 1)
