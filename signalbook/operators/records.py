@@ -76,40 +76,31 @@ def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request",
                  chunk: int = SEQ_CHUNK) -> DataFrame:
     """Sequence gaps per (device, mp, session, direction): each jump above 1 between consecutive distinct values.
 
-    A value whose successor is missing starts a gap and a value whose predecessor is missing ends
-    one; both are found with anti-joins, so only gap edges (not every message) go further. Each
-    start is paired with the first end above it: looked up among the edges of its own chunk of
-    ``chunk`` sequence numbers, else taken from a per-chunk table of each chunk's lowest end. No task
-    ever orders all edges of one session, however many messages that session holds.
+    One shuffle clusters the sequence numbers of each group in chunks of ``chunk`` values; the
+    distinct values, their order (``lag``) and each chunk's highest value are then computed where
+    the rows lie. The first value of a chunk takes its predecessor from a per-chunk table (the
+    highest value of the nearest earlier chunk). So no task orders all values of one session,
+    however many messages that session holds.
     """
     keys = ["device", "mp", "session", "direction"]
-    seqs = messages.where(F.col("seq").isNotNull() & F.col("direction").isin(list(directions))).select(*keys, "seq").distinct()
-    bounds = seqs.groupBy(*keys).agg(F.min("seq").alias("_lo"), F.max("seq").alias("_hi"))
-    nxt = seqs.select(*keys, (F.col("seq") - 1).alias("seq"))
-    prv = seqs.select(*keys, (F.col("seq") + 1).alias("seq"))
-    starts = seqs.join(nxt, keys + ["seq"], "left_anti").join(bounds, keys).where(F.col("seq") < F.col("_hi"))
-    ends = seqs.join(prv, keys + ["seq"], "left_anti").join(bounds, keys).where(F.col("seq") > F.col("_lo"))
-    edges = (
-        starts.select(*keys, "seq", F.lit(1).alias("_is_start"))
-        .unionByName(ends.select(*keys, "seq", F.lit(0).alias("_is_start")))
-        .withColumn("_c", F.floor(F.col("seq") / F.lit(chunk)).cast("long"))
+    seqs = (
+        messages.where(F.col("seq").isNotNull() & F.col("direction").isin(list(directions)))
+        .select(*keys, "seq", F.floor(F.col("seq") / F.lit(chunk)).cast("long").alias("_c"))
     )
-    end_seq = F.when(F.col("_is_start") == 0, F.col("seq"))
-    # Within a chunk: the lowest end strictly after this edge (ends sort before starts at one value).
-    after = Window.partitionBy(*keys, "_c").orderBy("seq", "_is_start").rowsBetween(1, Window.unboundedFollowing)
-    paired = edges.withColumn("_next", F.min(end_seq).over(after)).where(F.col("_is_start") == 1)
-    later = Window.partitionBy(*keys).orderBy("_c").rowsBetween(1, Window.unboundedFollowing)
-    carry = edges.groupBy(*keys, "_c").agg(F.min(end_seq).alias("_first_end")).select(
-        *keys, "_c", F.min("_first_end").over(later).alias("_carry")
-    )
-    gaps = paired.join(carry, keys + ["_c"], "left").select(
-        *keys, F.col("seq").alias("_prev"), F.coalesce("_next", "_carry").alias("_next")
+    clustered = seqs.repartition(*[F.col(k) for k in keys], F.col("_c")).distinct()
+    in_chunk = Window.partitionBy(*keys, "_c").orderBy("seq")
+    with_prev = clustered.withColumn("_prev_in_chunk", F.lag("seq").over(in_chunk))
+    earlier = Window.partitionBy(*keys).orderBy("_c")
+    carry = clustered.groupBy(*keys, "_c").agg(F.max("seq").alias("_last")).select(
+        *keys, "_c", F.lag("_last").over(earlier).alias("_carry")
     )
+    prev = F.coalesce(F.col("_prev_in_chunk"), F.col("_carry"))
+    gaps = with_prev.join(carry, [*keys, "_c"], "left").where(F.col("seq") - prev > 1)
     return gaps.select(
         *keys,
-        (F.col("_prev") + 1).alias("first_missing"),
-        (F.col("_next") - 1).alias("last_missing"),
-        (F.col("_next") - F.col("_prev") - 1).alias("missing"),
+        (prev + 1).alias("first_missing"),
+        (F.col("seq") - 1).alias("last_missing"),
+        (F.col("seq") - prev - 1).alias("missing"),
     )
 
 
