@@ -128,8 +128,11 @@ def documents(pages: DataFrame) -> DataFrame:
 
 
 def build_ledger(pages: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Ledger rows of every document with a year in its file name (repeats kept)."""
-    pages = pages.dropDuplicates(["path", "page_no"])
+    """Ledger rows of every document with a year in its file name (repeats kept).
+
+    Pages are clustered by document once: dropping page copies and carrying type and category
+    down each document's lines both need exactly that clustering, so they share one shuffle."""
+    pages = pages.repartition("path").dropDuplicates(["path", "page_no"])
     dated = pages.where(year_from_path(F.col("path")).isNotNull())
     parsed = parse_lines(document_lines(dated), rules)
     return parsed.select(
