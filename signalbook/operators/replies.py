@@ -103,6 +103,16 @@ def unpack_series(packed: DataFrame, keys: Sequence[str] = ("device", "mp", "sta
     )
 
 
+def flatten_vectors(packed: DataFrame, keys: Sequence[str], vectors: Sequence[str]) -> DataFrame:
+    """One row per position of several parallel packed vectors (such as bucket starts, ends and
+    values, or min, mean, max and count), with ``position`` from 0. Vectors of unequal length are
+    padded with nulls to the longest, so no value is dropped."""
+    decoded = packed.select(*[F.col(f"`{k}`") for k in keys], *[decode_vector(F.col(f"`{v}`")).alias(v) for v in vectors])
+    zipped = decoded.select(*[F.col(f"`{k}`") for k in keys],
+                            F.posexplode(F.arrays_zip(*[F.col(f"`{v}`") for v in vectors])).alias("position", "_z"))
+    return zipped.select(*[F.col(f"`{k}`") for k in keys], "position", *[F.col("_z").getField(v).alias(v) for v in vectors])
+
+
 def flatten_tag_tree(
     tree: DataFrame,
     keys: Sequence[str],

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalbook.functions.points import point_filter
 from signalbook.functions.time import NS_PER_S, TimeRange
 from signalbook.operators import catalog as C
 from signalbook.operators import records as R
@@ -149,16 +150,18 @@ def packet_export(spark: SparkSession, data_dir: str, mp: str = "quote-feed-x",
                   columns: Sequence[str] = ("packet_id", "ts_ns", "device", "direction", "src_ip", "dst_ip",
                                             "src_port", "dst_port", "bytes", "application"),
                   out_dir: str | None = None, compression: str | None = None) -> DataFrame:
-    """Packets of one point (any device) and range, both or one direction, chosen columns, as CSV."""
+    """Packets of one point and range, both or one direction, chosen columns, as CSV. ``mp`` is a
+    point name (on any device) or ``device:name``."""
     rng = TimeRange.of(start, end)
-    raw = read_table(spark, data_dir, "packets").where((F.col("mp") == mp) & F.col("direction").isin(list(directions)))
+    raw = read_table(spark, data_dir, "packets").where(point_filter([mp]) & F.col("direction").isin(list(directions)))
     rows = clean_packets(raw, rng).select(*columns)
     return sinks.export_csv(spark, rows, sinks.new_run_dir(spark, "packet_export", out_dir), compression)
 
 
 def extract_capture(spark: SparkSession, data_dir: str, mps: Sequence[str] = ("ord-gw-a", "drop-copy"),
                     start=EXPORT_DAY[0], end=EXPORT_DAY[1], snap_length: int = 64, out_dir: str | None = None) -> DataFrame:
-    """Packet bytes of some points over a range, cut to a snap length (0 = uncut), in time order.
+    """Packet bytes of some points (names, or ``device:name``) over a range, cut to a snap length
+    (0 = uncut), in time order.
 
     Rows are range-partitioned on (ts_ns, packet_id) and written sorted, so every file holds one
     time slice in order and the files follow each other in time.
@@ -166,7 +169,7 @@ def extract_capture(spark: SparkSession, data_dir: str, mps: Sequence[str] = ("o
     if not 0 <= snap_length <= 65535:
         raise ValueError("snap length must be between 0 and 65535")
     rng = TimeRange.of(start, end)
-    raw = read_table(spark, data_dir, "packets").where(F.col("mp").isin(list(mps)))
+    raw = read_table(spark, data_dir, "packets").where(point_filter(list(mps)))
     packets = clean_packets(raw, rng)
     captured = F.col("payload") if snap_length == 0 else F.substring(F.col("payload"), 1, snap_length)
     rows = packets.select("packet_id", "ts_ns", "device", "mp", F.col("bytes").alias("orig_len"), captured.alias("captured"))
@@ -219,12 +222,13 @@ def message_export(spark: SparkSession, data_dir: str, mp: str = "ord-gw-a", sta
                    directions: Sequence[str] = ("request", "response"),
                    flt: R.MessageFilter | None = R.MessageFilter("ordx"), tolerance_ns: int = NS_PER_S,
                    out_dir: str | None = None, compression: str | None = "gzip") -> DataFrame:
-    """Messages of one point (every device) and range with direction and message filters, correlated,
-    chosen columns, written as CSV (gzip by default); returns the rows read back."""
+    """Messages of one point (a name on every device, or ``device:name``) and range with direction and
+    message filters, correlated, chosen columns, written as CSV (gzip by default); returns the rows
+    read back."""
     rng = TimeRange.of(start, end)
     # Responses to requests near the end may arrive up to the tolerance later.
     window = TimeRange(rng.start_s, rng.end_s + -(-tolerance_ns // NS_PER_S))
-    raw = read_table(spark, data_dir, "messages").where(F.col("mp") == mp)
+    raw = read_table(spark, data_dir, "messages").where(point_filter([mp]))
     messages = clean_messages(raw, window)
     corr = R.correlate(messages.select(*MESSAGE_KEYS), tolerance_ns).select("packet_id", "message_index", "latency_ns")
     rows = messages.where(rng.contains_ns() & F.col("direction").isin(list(directions)))

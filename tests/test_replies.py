@@ -148,3 +148,29 @@ def test_parse_lines_skips_header_and_comments(spark):
                            T.StructField("n", T.LongType())])
     rows = E.parse_lines(E.reassemble_lines(blocks), schema, header="id,name,n").orderBy("line_block", "line_piece")
     assert [(r["id"], r["name"], r["n"]) for r in rows.collect()] == [(1, "a", 10), (2, "b,c", None), (3, "d", None)]
+
+
+def test_flatten_vectors_pads_shorter_vectors(spark):
+    df = spark.createDataFrame([("a", "0 60 120", "60 120", "5 - 7"), ("b", "", "", "")],
+                               "k string, starts string, ends string, vals string")
+    rows = sorted(tuple(r) for r in R.flatten_vectors(df, ["k"], ["starts", "ends", "vals"]).collect())
+    assert rows == [("a", 0, 0, 60, 5), ("a", 1, 60, 120, None), ("a", 2, 120, None, 7)]
+
+
+def test_point_filter_forms(spark):
+    import pytest
+
+    from signalbook.functions.points import parse_point, point_filter
+
+    assert parse_point("probe-n01:ord-gw-a") == ("probe-n01", "ord-gw-a")
+    assert parse_point("a:b:c") == ("a", "b:c")
+    assert parse_point("ord-gw-a") == (None, "ord-gw-a")
+    df = spark.createDataFrame([("d1", "x"), ("d2", "x"), ("d1", "y"), ("d2", "y:z")], "device string, mp string")
+    def keep(*a, **k):
+        return sorted(tuple(r) for r in df.where(point_filter(*a, **k)).collect())
+
+    assert keep(["x"]) == [("d1", "x"), ("d2", "x")]
+    assert keep(["d2:y:z", "d1:y"]) == [("d1", "y"), ("d2", "y:z")]
+    assert keep(["x", "y"], device="d1") == [("d1", "x"), ("d1", "y")]
+    with pytest.raises(ValueError):
+        point_filter(["d1:x"], device="d1")
