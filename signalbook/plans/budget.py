@@ -36,12 +36,14 @@ class NoLedgerRows(RuntimeError):
 
 def budget_ledger_build(spark: SparkSession, data_dir: str, rules: L.LedgerRules = L.DEFAULT_RULES,
                         out_dir: str | None = None) -> DataFrame:
-    """Parse every document into ledger rows, write the ledger and the per-document audit as Parquet,
-    and fail when no document yields rows. Returns the ledger as written."""
+    """Parse every document into ledger rows, write the ledger (sorted by type, category, item and
+    year) and the per-document audit as Parquet, and fail when no document yields rows. Returns the
+    ledger as written."""
     pages = _pages(spark, data_dir)
     ledger = L.build_ledger(pages, rules)
     path = sinks.new_run_dir(spark, "budget_ledger_build", out_dir)
-    ledger.write.mode("errorifexists").parquet(f"{path}/ledger")
+    # Written in report order (type, category, item, year), as readers of the ledger expect.
+    ledger.orderBy("type", "category", "item", "year", "source").write.mode("errorifexists").parquet(f"{path}/ledger")
     written = spark.read.parquet(f"{path}/ledger")
     L.audit_documents(pages, written).write.mode("errorifexists").parquet(f"{path}/audit")
     if written.isEmpty():
