@@ -50,7 +50,7 @@ def split_faults(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
     Data rows are the buckets of statistics without an error. Fault rows keep each failed
     statistic's error beside its point and statistic; a reply that failed as a whole gives one
     fault row with a null statistic and ``code: reason`` as its error; a reply that could not be
-    parsed gives one fault row carrying the start of its text.
+    parsed gives one fault row carrying its whole text.
     """
     stats = reply_stats(replies)
     data = reply_buckets(stats.where(F.col("error").isNull() & F.col("stat").isNotNull()))
@@ -67,7 +67,7 @@ def split_faults(replies: DataFrame) -> tuple[DataFrame, DataFrame]:
         broken = replies.where(F.col("_corrupt_record").isNotNull()).select(
             F.col("_device").alias("device"), F.col("_mp").alias("mp"),
             F.lit(None).cast("string").alias("stat"),
-            F.concat(F.lit("unparsable reply: "), F.substring("_corrupt_record", 1, 200)).alias("error"),
+            F.concat(F.lit("unparsable reply: "), F.col("_corrupt_record")).alias("error"),
         )
         faults = faults.unionByName(broken)
     return data, faults

@@ -55,6 +55,18 @@ def bucket_totals(samples: DataFrame, rng: TimeRange, width_s: int) -> DataFrame
     )
 
 
+def _spread_series(per_series: DataFrame) -> DataFrame:
+    """Series spread over the session's shuffle partition count before their grids are generated.
+
+    A per-series table is small, so adaptive execution would pack it into very few partitions; the
+    grid then multiplies each row by the number of buckets inside those few tasks. A round-robin
+    shuffle of the small table to a fixed count (neither merged with the aggregation's shuffle on
+    the series keys nor coalesced) keeps the generated rows and their writing spread out.
+    """
+    n = int(per_series.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return per_series.repartition(n)
+
+
 def fill_time_grid(samples: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
     """Every series on the full grid of floor(range / width) buckets; empty buckets have a null total.
 
@@ -63,9 +75,9 @@ def fill_time_grid(samples: DataFrame, rng: TimeRange, width_s: int = HOUR) -> D
     """
     n = rng.grid_size(width_s)
     totals = bucket_totals(samples, rng, width_s).where(F.col("bucket_index") < F.lit(n))
-    per_series = totals.groupBy(*SERIES).agg(
+    per_series = _spread_series(totals.groupBy(*SERIES).agg(
         F.map_from_entries(F.collect_list(F.struct("bucket_index", "total"))).alias("_m")
-    )
+    ))
     grid = per_series.select(
         *SERIES, "_m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("bucket_index")
     )
@@ -93,9 +105,9 @@ def report_buckets(samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, wid
 def grid_from_buckets(buckets: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
     """Full grid of reduced, scaled values from :func:`report_buckets`; empty buckets are null."""
     n = rng.grid_size(width_s)
-    per_series = buckets.where(F.col("bucket_index") < F.lit(n)).groupBy(*SERIES).agg(
+    per_series = _spread_series(buckets.where(F.col("bucket_index") < F.lit(n)).groupBy(*SERIES).agg(
         F.map_from_entries(F.collect_list(F.struct("bucket_index", scaled(F.col("_raw"), F.col("_f"))))).alias("_m")
-    )
+    ))
     grid = per_series.select(*SERIES, "_m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_i"))
     return grid.select(
         *SERIES,
