@@ -16,3 +16,15 @@ def test_range_filter_is_pushed_to_scan(spark, data_root):
 def test_packet_scan_is_pruned(spark, data_root):
     plan = _plan(traffic.peak_rates(spark, str(data_root / "sf0.01")))
     assert "payload" not in plan.split("ReadSchema:")[1].split("\n")[0]
+
+
+def test_exact_distribution_needs_no_shuffle_on_the_id_alone(spark, data_root):
+    plan = _plan(statistics.distribution_series(spark, str(data_root / "sf0.01")))
+    assert "hashpartitioning(id#" not in plan
+    assert "SortAggregate" not in plan
+
+
+def test_grid_rows_are_spread_over_partitions(spark, data_root):
+    df = statistics.fill_time_grid(spark, str(data_root / "sf0.01"))
+    df.write.format("noop").mode("overwrite").save()
+    assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
