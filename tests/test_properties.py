@@ -148,3 +148,25 @@ def test_gap_pairing_does_not_depend_on_chunk_size(spark, data_root):
     assert want
     for chunk in (1, 2, 5, 64):
         assert sorted(tuple(r) for r in R.message_gaps(messages, chunk=chunk).collect()) == want, chunk
+
+
+def test_approx_top_talkers_bound_holds_across_many_batches(spark):
+    rng = random.Random(5)
+    rows = []
+    for k in range(4000):
+        ip = f"10.1.{k % 9}.{k % 4}" if k % 2 else f"172.17.{rng.randint(0, 400)}.{rng.randint(0, 255)}"
+        rows.append(("d", "m", ip, "1.1.1.1", 1, 2, "tcp", rng.randint(60, 9000), k))
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "37")
+    try:
+        got = X.approx_top_talkers(_packets(spark, rows).repartition(3), n=10, capacity=20).collect()
+    finally:
+        spark.conf.set(key, before)
+    truth = {}
+    for r in rows:
+        truth[r[2]] = truth.get(r[2], 0) + r[7]
+    error = got[0].error
+    assert 0 < error <= sum(truth.values()) / 21 + 1
+    for r in got:
+        assert 0 <= truth[r.src_ip] - r.est_bytes <= error
