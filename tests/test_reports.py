@@ -124,3 +124,22 @@ def test_point_summary_bounds_point_series(spark, data_root):
 def test_reuse_reads_back_the_same_rows(spark, data_root):
     df = read_table(spark, _data(data_root), "stat_defs")
     assert _same(sinks.reuse(df), df)
+
+
+def test_category_totals_cover_every_category_and_stack(spark, data_root):
+    data = _data(data_root)
+    got = budget.category_totals(spark, data).collect()
+    ledger = L.build_ledger(read_table(spark, data, "budget_pages")).where(F.col("type") == "Expense")
+    want = {(r["year"], r["category"]): r["t"] for r in ledger.groupBy("year", "category").agg(F.sum("amount").alias("t")).collect()}
+    by_year = {}
+    for r in got:
+        by_year.setdefault(r["year"], []).append(r)
+        assert r["total"] == want.get((r["year"], r["category"]), 0)
+    assert {(y, c) for y, c in want} <= {(r["year"], r["category"]) for r in got}
+    for year, rows in by_year.items():
+        rows.sort(key=lambda r: r["category"])
+        running = 0
+        for r in rows:
+            assert r["offset"] == running
+            running += r["total"]
+        assert all(r["year_total"] == running for r in rows)
