@@ -49,3 +49,22 @@ def test_point_index_does_not_overflow_on_long_ranges(spark):
     got = [r[0] for r in df.select(point_index(start, end, 2000).cast("long")).collect()]
     assert got == [0, 1999, 1000]
     assert df.select(F.max(point_index(start, end, 2000))).first()[0] < 2000
+
+
+def test_business_hours_predicate_matches_python_calendar(spark, data_root):
+    import datetime as dt
+    from zoneinfo import ZoneInfo
+
+    from signalbook.operators.series import BusinessHours
+
+    hours = BusinessHours(zone="America/New_York", weekdays=(1, 3, 5), start="09:30", end="16:00")
+    samples = spark.read.parquet(str(data_root / "odd" / "samples.parquet")).select("id", "ts", "ts_ns")
+    got = {r["id"] for r in samples.where(hours.predicate("ts")).collect()}
+    zone = ZoneInfo("America/New_York")
+    want = set()
+    for r in samples.collect():
+        local = dt.datetime.fromtimestamp(r["ts_ns"] // 10**9, tz=dt.timezone.utc).astimezone(zone)
+        seconds = local.hour * 3600 + local.minute * 60 + local.second
+        if local.isoweekday() in (1, 3, 5) and 9 * 3600 + 1800 <= seconds < 16 * 3600:
+            want.add(r["id"])
+    assert want and got == want
