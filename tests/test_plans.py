@@ -28,3 +28,11 @@ def test_grid_rows_are_spread_over_partitions(spark, data_root):
     df = statistics.fill_time_grid(spark, str(data_root / "sf0.01"))
     df.write.format("noop").mode("overwrite").save()
     assert df.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_exact_distribution_shuffles_the_samples_once(spark, data_root):
+    df = statistics.distribution_series(spark, str(data_root / "sf0.01"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    assert final.count("FileScan parquet [id#") == 1
+    assert "ReusedExchange" in final
