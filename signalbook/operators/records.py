@@ -91,7 +91,9 @@ def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request",
     in_chunk = Window.partitionBy(*keys, "_c").orderBy("seq")
     with_prev = clustered.withColumn("_prev_in_chunk", F.lag("seq").over(in_chunk))
     earlier = Window.partitionBy(*keys).orderBy("_c")
-    carry = clustered.groupBy(*keys, "_c").agg(F.max("seq").alias("_last")).select(
+    # Chunk maxima need no distinct values, so they are combined map-side from the unclustered rows
+    # and only one row per chunk and task crosses the network.
+    carry = seqs.groupBy(*keys, "_c").agg(F.max("seq").alias("_last")).select(
         *keys, "_c", F.lag("_last").over(earlier).alias("_carry")
     )
     prev = F.coalesce(F.col("_prev_in_chunk"), F.col("_carry"))
