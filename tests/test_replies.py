@@ -174,3 +174,18 @@ def test_point_filter_forms(spark):
     assert keep(["x", "y"], device="d1") == [("d1", "x"), ("d1", "y")]
     with pytest.raises(ValueError):
         point_filter(["d1:x"], device="d1")
+
+
+def test_whole_documents_read_like_reply_lines(spark):
+    import tempfile
+    from pathlib import Path
+
+    root = Path(tempfile.mkdtemp(prefix="run-xmldoc-"))
+    good = REPLIES[:3]
+    body = "\n".join(r.replace(f" {NS}", "") for r in good)
+    (root / "replies.xml").write_text(f'<?xml version="1.0"?>\n<replies {NS}>\n{body}\n</replies>\n')
+    from_files = X.read_xml_replies(spark, str(root)).drop("_corrupt_record")
+    lines = spark.createDataFrame([(t,) for t in good], "xml string")
+    from_lines = X.parse_xml_replies(lines, "xml").drop("_corrupt_record")
+    assert from_files.schema == from_lines.schema
+    assert sorted(from_files.collect(), key=str) == sorted(from_lines.collect(), key=str)
