@@ -189,3 +189,10 @@ def test_whole_documents_read_like_reply_lines(spark):
     from_lines = X.parse_xml_replies(lines, "xml").drop("_corrupt_record")
     assert from_files.schema == from_lines.schema
     assert sorted(from_files.collect(), key=str) == sorted(from_lines.collect(), key=str)
+
+
+def test_counts_are_not_scaled(spark):
+    df = spark.createDataFrame([(1500, 1000, True), (1500, 1000, False), (1500, 1000, None)],
+                               "raw long, factor long, is_count boolean")
+    got = [r[0] for r in df.select(scale_value(F.col("raw"), F.col("factor"), F.col("is_count"))).collect()]
+    assert got == [1500.0, 1.5, 1.5]
