@@ -36,3 +36,12 @@ def test_exact_distribution_shuffles_the_samples_once(spark, data_root):
     final = _plan(df).split("== Initial Plan ==")[0]
     assert final.count("FileScan parquet [id#") == 1
     assert "ReusedExchange" in final
+
+
+def test_gap_finder_clusters_the_messages_once(spark, data_root):
+    df = traffic.message_gaps(spark, str(data_root / "sf0.01"))
+    df.collect()
+    final = _plan(df).split("== Initial Plan ==")[0]
+    clustering = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "hashpartitioning(device#" in ln]
+    assert len(clustering) == 1
+    assert final.count("FileScan parquet") == 1
