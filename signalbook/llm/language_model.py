@@ -22,12 +22,12 @@ from pyspark.sql import functions as F
 
 from signalbook.llm import ngram_trie
 from signalbook.llm.languages import held_out
-from signalbook.llm.words import hashed_words, slices
+from signalbook.llm.words import hashed_words, text_slices
 from signalbook.sources.sinks import reuse
 from signalbook.sources.tables import read_table
 
 END = np.uint64(1)  # closes every text; word hashes meet it with a chance of 2**-64
-BLOCK_CHARS = 24_000_000
+BLOCK_CHARS = 16_000_000
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,10 +38,10 @@ def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 
 def _block_words(key: tuple, group: pa.Table) -> pa.Table:
     """Distinct words of a block with their number in training texts."""
-    texts, seen, times = group.column("text").to_pylist(), [], []
+    seen, times = [], []
     trains = group.column("trains").to_numpy(zero_copy_only=False).astype(bool)
-    for part in slices(texts):
-        words, begins = tokens(texts[part])
+    for part, texts in text_slices(group.column("text").combine_chunks()):
+        words, begins = tokens(texts)
         found, which = np.unique(words, return_inverse=True)
         seen.append(found)
         times.append(np.bincount(which, np.repeat(trains[part], np.diff(begins)), len(found)))
@@ -60,9 +60,8 @@ def _count_ngrams(trie_file: str, level: int):
         trie = ngram_trie.NgramTrie(SparkFiles.get(trie_file))
         held, size = [], 0
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for part in slices(texts):
-                words, begins = tokens(texts[part])
+            for _, texts in text_slices(batch.column(0)):
+                words, begins = tokens(texts)
                 fresh = np.zeros(len(words), bool)
                 fresh[begins[:-1]] = True
                 ids = trie.word_ids(words)
@@ -94,12 +93,11 @@ def _share_file(spark: SparkSession, arrays: dict[str, np.ndarray]) -> str:
 def _score_block(trie_file: str, total: float):
     def run(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
         trie = ngram_trie.NgramTrie(SparkFiles.get(trie_file))
-        texts, trains = docs.column("text").to_pylist(), docs.column("trains").to_numpy(zero_copy_only=False).astype(bool)
         order = np.argsort(known := elsewhere.column("word").to_numpy().view(np.uint64))
         known, counts = known[order], elsewhere.column("count").to_numpy()[order]
         out = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
-        for part in slices(texts):
-            words, begins = tokens(texts[part])
+        for _, texts in text_slices(docs.column("text").combine_chunks()):
+            words, begins = tokens(texts)
             at = np.minimum(np.searchsorted(known, words), len(known) - 1)
             count = np.where(known[at] == words, counts[at], 0)
             base = np.log10((count + 1) / total)
@@ -108,7 +106,7 @@ def _score_block(trie_file: str, total: float):
             out["n_tokens"].append(np.diff(begins))
             for name, values in (("n_known", count > 0), ("base_score", base), ("score", trie.score(words, fresh, base))):
                 out[name].append(np.add.reduceat(values, begins[:-1], dtype=np.int64 if name == "n_known" else np.float64))
-        return pa.table({"doc_id": docs.column("doc_id"), "trains": pa.array(trains)} | {k: np.concatenate(v) for k, v in out.items()})
+        return pa.table({"doc_id": docs.column("doc_id"), "trains": docs.column("trains")} | {k: np.concatenate(v) for k, v in out.items()})
 
     return run
 

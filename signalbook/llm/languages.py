@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.pretokens import LETTER, char_kinds
-from signalbook.llm.words import mix, slices
+from signalbook.llm.words import mix, text_slices
 from signalbook.sources.tables import read_table
 
 BITS = 16
@@ -70,9 +70,9 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     sums: dict[str, np.ndarray] = {}
     rows: dict[str, int] = {}
     for batch in batches:
-        texts, languages = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-        for part in slices(texts):
-            found, begins, _ = grams(texts[part])
+        languages = batch.column(1).to_pylist()
+        for part, texts in text_slices(batch.column(0)):
+            found, begins, _ = grams(texts)
             owner = np.repeat(np.arange(part.stop - part.start), np.diff(begins))
             names = np.array(languages[part], dtype=object)
             for name in set(languages[part]):
@@ -116,9 +116,9 @@ def predicted_languages(docs: DataFrame, model: LanguageModel, id_col: str = "do
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, names, scores = batch.column(1).to_pylist(), [], []
-            for part in slices(texts):
-                found, sure = shared.value.predict(texts[part])
+            names, scores = [], []
+            for _, texts in text_slices(batch.column(1)):
+                found, sure = shared.value.predict(texts)
                 names += found
                 scores.append(sure)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names, pa.string()), pa.array(np.concatenate([np.zeros(0), *scores]))],

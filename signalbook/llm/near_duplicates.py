@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.components import connected_components
-from signalbook.llm.words import hashed_words, mix, slices
+from signalbook.llm.words import hashed_words, mix, text_slices
 from signalbook.sources.sinks import reuse
 from signalbook.sources.tables import read_table
 
@@ -74,10 +74,10 @@ def _fingerprint(width: int, bands: int, rows: int):
         shifts = rng.integers(0, 2**32, bands * rows, dtype=np.uint32)
         salts = np.arange(1, bands + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for part in slices(texts):
+            ids = batch.column(0)
+            for part, texts in text_slices(batch.column(1)):
                 sizes, a, b, keys, signatures = [], [], [], [], []
-                for s in shingle_sets(texts[part], width):
+                for s in shingle_sets(texts, width):
                     sizes.append(len(s))
                     a.append(int(s.sum(dtype=np.uint64).view(np.int64)))
                     b.append(int(mix(s).sum(dtype=np.uint64).view(np.int64)))
@@ -146,8 +146,7 @@ def _link_families(width: int, similarity_pct: int):
         cuts = [0, *(np.flatnonzero(np.diff(families)) + 1), len(families)]
         for a, b in zip(cuts[:-1], cuts[1:]):
             part = group.slice(a, b - a)
-            texts = part.column("text").to_pylist()
-            sets = [s for piece in slices(texts) for s in shingle_sets(texts[piece], width)]
+            sets = [s for _, texts in text_slices(part.column("text").combine_chunks()) for s in shingle_sets(texts, width)]
             ids = part.column("doc_id").to_numpy()
             u.append(ids)
             v.append(linked_sets(ids, sets, similarity_pct))

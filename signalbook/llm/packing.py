@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.pretokens import distinct_units
-from signalbook.llm.words import hashed_words, slices
+from signalbook.llm.words import hashed_words, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
-SHARD_CHARS, KEPT_UNITS = 8_000_000, 400_000
+SHARD_CHARS, KEPT_UNITS = 8_000_000, 200_000
 K1, B = 1.2, 0.75
 
 
@@ -163,12 +163,12 @@ def packed(docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: in
         shard: tuple[list, list, list, list] = [], [], [], []
         chars = 0
         for batch in batches:
-            doc_ids, texts = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            for part in slices(texts):
-                hashes, begins = hashed_words(texts[part])
-                for held, new in zip(shard, (doc_ids[part], tool.encode(texts[part], end_id), [hashes], [np.diff(begins)])):
+            doc_ids = batch.column(0).to_pylist()
+            for part, texts in text_slices(batch.column(1)):
+                hashes, begins = hashed_words(texts)
+                for held, new in zip(shard, (doc_ids[part], tool.encode(texts, end_id), [hashes], [np.diff(begins)])):
                     held.extend(new)
-                chars += sum(len(t or "") for t in texts[part])
+                chars += sum(len(t or "") for t in texts)
                 if chars >= SHARD_CHARS:
                     out, following = pack(*shard, following)
                     yield out

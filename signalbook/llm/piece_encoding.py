@@ -29,7 +29,7 @@ from signalbook.sources.tables import read_table
 MARK = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
 #: Words a task remembers, and the longest it remembers; both bound memory only.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 400_000, 100
+REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 100
 
 
 class PieceCodec:
@@ -53,7 +53,7 @@ class PieceCodec:
         for i in plain:
             self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i))
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.words: dict[str, tuple[int, str, str]] = {}
 
     def merged(self, text: str) -> list[str]:

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signalbook.llm.words import _BYTE_VALUES, SPACE, joined, mix, slices, span_hashes, word_spans
+from signalbook.llm.words import _BYTE_VALUES, SPACE, joined, mix, span_hashes, text_slices, word_spans
 from signalbook.sources.sinks import reuse
 from signalbook.sources.tables import read_table
 
@@ -79,9 +79,8 @@ def measure(texts: list[str | None]) -> tuple[dict[str, np.ndarray], np.ndarray,
 def _measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     line = pa.struct([("line", pa.int64()), ("words", pa.int64())])
     for batch in batches:
-        texts = batch.column(2).to_pylist()
-        for part in slices(texts):
-            figures, lines, words, offsets = measure(texts[part])
+        for part, texts in text_slices(batch.column(2)):
+            figures, lines, words, offsets = measure(texts)
             pairs = pa.StructArray.from_arrays([pa.array(lines), pa.array(words)], fields=list(line))
             held = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pairs)
             rows = slice(part.start, part.stop)

@@ -18,15 +18,16 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.pretokens import distinct_units
-from signalbook.llm.words import slices
+from signalbook.llm.words import text_slices
 from signalbook.sources.tables import read_table
 
 #: Transducer states and units a task keeps; beyond that it starts afresh. Bounds memory only.
-KEPT_STATES, KEPT_UNITS = 400_000, 400_000
+KEPT_STATES, KEPT_UNITS = 150_000, 200_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -63,7 +64,7 @@ class TokenCounter:
                     self.token_at.append(-1)
                 node = self.trie[node][b]
             self.token_at[node] = k
-        self.fits = lru_cache(1 << 19)(self._fits)
+        self.fits = lru_cache(1 << 17)(self._fits)
         self.units: dict[str, int] = {}
         self._restart()
 
@@ -145,10 +146,9 @@ def token_counts(docs: DataFrame, vocabulary_path: str, limit: int = 512, id_col
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tool = counter(vocabulary)
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            counts = np.concatenate([np.zeros(0, np.int64), *(tool.count(texts[part]) for part in slices(texts))])
-            sizes = [len(t.encode("utf-8", "replace")) if t else 0 for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(counts), pa.array(counts > limit)],
+            counts = np.concatenate([np.zeros(0, np.int64), *(tool.count(texts) for _, texts in text_slices(batch.column(1)))])
+            sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).cast(pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(counts), pa.array(counts > limit)],
                                              names=["doc_id", "n_bytes", "n_tokens", "over_limit"])
 
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.languages import bounded_share, held_out
-from signalbook.llm.words import _BYTE_VALUES, joined, slices, span_hashes
+from signalbook.llm.words import _BYTE_VALUES, joined, span_hashes, text_slices
 from signalbook.sources.tables import read_table
 
 #: Bytes that end a sentence, and ASCII bytes that separate words: all but letters and digits.
@@ -106,9 +106,8 @@ def train(features: list[np.ndarray], sentence_sizes: list[np.ndarray], toxic: n
 
 def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = batch.column(0).to_pylist()
-        for part in slices(texts):
-            features, word_begins, begins, _ = sentences(texts[part])
+        for part, texts in text_slices(batch.column(0)):
+            features, word_begins, begins, _ = sentences(texts)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(1)[part.start : part.stop],
                  pa.ListArray.from_arrays(pa.array(word_begins[begins] * features.shape[1], pa.int32()), pa.array(features.ravel().view(np.int64))),
@@ -147,9 +146,8 @@ def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column(1).to_pylist()
-            for part in slices(texts):
-                scores, each, spans, begins = shared.value.score(texts[part])
+            for part, texts in text_slices(batch.column(1)):
+                scores, each, spans, begins = shared.value.score(texts)
                 bad = each >= offending
                 kept = np.concatenate([[0], np.cumsum(bad)])[begins]
                 located = pa.StructArray.from_arrays([pa.array(spans[bad, 0], pa.int32()), pa.array(spans[bad, 1] - spans[bad, 0], pa.int32()), pa.array(each[bad])],

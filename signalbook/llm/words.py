@@ -11,6 +11,8 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACE = np.zeros(256, bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -73,15 +75,15 @@ def hashed_words(texts: Sequence[str | None], lower: bool = True) -> tuple[np.nd
     return hashes, np.searchsorted(starts, begins)
 
 
-def slices(texts: Sequence[str | None], most_chars: int = 2_000_000) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of at most ``most_chars`` together (a longer text stands
-    alone), which bounds the working arrays."""
-    start = size = 0
-    for i, text in enumerate(texts):
-        n = len(text or "")
-        if i > start and size + n > most_chars:
-            yield slice(start, i)
-            start, size = i, 0
-        size += n
-    if start < len(texts):
-        yield slice(start, len(texts))
+def text_slices(column: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[slice, list[str | None]]]:
+    """The texts of an Arrow column, a run of whole texts of at most ``most_bytes`` at a time.
+
+    A longer text stands alone. This bounds the working arrays of a task.
+    """
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    start = 0
+    while start < len(column):
+        before = sizes[start - 1] if start else 0
+        stop = max(int(np.searchsorted(sizes, before + most_bytes, side="right")), start + 1)
+        yield slice(start, stop), column.slice(start, stop - start).to_pylist()
+        start = stop
