@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from pathlib import Path
@@ -26,8 +27,10 @@ from signalbook.llm.words import hashed_words, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
-SHARD_CHARS, KEPT_UNITS = 8_000_000, 200_000
+SHARD_CHARS, KEPT_UNITS = 8_000_000, 400_000
 K1, B = 1.2, 0.75
+#: Share of a shard's documents beyond which a word says too little about content to be indexed.
+COMMON = 0.1
 
 
 class UnitEncoder:
@@ -39,26 +42,33 @@ class UnitEncoder:
 
         self.library = Tokenizer.from_str(vocabulary)
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[str, np.ndarray] = {}
+        self._restart()
+
+    def _restart(self) -> None:
+        """Known units by number; unit k has the ids ``pool[edges[k]:edges[k + 1]]``."""
+        self.known: dict[str, int] = {}
+        self.pool, self.edges = array("i"), array("q", [0])
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text, closed by ``end_id``."""
         units, which, begins = distinct_units(texts, self.specials)
         if len(self.known) > KEPT_UNITS:
-            self.known.clear()
-        new = [u for u in units if u not in self.known]
-        fresh = {u: np.array(e.ids, np.int32) for u, e in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False))}
-        self.known |= {u: ids for u, ids in fresh.items() if len(u) < 100}
-        ids = [fresh[u] if u in fresh else self.known[u] for u in units]
-        ids.append(np.array([end_id], np.int32))
+            self._restart()
+        known = self.known
+        new = [u for u in units if u not in known]
+        for unit, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+            known[unit] = len(self.edges) - 1
+            self.pool.extend(found.ids)
+            self.edges.append(len(self.pool))
+        numbers = np.fromiter(map(known.__getitem__, units), np.int64, len(units))
+        edges = np.array(self.edges)
+        pool = np.append(np.array(self.pool), np.int32(end_id))
+        starts, sizes = np.append(edges[numbers], len(pool) - 1), np.append(edges[numbers + 1] - edges[numbers], 1)
         order = np.insert(which, begins[1:], len(units))
-        sizes = np.array([len(i) for i in ids], np.int64)
-        flat, offsets = np.concatenate(ids), np.concatenate([[0], np.cumsum(sizes)])
         taken = sizes[order]
         stops = np.cumsum(taken)
-        tokens = flat[np.repeat(offsets[order] - (stops - taken), taken) + np.arange(stops[-1] if len(stops) else 0)]
-        ends = stops[begins[1:] + np.arange(len(texts))]
-        return np.split(tokens, ends[:-1])
+        tokens = pool[np.repeat(starts[order] - (stops - taken), taken) + np.arange(stops[-1] if len(stops) else 0)]
+        return np.split(tokens, stops[begins[1:] + np.arange(len(texts))][:-1])
 
 
 @lru_cache(2)
@@ -78,8 +88,8 @@ class NeighbourIndex:
         pairs, often = np.unique(docs * max(len(terms), 1) + codes, return_counts=True)
         doc, term = np.divmod(pairs, max(len(terms), 1))
         holders = np.bincount(term, minlength=len(terms))
-        weight = np.log((n - holders + 0.5) / (holders + 0.5))
-        useful = (weight[term] > 0) & (holders[term] > 1)  # a term in half of the documents or in one tells nothing
+        weight = np.log1p((n - holders + 0.5) / (holders + 0.5))
+        useful = (holders[term] > 1) & (holders[term] <= max(COMMON * n, 2))
         doc, term, often = doc[useful], term[useful], often[useful]
         norm = K1 * (1 - B + B * counts / max(counts.mean(), 1e-9))
         self.terms, self.term_begins = term, np.searchsorted(doc, np.arange(n + 1))
@@ -164,7 +174,7 @@ def packed(docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: in
         chars = 0
         for batch in batches:
             doc_ids = batch.column(0).to_pylist()
-            for part, texts in text_slices(batch.column(1)):
+            for part, texts in text_slices(batch.column(1), 2_000_000):
                 hashes, begins = hashed_words(texts)
                 for held, new in zip(shard, (doc_ids[part], tool.encode(texts, end_id), [hashes], [np.diff(begins)])):
                     held.extend(new)
