@@ -115,20 +115,21 @@ def fill_windows(lengths: np.ndarray, rate, window: int) -> list[tuple[int, int,
     room = window if left >= window else 1 << max(left.bit_length() - 1, 0)
     seed, scores, upcoming = -1, None, 0
     while left:
-        if used == 0 or scores is None:
-            while upcoming < len(free) and not free[upcoming]:
-                upcoming += 1
         if seed < 0:
+            while not free[upcoming]:
+                upcoming += 1
             doc = seed = upcoming
         else:
             if scores is None:
                 scores = np.where(free, rate(seed), 0)
             doc = int(scores.argmax())
-            if scores[doc] <= 0:  # no neighbour is left: the next document in order
+            if scores[doc] > 0:
+                scores[doc] = 0
+            else:  # no neighbour is left: the next document in order becomes the seed
                 while not free[upcoming]:
                     upcoming += 1
-                doc = upcoming
-            scores[doc] = 0
+                doc = seed = upcoming
+                scores = None
         free[doc] = False
         start, size = 0, int(lengths[doc])
         while start < size:

@@ -109,7 +109,7 @@ def test_neighbours_share_a_window(spark):
     together = defaultdict(set)
     for r in rows:
         together[r.sequence_id].add(r.doc_id % 16)
-    assert sum(len(t) for t in together.values()) < 2.5 * len(together)  # packed in order, a window would hold four topics or more
+    assert sum(len(t) for t in together.values()) < 2.4 * len(together)  # packed in order, a window would hold four topics or more
 
 
 def test_empty_table_and_window(spark, odd_docs):
