@@ -31,22 +31,27 @@ def uptime_seconds(text: Column) -> Column:
     return F.when(t.rlike(_UP_DAYS), long_form).when(found, total)
 
 
+#: What a counter too large for 64 bits is read as, so that it still counts as very large.
+LARGEST = (1 << 63) - 1
+
+
 def temperatures(text: Column) -> Column:
     """Every signed number followed by an optional space, an optional degree sign and C at a word end."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?iU)(-?\d+(?:\.\d+)?)\s*°?\s*C\b"), 1)
-    return F.transform(found, lambda x: x.cast("double"))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?iU)(-?[0-9]+(?:\.[0-9]+)?)\s*°?\s*C\b"), 1)
+    return F.transform(found, lambda x: x.try_cast("double"))
 
 
 def fan_speeds(text: Column) -> Column:
     """Every integer followed by rpm."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?iU)(\d+)\s*rpm\b"), 1)
-    return F.transform(found, lambda x: x.cast("long"))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?iU)([0-9]+)\s*rpm\b"), 1)
+    return F.transform(found, lambda x: F.coalesce(x.try_cast("long"), F.lit(LARGEST)))
 
 
 def port_errors(text: Column) -> Column:
     """Sum of the integers after the whole word error or errors (optional : or =); 0 when none."""
-    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?iU)\berrors?\b\s*[:=]?\s*(\d+)"), 1)
-    return F.aggregate(found, F.lit(0).cast("long"), lambda acc, x: acc + x.cast("long"))
+    found = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"(?iU)\berrors?\b\s*[:=]?\s*([0-9]+)"), 1)
+    counted = F.transform(found, lambda x: F.coalesce(x.try_cast("long"), F.lit(LARGEST)))
+    return F.aggregate(counted, F.lit(0).cast("long"), lambda acc, x: F.coalesce(F.try_add(acc, x), F.lit(LARGEST)))
 
 
 SYNC_BAD = ("unsynchronized", "not synchronized", "not synced", "unlocked", "no sync", "stratum 16")

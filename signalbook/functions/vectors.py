@@ -24,10 +24,10 @@ def vector_value(vec: Column, i: Column | int) -> Column:
 
 
 def scale_value(raw: Column, factor: Column, counted: Column | None = None) -> Column:
-    """Raw integer divided by its factor. A negative raw value is the service's "not available"
-    marker and becomes null; a factor of 0 or null leaves the value unscaled; rows where
+    """Raw integer divided by its factor. -1 is the service's "not available" marker and
+    becomes null, other negative values are readings; a factor of 0 or null leaves the value unscaled; rows where
     ``counted`` is true are counts and are never scaled."""
     f = F.when(factor.isNull() | (factor == 0), F.lit(1)).otherwise(factor).cast("double")
     if counted is not None:
         f = F.when(F.coalesce(counted, F.lit(False)), F.lit(1.0)).otherwise(f)
-    return F.when(raw < 0, F.lit(None).cast("double")).otherwise(raw.cast("double") / f)
+    return F.when(raw == -1, F.lit(None).cast("double")).otherwise(raw.cast("double") / f)

@@ -18,6 +18,7 @@ from the histogram, so raw rows are aggregated only once.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -46,6 +47,17 @@ def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return joined.drop(*[f"_r_{k}" for k in keys])
 
 
+def percent_name(percent: float) -> str:
+    """Column of a percentile: p99, or p99_9 for 99.9."""
+    return f"p{percent:g}".replace(".", "_")
+
+
+def nearest_rank(percent: float, n: Column) -> Column:
+    """Smallest rank that covers ``percent`` of ``n`` values, in whole numbers (99.9 is 999/1000)."""
+    share = Fraction(str(percent)) / 100
+    return idiv(n * F.lit(share.numerator) + F.lit(share.denominator - 1), share.denominator)
+
+
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, id_col: str | None = None) -> DataFrame:
     """Distinct (group, value) with its multiplicity ``_c``.
 
@@ -81,7 +93,7 @@ def summarize_counts(counts: DataFrame, keys: Sequence[str], value: str) -> Data
 
 
 def distribution(
-    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], id_col: str | None = None
+    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float], id_col: str | None = None
 ) -> DataFrame:
     """n, min, mean, max and nearest-rank percentiles of ``value`` per group of ``keys``.
 
@@ -104,9 +116,9 @@ def distribution(
         (F.sum("_bsum").over(group) / F.sum("_cb").over(group)).alias("mean"),
         F.max("_bmax").over(group).alias("max"),
     )
+    ranks = [F.struct(F.lit(i).alias("_p"), nearest_rank(p, F.col("n")).alias("_rank")) for i, p in enumerate(percents)]
     targets = (
-        hist.withColumn("_p", F.explode(F.array(*[F.lit(int(p)) for p in percents])))
-        .withColumn("_rank", idiv(F.col("_p") * F.col("n") + F.lit(99), 100))
+        hist.withColumn("_t", F.explode(F.array(*ranks))).withColumn("_p", F.col("_t._p")).withColumn("_rank", F.col("_t._rank"))
         .where((F.col("_cum") - F.col("_cb") < F.col("_rank")) & (F.col("_rank") <= F.col("_cum")))
         .select(*keys, "_b", "_p", (F.col("_rank") - (F.col("_cum") - F.col("_cb"))).alias("_r"),
                 "n", "min", "mean", "max")
@@ -119,12 +131,12 @@ def distribution(
     )
     return picked.groupBy(*keys).agg(
         F.max("n").alias("n"), F.max("min").alias("min"), F.max("mean").alias("mean"), F.max("max").alias("max"),
-        *[F.max(F.when(F.col("_p") == F.lit(int(p)), F.col(value))).alias(f"p{int(p)}") for p in percents],
+        *[F.max(F.when(F.col("_p") == i, F.col(value))).alias(percent_name(p)) for i, p in enumerate(percents)],
     )
 
 
 def approx_distribution(
-    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[int], accuracy: int = 10000
+    df: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float], accuracy: int = 10000
 ) -> DataFrame:
     """As :func:`distribution` but percentiles from mergeable quantile sketches (rank error 1/accuracy)."""
     fractions = [p / 100.0 for p in percents]
@@ -137,5 +149,5 @@ def approx_distribution(
     )
     return agg.select(
         *keys, "n", "min", "mean", "max",
-        *[F.col("_q")[i].cast("long").alias(f"p{int(p)}") for i, p in enumerate(percents)],
+        *[F.col("_q")[i].cast("long").alias(percent_name(p)) for i, p in enumerate(percents)],
     )

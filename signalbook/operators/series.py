@@ -22,7 +22,7 @@ from signalbook.functions.time import (
     point_index,
     point_start_ns,
 )
-from signalbook.operators.percentiles import approx_distribution, distribution
+from signalbook.operators.percentiles import approx_distribution, distribution, percent_name
 from signalbook.sources.tables import scaled, value_present
 
 SERIES = ["device", "mp", "stat"]
@@ -306,7 +306,7 @@ def distribution_stats(stat_defs: DataFrame) -> DataFrame:
 
 
 def distribution_series(
-    samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, percents: Sequence[int] = (50, 90, 99),
+    samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, percents: Sequence[float] = (50, 90, 99),
     width_s: int = HOUR, exact: bool = True, id_col: str | None = None,
 ) -> DataFrame:
     """Count, min, mean, max and nearest-rank percentiles per series and bucket for distribution stats.
@@ -323,12 +323,12 @@ def distribution_series(
         out = approx_distribution(df, keys, "value", percents)
     return out.select(
         *SERIES, bucket_start(rng, width_s, F.col("_i")).alias("bucket_start"),
-        "n", "min", "mean", "max", *[f"p{p}" for p in percents],
+        "n", "min", "mean", "max", *[percent_name(p) for p in percents],
     )
 
 
 def distribution_summary(
-    samples: DataFrame, stat_defs: DataFrame, percents: Sequence[int] = (50, 90, 99),
+    samples: DataFrame, stat_defs: DataFrame, percents: Sequence[float] = (50, 90, 99),
     labels: Sequence[tuple[str, str | None]] = (("all", None), ("session", "session IS NOT NULL")),
     id_col: str | None = None,
 ) -> DataFrame:
@@ -342,12 +342,12 @@ def distribution_summary(
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     out = distribution(stacked, SERIES + ["label"], "value", percents, id_col=id_col)
-    return out.select(*SERIES, "label", "n", "min", "mean", "max", *[f"p{p}" for p in percents])
+    return out.select(*SERIES, "label", "n", "min", "mean", "max", *[percent_name(p) for p in percents])
 
 
 def point_series(
     samples: DataFrame, start_ns: int, end_ns: int, n_points: int = 100, stat: str = "latency_ns",
-    percents: Sequence[int] = (50, 99), id_col: str | None = None,
+    percents: Sequence[float] = (50, 99), id_col: str | None = None,
 ) -> DataFrame:
     """N equal points over [a, b) in ns, with n, min, mean, max and percentiles per point."""
     df = samples.where((F.col("stat") == stat) & (F.col("ts_ns") >= start_ns) & (F.col("ts_ns") < end_ns))
@@ -356,7 +356,7 @@ def point_series(
     return out.select(
         "device", "mp", F.col("k").cast("int").alias("k"),
         point_start_ns(start_ns, end_ns, n_points, F.col("k")).alias("point_start_ns"),
-        "n", "min", "mean", "max", *[f"p{p}" for p in percents],
+        "n", "min", "mean", "max", *[percent_name(p) for p in percents],
     )
 
 

@@ -122,7 +122,7 @@ def custom_statistics(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
 
 
 def distribution_series(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
-                        percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+                        percents: Sequence[float] = (50, 90, 99)) -> DataFrame:
     """Exact hourly distributions (count, min, mean, max, percentiles) of distribution statistics."""
     rng = TimeRange.of(start, end)
     return S.distribution_series(_present_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng, percents,
@@ -130,7 +130,7 @@ def distribution_series(spark: SparkSession, data_dir: str, start=DEFAULT_START,
 
 
 def approx_distribution_series(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
-                               percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
+                               percents: Sequence[float] = (50, 90, 99)) -> DataFrame:
     """Hourly distributions with sketch-based percentiles for very large inputs."""
     rng = TimeRange.of(start, end)
     return S.distribution_series(_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng, percents,
@@ -138,7 +138,7 @@ def approx_distribution_series(spark: SparkSession, data_dir: str, start=DEFAULT
 
 
 def distribution_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
-                         percents: Sequence[int] = (50, 90, 99),
+                         percents: Sequence[float] = (50, 90, 99),
                          label: str = "session", predicate: str = "session IS NOT NULL") -> DataFrame:
     """Whole-range distributions per series, for all values and for those meeting a predicate."""
     rng = TimeRange.of(start, end)

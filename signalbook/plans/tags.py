@@ -55,8 +55,8 @@ def filter_sessions(spark: SparkSession, data_dir: str,
     samples = read_table(spark, data_dir, "samples")
     if device is not None:
         samples = samples.where(F.col("device") == device)
-    rows = clean_samples(samples.where(F.col("session").isNotNull()), None, keep_missing=True)
-    return rows.where(predicate.on_value(F.col("session"))).select(
+    named = samples.where(F.col("session").isNotNull() & predicate.on_value(F.col("session")))
+    return clean_samples(named, None, keep_missing=True).select(
         "id", "ts", "ts_ns", "device", "mp", "session", "direction", "stat", "value"
     )
 

@@ -16,7 +16,7 @@ from signalbook.functions.time import NS_PER_S, TimeRange
 from signalbook.operators import catalog as C
 from signalbook.operators import records as R
 from signalbook.operators import traffic as X
-from signalbook.operators.percentiles import distribution
+from signalbook.operators.percentiles import distribution, percent_name
 from signalbook.sources import sinks
 from signalbook.sources.tables import clean_messages, clean_packets, clean_samples, read_table
 
@@ -75,8 +75,7 @@ def enrich_watchlist(spark: SparkSession, data_dir: str, only_listed: bool = Tru
 
 def flow_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurement points that saw each five-tuple flow."""
-    cols = ["packet_id", "device", "mp", "src_ip", "dst_ip", "src_port", "dst_port", "ip_proto"]
-    return X.flow_points(_packets(spark, data_dir, None, cols))
+    return X.flow_points(read_table(spark, data_dir, "packets"))  # a set of points: copies add nothing
 
 
 def flow_table_export(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
@@ -92,8 +91,7 @@ def flow_table_export(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
 def approx_flow_count(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Estimated distinct five-tuple flows per point and hour."""
     rng = TimeRange.of(start, end)
-    cols = ["packet_id", "ts_ns", "device", "mp", "src_ip", "dst_ip", "src_port", "dst_port", "ip_proto"]
-    return X.approx_flow_count(_packets(spark, data_dir, rng, cols), rng)
+    return X.approx_flow_count(read_table(spark, data_dir, "packets").where(rng.contains_ns()), rng)  # distinct: copies add nothing
 
 
 # ---- talkers and rates -------------------------------------------------------------------------
@@ -141,8 +139,8 @@ def channel_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end
 def filter_expression(spark: SparkSession, data_dir: str, predicate: str = "dst_port = 9001 AND bytes > 200") -> DataFrame:
     """Packets kept by a free-form SQL predicate (null counts as false)."""
     cols = ["packet_id", "ts_ns", "device", "mp", "src_ip", "dst_ip", "src_port", "dst_port", "bytes"]
-    packets = _packets(spark, data_dir, None, PACKET_COLUMNS)
-    return packets.where(F.coalesce(F.expr(predicate), F.lit(False))).select(*cols)
+    kept = read_table(spark, data_dir, "packets").where(F.expr(predicate))  # before copies go: copies are equal rows
+    return clean_packets(kept.select(*cols))
 
 
 def packet_export(spark: SparkSession, data_dir: str, mp: str = "quote-feed-x", start=EXPORT_DAY[0], end=EXPORT_DAY[1],
@@ -191,11 +189,11 @@ def unanswered_requests(spark: SparkSession, data_dir: str, tolerance_ns: int =
 
 
 def message_latency_distribution(spark: SparkSession, data_dir: str, tolerance_ns: int = NS_PER_S,
-                                 percents: Sequence[int] = (50, 99)) -> DataFrame:
+                                 percents: Sequence[float] = (50, 99)) -> DataFrame:
     """Request-to-response latency distribution per point, protocol and request message type."""
     matched = R.correlate(_messages(spark, data_dir), tolerance_ns).where(F.col("latency_ns").isNotNull())
     out = distribution(matched, ["device", "mp", "protocol", "msg_type"], "latency_ns", percents)
-    return out.select("device", "mp", "protocol", "msg_type", "n", "min", "mean", "max", *[f"p{p}" for p in percents])
+    return out.select("device", "mp", "protocol", "msg_type", "n", "min", "mean", "max", *[percent_name(p) for p in percents])
 
 
 def message_gaps(spark: SparkSession, data_dir: str, directions: Sequence[str] = ("request", "response")) -> DataFrame:
@@ -215,7 +213,7 @@ def trace_multihop(spark: SparkSession, data_dir: str, protocol: str = "ordx") -
 def filter_messages(spark: SparkSession, data_dir: str,
                     flt: R.MessageFilter = R.MessageFilter("ordx", None, "sym", "^[A-D]")) -> DataFrame:
     """Messages matching protocol, optional type, field and value pattern."""
-    return R.filter_messages(_messages(spark, data_dir, columns=None), flt)
+    return R.filter_messages(clean_messages(read_table(spark, data_dir, "messages").where(flt.predicate())), flt)
 
 
 def message_export(spark: SparkSession, data_dir: str, mp: str = "ord-gw-a", start=DEFAULT_START, end=DEFAULT_END,
@@ -243,7 +241,7 @@ def message_export(spark: SparkSession, data_dir: str, mp: str = "ord-gw-a", sta
 
 def protocol_details(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message types and field names of each protocol seen in decoded messages."""
-    return R.protocol_details(_messages(spark, data_dir, columns=["packet_id", "message_index", "protocol", "msg_type", "fields"]))
+    return R.protocol_details(read_table(spark, data_dir, "messages"))  # sets of names: copies add nothing
 
 
 # ---- catalogues --------------------------------------------------------------------------------

@@ -8,11 +8,11 @@ retried or repeated run never removes earlier output.
 from __future__ import annotations
 
 import datetime as _dt
-import re
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 OUTPUT_CONF = "signalbook.output.dir"
@@ -62,7 +62,7 @@ def write_csv(df: DataFrame, path: str, compression: str | None = None, header:
     writer = (
         df.write.mode("errorifexists").option("header", header)
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", TIMESTAMP_FORMAT)
+        .option("timestampFormat", TIMESTAMP_FORMAT).option("escape", '"')
     )
     if compression:
         writer = writer.option("compression", compression)
@@ -75,7 +75,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool =
     return (
         spark.read.schema(schema).option("header", header).option("mode", "FAILFAST")
         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-        .option("timestampFormat", TIMESTAMP_FORMAT).csv(path)
+        .option("timestampFormat", TIMESTAMP_FORMAT).option("escape", '"').csv(path)
     )
 
 
@@ -102,13 +102,9 @@ def reuse(df: DataFrame) -> DataFrame:
     checkpoint folder and read back, so later steps neither recompute the plan nor depend on an
     executor's memory or local disk: a lost executor only re-reads files. (A reliable
     ``checkpoint()`` of an unpersisted plan would compute it twice: once to count, once to write.)
-    Without a checkpoint folder the plan is returned unchanged (each reader recomputes it).
     """
     spark = df.sparkSession
-    base = checkpoint_dir(spark)
-    if base is None:
-        return df
-    path = f"{base.rstrip('/')}/signalbook-reuse/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark).rstrip('/')}/signalbook-reuse/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
@@ -158,20 +154,40 @@ def write_report_set(
     return written
 
 
-ARRAY_SEPARATOR = "|"
+#: How line breaks are written, so that every row is one line and files can be split. The backslash
+#: comes first when writing and last when reading.
+ESCAPES = {"\\": "\\s", "\n": "\\n", "\r": "\\r"}
+
+#: Stands for an empty text; an empty cell is null.
+EMPTY = "\\e"
+
+
+def escaped(text: Column) -> Column:
+    """Text without line breaks from which :func:`unescaped` restores the original."""
+    for char, code in ESCAPES.items():
+        text = F.replace(text, F.lit(char), F.lit(code))
+    return F.when(text == "", EMPTY).otherwise(text)
+
+
+def unescaped(text: Column) -> Column:
+    text = F.when(text == EMPTY, "").otherwise(text)
+    for char, code in reversed(ESCAPES.items()):
+        text = F.replace(text, F.lit(code), F.lit(char))
+    return text
 
 
 def render_for_csv(df: DataFrame) -> DataFrame:
-    """Arrays become ``|``-joined text and binary becomes hex, so any flat table fits a CSV."""
-    from pyspark.sql import functions as F
+    """Arrays become JSON, binary becomes hex and line breaks in text are escaped, so any flat table fits a CSV."""
     from pyspark.sql import types as T
 
     cols = []
     for f in df.schema.fields:
         if isinstance(f.dataType, T.ArrayType):
-            cols.append(F.concat_ws(ARRAY_SEPARATOR, F.col(f"`{f.name}`").cast("array<string>")).alias(f.name))
+            cols.append(escaped(F.to_json(F.col(f"`{f.name}`"), {"ignoreNullFields": "false"})).alias(f.name))
         elif isinstance(f.dataType, T.BinaryType):
             cols.append(F.hex(F.col(f"`{f.name}`")).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(escaped(F.col(f"`{f.name}`")).alias(f.name))
         else:
             cols.append(F.col(f"`{f.name}`"))
     return df.select(*cols)
@@ -179,7 +195,6 @@ def render_for_csv(df: DataFrame) -> DataFrame:
 
 def read_rendered_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a CSV written from :func:`render_for_csv` back into ``schema``."""
-    from pyspark.sql import functions as F
     from pyspark.sql import types as T
 
     text_schema = T.StructType([
@@ -191,11 +206,11 @@ def read_rendered_csv(spark: SparkSession, path: str, schema: StructType) -> Dat
     for f in schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.ArrayType):
-            parts = F.split(F.coalesce(c, F.lit("")), F.lit(re.escape(ARRAY_SEPARATOR)), -1)
-            parsed = F.when(F.coalesce(c, F.lit("")) == "", F.array()).otherwise(parts).cast(f.dataType)
-            cols.append(parsed.alias(f.name))
+            cols.append(F.from_json(unescaped(c), f.dataType).alias(f.name))
         elif isinstance(f.dataType, T.BinaryType):
             cols.append(F.unhex(c).alias(f.name))
+        elif isinstance(f.dataType, T.StringType):
+            cols.append(unescaped(c).alias(f.name))
         else:
             cols.append(c)
     return raw.select(*cols)

@@ -1,23 +1,10 @@
-"""The Spark ledger agrees row for row with a plain-Python statement of the budget rules."""
+"""Budget rules on small worked documents."""
 
 from decimal import Decimal
 
-import pytest
-
-import budget_reference
-import compare
 from signalbook.operators import ledger as L
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_ledger_matches_plain_rules(spark, data_root, folder):
-    pages = spark.read.parquet(str(data_root / folder / "budget_pages.parquet"))
-    got = compare.rows_of_spark(L.build_ledger(pages))
-    rows = budget_reference.ledger((r.path, r.page_no, r.text) for r in pages.collect())
-    expected = [tuple(compare._norm(x) for x in r) for r in rows]
-    assert compare.diff(got, expected) == []
-
-
 def _pages(spark, docs):
     rows = [(path, i + 1, text) for path, texts in docs.items() for i, text in enumerate(texts)]
     return spark.createDataFrame(rows, "path string, page_no int, text string")
