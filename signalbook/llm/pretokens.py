@@ -129,6 +129,8 @@ def distinct_units(texts: Sequence[str | None], specials: Sequence[str] = ()) ->
     real[np.searchsorted(edges, cuts)] = False
     starts, ends = edges[real], ends[real]
     keys = span_hashes(mix(chars.astype(np.uint64) + np.uint64(1)), starts, ends)
-    _, first, which = np.unique(keys, return_index=True, return_inverse=True)
+    found, which = np.unique(keys, return_inverse=True)
+    first = np.empty(len(found), np.int64)
+    first[which] = np.arange(len(which))  # any occurrence will do
     units = [whole[a:b] for a, b in zip(starts[first].tolist(), ends[first].tolist())]
     return units, which, np.searchsorted(starts, [*begins, at])
