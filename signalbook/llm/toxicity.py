@@ -88,7 +88,13 @@ def train(features: list[np.ndarray], sentence_sizes: list[np.ndarray], toxic: n
     vocabulary = vocabulary[spread >= min_documents]
     sizes = np.concatenate(sentence_sizes)
     owner = np.repeat(np.arange(len(toxic)), [len(s) for s in sentence_sizes])
-    at, sentence = _known(np.concatenate(features), np.concatenate([[0], np.cumsum(sizes)]), vocabulary)
+    found, before = [], 0
+    for own, own_sizes in zip(features, sentence_sizes):  # one document at a time keeps the working arrays small
+        at, sentence = _known(own, np.concatenate([[0], np.cumsum(own_sizes)]), vocabulary)
+        found.append((at.astype(np.int32), (sentence + before).astype(np.int32)))
+        before += len(own_sizes)
+    at, sentence = (np.concatenate(column) for column in zip(*found))
+    del found
     weights = np.zeros(len(vocabulary) + 1)
     weights[-1] = -5.0
     mean, square = np.zeros_like(weights), np.zeros_like(weights)
