@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signalbook.operators.percentiles import distribution, percent_name
 from signalbook.sources.sinks import reuse
 
 NEGATIVE_OPS = {"isNot", "isNotOneOf", "isNotPresent", "doesNotContain"}
@@ -63,11 +64,23 @@ def filter_tags(sessions: DataFrame, predicates: Sequence[TagPredicate]) -> Data
 
 @dataclass(frozen=True)
 class Measure:
-    """A roll-up measure: ``sum`` or ``mean`` of one statistic's present values."""
+    """A roll-up measure: ``sum``, ``mean`` or ``percentile`` of one statistic's present values, in
+    both directions or in one. ``percent`` is the nearest-rank percentile wanted, such as 99.9."""
 
     name: str
     stat: str
-    kind: str  # sum or mean
+    kind: str  # sum, mean or percentile
+    direction: str | None = None  # request or response
+    percent: float | None = None
+
+    def __post_init__(self):
+        if self.kind not in ("sum", "mean", "percentile") or (self.kind == "percentile") != (self.percent is not None):
+            raise ValueError(f"measure {self.name!r}: sum and mean take no percent, percentile needs one")
+
+    def matches(self) -> Column:
+        """Whether a sample counts towards this measure."""
+        chosen = (F.col("stat") == self.stat) & F.col("value").isNotNull() & (F.col("value") != -1)
+        return chosen if self.direction is None else chosen & (F.col("direction") == self.direction)
 
 
 DEFAULT_MEASURES = (Measure("msg_total", "msg_count", "sum"), Measure("latency_mean", "latency_ns", "mean"))
@@ -77,7 +90,7 @@ def session_partials(samples: DataFrame, measures: Sequence[Measure]) -> DataFra
     """Per session: sums and counts of each measure's statistic (mergeable partial aggregates)."""
     aggs = []
     for m in measures:
-        v = F.when((F.col("stat") == m.stat) & F.col("value").isNotNull() & (F.col("value") != -1), F.col("value"))
+        v = F.when(m.matches(), F.col("value"))
         aggs += [F.sum(v).alias(f"_{m.name}_s"), F.count(v).alias(f"_{m.name}_n")]
     return samples.groupBy("session").agg(*aggs)
 
@@ -89,25 +102,49 @@ def tag_rollup(samples: DataFrame, sessions: DataFrame, tags: Sequence[str],
 
     Level i groups by the first i tags (the session is the last level); deeper columns are null.
     A missing tag or unknown session is its own null group, told apart from a subtotal by the level.
+    Percentiles are exact at every level: they come from the values themselves, not from the sessions'.
     """
-    parts = session_partials(samples.where(F.col("session").isNotNull()), measures)
-    tagged = parts.join(sessions.select("session", "tags"), "session", "left")
-    if predicates:
-        tagged = tagged.where(all_of(predicates, F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>"))))
-    cols = [F.try_element_at(F.col("tags"), F.lit(t)).alias(t) for t in tags]
-    keyed = tagged.select(*cols, "session", *[c for c in parts.columns if c != "session"])
+    samples = samples.where(F.col("session").isNotNull())
+    additive = [m for m in measures if m.kind != "percentile"]
+    keyed = _tagged(session_partials(samples, additive) if additive else samples.select("session").distinct(),
+                    sessions, tags, predicates)
     keys = list(tags) + ["session"]
     aggs = []
-    for m in measures:
+    for m in additive:
         s, n = F.sum(f"_{m.name}_s"), F.sum(f"_{m.name}_n")
         aggs.append((s if m.kind == "sum" else F.when(n > 0, s / n)).alias(m.name))
     rolled = keyed.rollup(*keys).agg(*aggs, F.grouping_id().alias("_gid"))
     depth = len(keys)
     level = F.lit(depth) - sum((F.col("_gid").bitwiseAND(1 << i) > 0).cast("int") for i in range(depth))
     out = rolled.withColumn("level", level.cast("int")).where(F.col("level") > 0)
+    for m in measures:
+        if m.kind == "percentile":
+            values = _tagged(samples.where(m.matches()).select("session", "value"), sessions, tags, predicates)
+            out = _join_null_safe(out, _level_percentiles(values, keys, m), ["level", *keys], "left")
     return out.select("level", *keys, *[m.name for m in measures])
 
 
+def _tagged(rows: DataFrame, sessions: DataFrame, tags: Sequence[str], predicates: Sequence[TagPredicate]) -> DataFrame:
+    """Rows that have a session, with its tags as columns, if the tags meet every predicate."""
+    tagged = rows.join(sessions.select("session", "tags"), "session", "left")
+    if predicates:
+        tagged = tagged.where(all_of(predicates, F.coalesce(F.col("tags"), F.create_map().cast("map<string,string>"))))
+    cols = [F.try_element_at(F.col("tags"), F.lit(t)).alias(t) for t in tags]
+    return tagged.select(*cols, "session", *[c for c in rows.columns if c != "session"])
+
+
+def _level_percentiles(values: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
+    """The measure's percentile for each group of every level."""
+    levels = [
+        F.struct(F.lit(n).alias("level"), *[(F.col(k) if i < n else F.lit(None).cast("string")).alias(k)
+                                            for i, k in enumerate(keys)])
+        for n in range(1, len(keys) + 1)
+    ]
+    per_level = values.select("value", F.explode(F.array(*levels)).alias("_group")).select("value", "_group.*")
+    found = distribution(per_level, ["level", *keys], "value", [measure.percent])
+    return found.select("level", *keys, F.col(f"`{percent_name(measure.percent)}`").alias(measure.name))
+
+
 def sort_rollup(rollup: DataFrame, keys: Sequence[str], measure: str, descending: bool = True) -> DataFrame:
     """Sibling rank by one measure (nulls last, ties by group value ascending, null last) and the
     depth-first position of every row: a parent, then its children in sibling order.

@@ -19,7 +19,8 @@ ROLLUP_TAGS = ("region", "desk")
 
 
 def _samples(spark, data_dir, rng) -> DataFrame:
-    cols = ["id", "ts_ns", "session", "stat", "value"]
+    rng.check_five_minute()
+    cols = ["id", "ts_ns", "session", "direction", "stat", "value"]
     return clean_samples(read_table(spark, data_dir, "samples").select(*cols), rng, keep_missing=True)
 
 
@@ -63,7 +64,8 @@ def filter_sessions(spark: SparkSession, data_dir: str,
 
 @dataclass(frozen=True)
 class TagView:
-    """A saved tag view: ordered tags (sessions last), filters, the sort measure and a named period."""
+    """A saved tag view: ordered tags (sessions last), filters, the sort measure and the named period
+    that it covers unless a start is given."""
 
     name: str
     tags: tuple[str, ...]
@@ -71,6 +73,7 @@ class TagView:
     sort_by: str = "msg_total"
     descending: bool = True
     measures: tuple[T.Measure, ...] = field(default=T.DEFAULT_MEASURES)
+    period: str = "30d"
 
 
 # Views known by name.
@@ -79,11 +82,12 @@ SAVED_VIEWS = {
 }
 
 
-def tag_view_report(spark: SparkSession, data_dir: str, view: str = "desk-activity", start=DEFAULT_START,
-                    end=DEFAULT_END, out_dir: str | None = None) -> DataFrame:
-    """Run a saved view over a period and write the ordered roll-up as CSV with a header."""
-    spec = SAVED_VIEWS[view]
-    rng = TimeRange.of(start, end)
+def tag_view_report(spark: SparkSession, data_dir: str, view: str | TagView = "desk-activity",
+                    start=DEFAULT_START, end=DEFAULT_END, out_dir: str | None = None) -> DataFrame:
+    """Run a view, saved or given, and write the ordered roll-up as CSV with a header. Without a
+    ``start`` it covers the view's own period up to ``end``."""
+    spec = view if isinstance(view, TagView) else SAVED_VIEWS[view]
+    rng = TimeRange.trailing(spec.period, end) if start is None else TimeRange.of(start, end)
     rolled = T.tag_rollup(_samples(spark, data_dir, rng), read_table(spark, data_dir, "sessions"), spec.tags,
                           spec.measures, spec.filters)
     keys = list(spec.tags) + ["session"]
