@@ -67,6 +67,13 @@ def _spread_series(per_series: DataFrame) -> DataFrame:
     return per_series.repartition(n)
 
 
+def _bucket_map(n: int, value: Column) -> Column:
+    """Values by bucket index for the grid's ``n`` whole buckets. A series that has values only in a
+    partial last bucket keeps an empty map, and so its place in the grid."""
+    entry = F.when(F.col("bucket_index") < F.lit(n), F.struct("bucket_index", value.alias("value")))
+    return F.map_from_entries(F.collect_list(entry))
+
+
 def fill_time_grid(samples: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
     """Every series on the full grid of floor(range / width) buckets; empty buckets have a null total.
 
@@ -74,9 +81,8 @@ def fill_time_grid(samples: DataFrame, rng: TimeRange, width_s: int = HOUR) -> D
     grid bucket), so no join and no cross product is needed.
     """
     n = rng.grid_size(width_s)
-    totals = bucket_totals(samples, rng, width_s).where(F.col("bucket_index") < F.lit(n))
-    per_series = _spread_series(totals.groupBy(*SERIES).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket_index", "total"))).alias("_m")
+    per_series = _spread_series(bucket_totals(samples, rng, width_s).groupBy(*SERIES).agg(
+        _bucket_map(n, F.col("total")).alias("_m")
     ))
     grid = per_series.select(
         *SERIES, "_m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("bucket_index")
@@ -105,8 +111,8 @@ def report_buckets(samples: DataFrame, stat_defs: DataFrame, rng: TimeRange, wid
 def grid_from_buckets(buckets: DataFrame, rng: TimeRange, width_s: int = HOUR) -> DataFrame:
     """Full grid of reduced, scaled values from :func:`report_buckets`; empty buckets are null."""
     n = rng.grid_size(width_s)
-    per_series = _spread_series(buckets.where(F.col("bucket_index") < F.lit(n)).groupBy(*SERIES).agg(
-        F.map_from_entries(F.collect_list(F.struct("bucket_index", scaled(F.col("_raw"), F.col("_f"))))).alias("_m")
+    per_series = _spread_series(buckets.groupBy(*SERIES).agg(
+        _bucket_map(n, scaled(F.col("_raw"), F.col("_f"))).alias("_m")
     ))
     grid = per_series.select(*SERIES, "_m", F.explode(F.sequence(F.lit(0), F.lit(n - 1))).alias("_i"))
     return grid.select(
@@ -177,7 +183,8 @@ def series_availability(samples: DataFrame, rng: TimeRange, width_s: int = HOUR)
     """Share of the grid's buckets holding a present value, per series."""
     n = rng.grid_size(width_s)
     idx = bucket_index(rng, width_s)
-    out = samples.where(idx < F.lit(n)).groupBy(*SERIES).agg(F.countDistinct(idx).alias("buckets_with_data"))
+    whole = F.when(idx < F.lit(n), idx)
+    out = samples.groupBy(*SERIES).agg(F.countDistinct(whole).alias("buckets_with_data"))
     return out.select(
         *SERIES, "buckets_with_data",
         (F.lit(100.0) * F.col("buckets_with_data") / F.lit(float(n))).alias("availability_pct"),

@@ -32,7 +32,8 @@ def _samples(spark, data_dir, rng, keep_missing=False) -> DataFrame:
 
 def _present_samples(spark, data_dir, rng) -> DataFrame:
     """Samples in range with a present value, copies not yet removed: exact distributions count
-    each id once inside their own aggregation, which saves a shuffle on the id."""
+    each id once inside their own aggregation, and copies change no distinct count, minimum or
+    maximum. That saves a shuffle on the id."""
     return read_table(spark, data_dir, "samples").where(rng.contains_ns() & value_present())
 
 
@@ -72,7 +73,7 @@ def series_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=
 def series_availability(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Share of hourly grid buckets with data, per series."""
     rng = TimeRange.of(start, end)
-    return S.series_availability(_samples(spark, data_dir, rng), rng)
+    return S.series_availability(_present_samples(spark, data_dir, rng), rng)
 
 
 def coarse_series(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -163,13 +164,13 @@ def point_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=D
 def violation_series(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Milliseconds in violation per series and hour."""
     rng = TimeRange.of(start, end)
-    return S.violation_series(_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng)
+    return S.violation_series(_present_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng)
 
 
 def violation_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Total violation time, share of the range and last violation per series."""
     rng = TimeRange.of(start, end)
-    return S.violation_summary(_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng)
+    return S.violation_summary(_present_samples(spark, data_dir, rng), _stat_defs(spark, data_dir), rng)
 
 
 def statistics_report(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,

@@ -168,9 +168,10 @@ def extract_capture(spark: SparkSession, data_dir: str, mps: Sequence[str] = ("o
         raise ValueError("snap length must be between 0 and 65535")
     rng = TimeRange.of(start, end)
     raw = read_table(spark, data_dir, "packets").where(point_filter(list(mps)))
-    packets = clean_packets(raw, rng)
     captured = F.col("payload") if snap_length == 0 else F.substring(F.col("payload"), 1, snap_length)
-    rows = packets.select("packet_id", "ts_ns", "device", "mp", F.col("bytes").alias("orig_len"), captured.alias("captured"))
+    # Cut first, so that only the bytes kept are shuffled.
+    rows = clean_packets(
+        raw.select("packet_id", "ts_ns", "device", "mp", F.col("bytes").alias("orig_len"), captured.alias("captured")), rng)
     path = sinks.new_run_dir(spark, "extract_capture", out_dir)
     rows.orderBy("ts_ns", "packet_id").write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

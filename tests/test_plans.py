@@ -24,6 +24,21 @@ def test_exact_distribution_needs_no_shuffle_on_the_id_alone(spark, data_root):
     assert "SortAggregate" not in plan
 
 
+def test_copies_are_not_removed_where_they_cannot_matter(spark, data_root):
+    data = str(data_root / "sf0.01")
+    for job in (statistics.violation_series, statistics.violation_summary, statistics.series_availability):
+        assert "hashpartitioning(id#" not in _plan(job(spark, data)), job.__name__
+
+
+def test_series_of_a_partial_last_bucket_keeps_its_grid(spark):
+    from signalbook.functions.time import TimeRange
+    from signalbook.operators import series
+
+    late = spark.createDataFrame([("d", "m", "s", 9_000 * 10**9, 5)], "device string, mp string, stat string, ts_ns long, value long")
+    grid = series.fill_time_grid(late, TimeRange(0, 10_000), 3600).collect()
+    assert sorted((r.bucket_index, r.total) for r in grid) == [(0, None), (1, None)]
+
+
 def test_grid_rows_are_spread_over_partitions(spark, data_root):
     df = statistics.fill_time_grid(spark, str(data_root / "sf0.01"))
     df.write.format("noop").mode("overwrite").save()
