@@ -4,14 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: UTC session time, adaptive execution with skew-join splitting, and
-# streaming state kept in RocksDB (on executor disk, not heap) with changelog checkpoints.
+# Settings every job assumes: UTC session time and adaptive execution with skew-join splitting.
 RECOMMENDED_CONF = {
     # No web UI server: stage and task times come from explain() or the event log.
     "spark.ui.enabled": "false",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
