@@ -31,6 +31,8 @@ from signalbook.sources.tables import read_table
 SIGNATURE_MARGIN = 0.2
 #: Shingles that one task compares at a time (8 bytes each).
 BLOCK_SHINGLES = 1_000_000
+#: Bits that mark the documents of all families (2 MB), however many there are.
+MARKS = 2**24
 
 
 def shingle_sets(texts: list[str | None], width: int) -> list[np.ndarray]:
@@ -155,6 +157,16 @@ def _link_families(width: int, similarity_pct: int):
     return run
 
 
+def _marked(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose id is in ``ids``, and a few others whose hash meets the same bit."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(MARKS))
+    word, bit = F.shiftright(place, 6), (place % 64).cast("int")
+    marks = ids.groupBy(word.alias("word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("marks"))
+    found = docs.withColumn("word", word).join(F.broadcast(marks), "word")  # MARKS / 64 rows at most
+    return found.where(F.getbit("marks", bit) == 1).drop("word", "marks")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                     similarity_pct: int = 80, bands: int = 24, rows: int = 4) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs``.
@@ -194,7 +206,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("family"), F.lit(bins))).otherwise(F.col("family")).alias("place"),
         F.when(F.col("blocks") == 1, -1).otherwise(F.least("block", "other")).alias("i"),
         F.greatest("block", "other").alias("j"))
-    links = docs.join(dealt, "doc_id").groupBy("place", "i", "j").applyInArrow(_link_families(width, similarity_pct), "u long, v long")
+    dealt = reuse(dealt)
+    # Most texts belong to no family; the marks keep them out of the shuffle.
+    links = _marked(docs, dealt).join(dealt, "doc_id").groupBy("place", "i", "j").applyInArrow(_link_families(width, similarity_pct), "u long, v long")
     reached = connected_components(links)
 
     named_classes = classes.join(reached, classes.first_id == reached.node, "left").select(
