@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbook.operators import health as H
+from signalbook.operators import incidents as I
 from signalbook.sources import sinks
 from signalbook.sources.tables import read_table
 
@@ -33,6 +34,11 @@ def health_overall(spark: SparkSession, data_dir: str, thresholds: H.Thresholds
     return H.health_overall(H.graded_runs(_runs(spark, data_dir), thresholds))
 
 
+def health_incidents(spark: SparkSession, data_dir: str, thresholds: H.Thresholds = H.DEFAULT_THRESHOLDS) -> DataFrame:
+    """When each check of each host began to fail and recovered, over how many runs, and the worst grade."""
+    return I.incidents(I.check_history(H.graded_runs(_runs(spark, data_dir), thresholds)))
+
+
 def fleet_health_check(spark: SparkSession, data_dir: str, thresholds: H.Thresholds = H.DEFAULT_THRESHOLDS,
                        out_dir: str | None = None) -> DataFrame:
     """Grade every run and write one nested JSON report per run (nulls kept). Returns the reports."""
