@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalbook.llm.near_duplicates import near_duplicates
 from signalbook.llm.words import _BYTE_VALUES, SPACE, joined, mix, span_hashes, text_slices, word_spans
 from signalbook.sources.sinks import reuse
 from signalbook.sources.tables import read_table
@@ -97,7 +98,8 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     the text repeats. Beyond that, a normalised line found in more than ``max_documents`` different
     texts of one host is page furniture; ``common_words`` counts the words of such lines, and a document
     is depleted, hence not kept, if less than ``min_own_share`` of its words would remain without them.
-    Exact copies of a text count once, so copying a good document does not condemn it.
+    A group of near copies counts as one text, so copying a good document, altered or not, does not
+    condemn it.
     Null and empty texts have no words and fail; rows without a host share one. Repeated rows are
     returned as often as they occur.
     """
@@ -105,8 +107,14 @@ def quality_verdicts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     measured = reuse(rows.mapInArrow(_measured, "doc_id long, host string, " + ", ".join(f"{f} long" for f in FIELDS) + ", lines array<struct<line:long,words:long>>"))
     long_enough = measured.where("n_words >= 50 and 100 * n_repeat_words <= 50 * n_words")
     host = F.coalesce("host", F.lit("")).alias("host")
-    common = (measured.select(host, "content", F.explode("lines.line").alias("line")).distinct()
-              .groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count"))
+    common = reuse(measured.select(host, "content", F.explode("lines.line").alias("line")).distinct()
+                   .groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count"))
+    if not common.isEmpty():  # near copies can only lower these counts
+        copies = near_duplicates(rows).groupBy("doc_id").agg(F.min("component_id").alias("family"))
+        held = measured.select(host, "doc_id", "content", F.explode("lines.line").alias("line")).join(common, ["host", "line"])
+        text = F.struct("family", F.when(F.col("family").isNull(), F.col("content")))
+        common = (held.join(copies, "doc_id", "left").select("host", "line", text.alias("text")).distinct()
+                  .groupBy("host", "line").count().where(F.col("count") > max_documents).drop("count"))
     removed = (long_enough.select(host, "content", F.inline("lines")).distinct().join(common, ["host", "line"])
                .groupBy("host", "content").agg(F.sum("words").alias("common_words")))
     base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))

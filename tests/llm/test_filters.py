@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from corpus_pipeline import apply_quality_rules, drop_near_duplicates
 from signalbook.llm.components import connected_components
 from signalbook.llm.languages import UNKNOWN, fit_languages, predicted_languages
 from signalbook.llm.near_duplicates import near_duplicates
@@ -90,6 +91,15 @@ def test_quality_figures_and_common_lines(spark):
     assert [rows[k].base_failed for k in range(58, 63)] == [True, True, True, True, False]
 
 
+def test_one_of_many_near_copies_survives(spark):
+    lines = [" ".join(f"w{i}x{j}" for j in range(12)) for i in range(10)]
+    texts = ["\n".join(line.replace("x5", f"x5copy{k}") if i == k % 10 else line for i, line in enumerate(lines)) for k in range(30)]
+    docs = spark.createDataFrame([(k, t, "h") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    kept = apply_quality_rules(spark, docs, "")
+    assert kept.count() == 30
+    assert [r.doc_id for r in drop_near_duplicates(spark, kept, "").collect()] == [0]
+
+
 def test_language_of_held_out_texts(spark):
     rng = random.Random(1)
     parts = {"aa": ["sto", "ra", "mi"], "bb": ["zug", "ber", "heit"], "cc": ["óna", "que", "lla"]}
