@@ -2,7 +2,8 @@
 
 Trust starts at hosts whose pages the rules allow and follows links forward (personalised PageRank).
 Distrust starts at hosts whose pages the rules block and follows links backward: who links to a
-blocked host earns part of its distrust. A host is blocked when its distrust outweighs its trust.
+blocked host earns part of its distrust. A host is blocked when its distrust outweighs its trust and is
+more than a small part of what its links would bring if every host they lead to were blocked.
 """
 
 from __future__ import annotations
@@ -68,12 +69,21 @@ def spread_mass(links: DataFrame, seeds: DataFrame, follow: float = 0.85, rounds
     return mass
 
 
+def received(links: DataFrame, mass: DataFrame) -> DataFrame:
+    """(host, mass): what one step over ``links(src, dst, n)`` brings to each host from ``mass(host, mass)``."""
+    out = links.groupBy("src").agg(F.sum("n").alias("all"))
+    moved = links.join(out, "src").join(mass.withColumnRenamed("host", "src"), "src")
+    return moved.groupBy(F.col("dst").alias("host")).agg(F.sum(F.col("mass") * F.col("n") / F.col("all")).alias("mass"))
+
+
 def url_verdicts(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 tolerance: float = 2.0) -> DataFrame:
+                 tolerance: float = 2.0, benefit: float = 0.1) -> DataFrame:
     """(page_id, host, path, rule, verdict, trust, distrust) for every row of ``pages``.
 
     ``rules`` maps ``host/path`` prefixes to ``allow`` or ``block``; the longest fitting one decides.
-    Other urls follow their host: ``block`` if its distrust exceeds ``tolerance`` times its trust. The
+    Other urls follow their host: ``block`` if its distrust exceeds ``tolerance`` times its trust. A host
+    without blocked pages of its own is trusted at least with the share ``benefit`` of the distrust that
+    would reach it if all hosts were blocked, so one bad link among many good ones does no harm. The
     links are the absolute ``href`` targets in the pages' html. Hosts that no evidence reaches, empty
     hosts included, are allowed. Null urls and urls without ``://`` have an empty host and path.
     """
@@ -89,14 +99,21 @@ def url_verdicts(pages: DataFrame, rules: dict[str, str], id_col: str = "page_id
         F.count_if(allowed).alias("good"), F.count_if(~allowed).alias("bad")))
     pages_ruled = seeds.agg(F.sum("good"), F.sum("bad")).first()
     trust = spread_mass(links, seeds.where("good > 0").select("host", F.col("good").alias("mass")))
-    distrust = spread_mass(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n"), seeds.where("bad > 0").select("host", F.col("bad").alias("mass")))
+    backward = links.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "n")
+    distrust = spread_mass(backward, seeds.where("bad > 0").select("host", F.col("bad").alias("mass")))
+    # Every linked host starts with its ruled pages, or with one page if no rule fits any.
+    everyone = reuse(links.select(F.explode(F.array("src", "dst")).alias("host")).distinct().join(seeds, "host", "left").select(
+        "host", F.coalesce(F.col("good") + F.col("bad"), F.lit(1)).alias("mass")))
+    n_started = everyone.agg(F.sum("mass")).first()[0] or 0
+    floors = received(backward, spread_mass(backward, everyone)).join(seeds.where("bad > 0"), "host", "left_anti").select(
+        "host", (benefit * n_started * F.col("mass")).alias("floor"))
     good, bad = (float(n or 0) for n in pages_ruled)
     hosts = trust.select("host", (good * F.col("mass")).alias("trust"), F.lit(0.0).alias("distrust")).unionAll(
         distrust.select("host", F.lit(0.0), bad * F.col("mass"))).groupBy("host").agg(F.sum("trust").alias("trust"), F.sum("distrust").alias("distrust"))
     trust_of, distrust_of = F.coalesce("trust", F.lit(0.0)), F.coalesce("distrust", F.lit(0.0))
-    by_host = F.when(distrust_of > tolerance * trust_of, "block").otherwise("allow")
+    by_host = F.when(distrust_of > tolerance * F.greatest(trust_of, F.coalesce("floor", F.lit(0.0))), "block").otherwise("allow")
     verdict = F.when(F.col("rule").isNull(), by_host).when(allowed, "allow").otherwise("block")
-    return judged.drop("html").join(hosts, "host", "left").select(
+    return judged.drop("html").join(hosts.join(floors, "host", "left"), "host", "left").select(
         "page_id", "host", "path", "rule", verdict.alias("verdict"), trust_of.alias("trust"), distrust_of.alias("distrust"))
 
 

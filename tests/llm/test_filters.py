@@ -145,6 +145,16 @@ def test_url_rules_and_links(spark):
     assert rows[4].trust > 0 and rows[8].trust == rows[8].distrust == 0
 
 
+def test_one_bad_link_among_many_good_ones_does_no_harm(spark):
+    link = lambda *hosts: "".join(f'<a href="https://{h}/">t</a>' for h in hosts)
+    pages = [(1, "http://clean.net/", link("bad.com", *(f"good{k}.org" for k in range(30)))), (2, "http://bad.com/de/1", ""),
+             (3, "http://farm.net/", link("bad.com")), (4, "http://farm2.net/", link("bad.com"))]
+    pages += [(10 + k, f"http://good{k}.org/", "") for k in range(30)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string")
+    rows = url_verdicts(docs, {"org/": "allow", "com/de/": "block"}).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == {2, 3, 4}
+
+
 def test_mass_is_conserved_and_equals_the_linear_solution(spark):
     links = [("a", "b", 1), ("a", "c", 3), ("b", "c", 1), ("c", "a", 1)]
     found = {r.host: r.mass for r in spread_mass(spark.createDataFrame(links, "src string, dst string, n long"), spark.createDataFrame([("a", 5)], "host string, mass long"), rounds=80, settled=1e-9).collect()}
