@@ -1,33 +1,27 @@
 """Scores of texts under an n-gram model learned from the corpus itself.
 
-Word counts cover all training texts. Documents are dealt into blocks; each block sends its distinct
-words to be counted and gets the totals back, so no task ever holds the corpus vocabulary. Words and
-n-grams that make up at least a fixed share of the training tokens also enter a trie: a share of one in a
-million allows a million of them at most at each level, however large the corpus, and the trie is
-sent to every executor as a memory-mapped file.
+Documents are dealt into blocks. Each block sends its distinct words and n-grams to be counted over all
+training texts and gets the totals back, so no task ever holds the model of the whole corpus. Every
+n-gram that occurs twice counts, however large the corpus. An n-gram is only sent if both shorter ones
+in it occur twice, since it cannot otherwise.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-import uuid
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signalbook.llm import ngram_trie
 from signalbook.llm.languages import held_out
-from signalbook.llm.words import hashed_words, text_slices
+from signalbook.llm.words import hashed_words, mix, text_slices
 from signalbook.sources.sinks import reuse
 from signalbook.sources.tables import read_table
 
 END = np.uint64(1)  # closes every text; word hashes meet it with a chance of 2**-64
 BLOCK_CHARS = 16_000_000
+LEAST = 2  # occurrences from which an n-gram counts
+DISCOUNT = 0.75
 
 
 def tokens(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -49,80 +43,99 @@ def _block_words(key: tuple, group: pa.Table) -> pa.Table:
     return pa.table({"block": np.full(len(words), key[0].as_py(), np.int32), "word": words.view(np.int64), "here": np.bincount(which, np.concatenate(times), len(words)).astype(np.int64)})
 
 
-def _count_ngrams(trie_file: str, level: int):
-    """Counts of (node, word) pairs one level below the trie's last, from training texts."""
-
-    def merged(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        keys, which = np.unique(np.concatenate([h[0] for h in held]), return_inverse=True)
-        return keys, np.bincount(which, np.concatenate([h[1] for h in held]), len(keys)).astype(np.int64)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trie = ngram_trie.NgramTrie(SparkFiles.get(trie_file))
-        held, size = [], 0
-        for batch in batches:
-            for _, texts in text_slices(batch.column(0)):
-                words, begins = tokens(texts)
-                fresh = np.zeros(len(words), bool)
-                fresh[begins[:-1]] = True
-                ids = trie.word_ids(words)
-                nodes = trie.nodes(ids, fresh, level)
-                context = np.where(fresh, -1, np.concatenate([[-1], nodes[-1][:-1]]))
-                used = (context >= 0) & (nodes[-1] >= 0)  # the n-gram without its first word is frequent too
-                held.append(np.unique(context[used] << 32 | ids[used], return_counts=True))
-                size += len(held[-1][0])
-                if size > 4_000_000:
-                    held = [merged(held)]
-                    size = len(held[0][0])
-                    if size > 2_000_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(held[0][0]), pa.array(held[0][1])], names=["ngram", "n"])
-                        held, size = [], 0
-        if size:
-            yield pa.RecordBatch.from_arrays([pa.array(a) for a in merged(held)], names=["ngram", "n"])
+def ngrams(words: np.ndarray, begins: np.ndarray, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order`` the hash of the n-gram that ends at each token, and whether it lies in one text."""
+    fresh = np.zeros(len(words), bool)
+    fresh[begins[:-1]] = True
+    out = [(words, np.ones(len(words), bool))]
+    for n in range(1, order):
+        keys, whole = out[-1]
+        out.append((mix(mix(_before(keys) + np.uint64(n)) + words), _before(whole) & ~fresh))
+    return out
 
-    return run
 
+def _before(values: np.ndarray) -> np.ndarray:
+    """The value of the token before each one; 0 for the first."""
+    return np.concatenate([np.zeros(1, values.dtype), values[:-1]])
+
+
+class Totals:
+    """Columns of a block's totals, found by n-gram."""
+
+    def __init__(self, table: pa.Table):
+        keys = table.column("ngram").to_numpy().view(np.uint64)
+        order = np.argsort(keys)
+        self.keys = np.append(keys[order], np.uint64(0))
+        self.columns = {c: np.append(table.column(c).to_numpy()[order], 0) for c in table.column_names if c not in ("ngram", "block")}
+
+    def places(self, keys: np.ndarray) -> np.ndarray:
+        """Row of each key; the last row, which is all zeros, for keys without a total."""
+        at = np.searchsorted(self.keys[:-1], keys)
+        return np.where(self.keys[at] == keys, at, len(self.keys) - 1)
 
-def _share_file(spark: SparkSession, arrays: dict[str, np.ndarray]) -> str:
-    """Send a trie to all executors; returns the name under which tasks find it."""
-    path = os.path.join(tempfile.mkdtemp(prefix="trie-"), f"{uuid.uuid4().hex}.trie")
-    ngram_trie.save(arrays, path)
-    spark.sparkContext.addFile(path)
-    return os.path.basename(path)
+
+def _block_ngrams(order: int):
+    """Distinct n-grams of ``order`` words in a block, with their number in training texts."""
+
+    def run(key: tuple, docs: pa.Table, shorter: pa.Table) -> pa.Table:
+        totals = Totals(shorter)
+        seen, contexts, times = [], [], []
+        trains = docs.column("trains").to_numpy(zero_copy_only=False).astype(bool)
+        for part, texts in text_slices(docs.column("text").combine_chunks()):
+            words, begins = tokens(texts)
+            *_, (parts, _), (keys, whole) = ngrams(words, begins, order)
+            known = totals.columns["count"][totals.places(parts)] >= LEAST
+            used = np.flatnonzero(whole & known & _before(known))
+            found, first, which = np.unique(keys[used], return_index=True, return_inverse=True)
+            seen.append(found)
+            contexts.append(_before(parts)[used][first])
+            times.append(np.bincount(which, np.repeat(trains[part], np.diff(begins))[used], len(found)))
+        none = np.zeros(0, np.uint64)
+        found, first, which = np.unique(np.concatenate([none, *seen]), return_index=True, return_inverse=True)
+        here = np.bincount(which, np.concatenate([np.zeros(0), *times]), len(found)).astype(np.int64)
+        return pa.table({"block": np.full(len(found), key[0].as_py(), np.int32), "ngram": found.view(np.int64),
+                         "context": np.concatenate([none, *contexts])[first].view(np.int64), "here": here})
+
+    return run
 
 
-def _score_block(trie_file: str, total: float):
+def _score_block(order: int, total: float):
     def run(docs: pa.Table, elsewhere: pa.Table) -> pa.Table:
-        trie = ngram_trie.NgramTrie(SparkFiles.get(trie_file))
-        order = np.argsort(known := elsewhere.column("word").to_numpy().view(np.uint64))
-        known, counts = known[order], elsewhere.column("count").to_numpy()[order]
+        totals = Totals(elsewhere)
+        count, followed, followers = (totals.columns[c] for c in ("count", "followed", "followers"))
         out = {k: [] for k in ("n_tokens", "n_known", "base_score", "score")}
         for _, texts in text_slices(docs.column("text").combine_chunks()):
             words, begins = tokens(texts)
-            at = np.minimum(np.searchsorted(known, words), len(known) - 1)
-            count = np.where(known[at] == words, counts[at], 0)
-            base = np.log10((count + 1) / total)
+            levels = [(np.where(whole, totals.places(keys), len(count) - 1)) for keys, whole in ngrams(words, begins, order)]
+            known = count[levels[0]]
+            chance = (known + 1) / total
+            base = np.log10(chance)
             fresh = np.zeros(len(words), bool)
             fresh[begins[:-1]] = True
+            for shorter, longer in zip(levels[:-1], levels[1:]):
+                context = _before(shorter)
+                rows = np.flatnonzero(~fresh & (count[context] >= LEAST))
+                context, seen = context[rows], count[longer[rows]]
+                back = np.clip(1 - (followed[context] - DISCOUNT * followers[context]) / count[context], 1e-6, 1)
+                chance[rows] = np.where(seen >= LEAST, seen - DISCOUNT, 0) / count[context] + back * chance[rows]
             out["n_tokens"].append(np.diff(begins))
-            for name, values in (("n_known", count > 0), ("base_score", base), ("score", trie.score(words, fresh, base))):
+            for name, values in (("n_known", known > 0), ("base_score", base), ("score", np.log10(chance))):
                 out[name].append(np.add.reduceat(values, begins[:-1], dtype=np.int64 if name == "n_known" else np.float64))
         return pa.table({"doc_id": docs.column("doc_id"), "trains": docs.column("trains")} | {k: np.concatenate(v) for k, v in out.items()})
 
     return run
 
 
-def text_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 3, min_share: float = 1e-6) -> DataFrame:
+def text_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text", order: int = 3) -> DataFrame:
     """(doc_id, trains, n_tokens, n_known, train_tokens, base_score, score) for every row of ``docs``.
 
     Rows where ``trains`` holds teach the model; all rows are scored. Tokens are the words (A-Z
     lower-cased) and one end of text, so null and empty texts have one token. ``base_score`` is the log10
     probability under add-one word frequencies, ``score`` the one under n-grams of up to ``order`` words (3 at most)
-    with absolute discounting, which falls back on word frequencies. N-grams must occur twice and make up
-    ``min_share`` of the training tokens.
+    with absolute discounting, which falls back on word frequencies. N-grams must occur twice.
     """
     if order not in (1, 2, 3):
         raise ValueError("order must be 1, 2 or 3")
-    spark = docs.sparkSession
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"), F.coalesce(trains, F.lit(False)).alias("trains"))
     chars, n_rows = rows.agg(F.sum(F.length("text")), F.count("*")).first()
     blocks = int((chars or 0) // BLOCK_CHARS) + 1
@@ -133,24 +146,26 @@ def text_scores(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     counted = reuse(words.withColumn("count", F.sum("here").over(Window.partitionBy("word"))))
     stats = counted.agg(F.sum("here"), F.sum(F.when(F.col("count") > 0, F.lit(1.0) * F.col("here") / F.col("count")))).first()
     n, distinct = int(stats[0] or 0), round(stats[1] or 0)
-    least, total = max(2, min_share * n), float(n + distinct + 1)
-
-    frequent = counted.where(F.col("count") >= least).select("word", "count").distinct().toArrow()
-    vocabulary, counts = frequent.column("word").to_numpy().view(np.uint64), frequent.column("count").to_numpy()
-    by_hash = np.argsort(vocabulary)
-    vocabulary, counts = vocabulary[by_hash], counts[by_hash]
-    levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
-    trie = lambda: _share_file(spark, ngram_trie.build(vocabulary, counts, (counts + 1) / total, levels))
-    file = trie()
-    for level in range(order - 1):
-        partial = rows.where("trains").select("text").mapInArrow(_count_ngrams(file, level), "ngram long, n long")
-        kept = partial.groupBy("ngram").agg(F.sum("n").alias("n")).where(F.col("n") >= least).toArrow().sort_by("ngram")
-        keys = kept.column("ngram").to_numpy()
-        levels.append((keys >> 32, keys & 0xFFFFFFFF, kept.column("n").to_numpy()))
-        file = trie()
-
-    scored = dealt.groupBy("block").cogroup(counted.select("block", "word", "count").groupBy("block")).applyInArrow(
-        _score_block(file, total), "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double")
+    total = float(n + distinct + 1)
+
+    levels = [counted.select("block", F.col("word").alias("ngram"), "count")]
+    for size in range(2, order + 1):
+        shorter = levels[-1].where(F.col("count") >= LEAST).select("block", "ngram", "count")
+        found = dealt.groupBy("block").cogroup(shorter.groupBy("block")).applyInArrow(
+            _block_ngrams(size), "block int, ngram long, context long, here long")
+        same = Window.partitionBy("ngram")
+        longer = reuse(found.select("block", "ngram", "context", F.sum("here").over(same).alias("count"), (F.min("block").over(same) == F.col("block")).alias("first"))
+                       .where(F.col("count") >= LEAST))
+        after = longer.where("first").groupBy(F.col("context").alias("ngram")).agg(F.sum("count").alias("followed"), F.count("*").alias("followers"))
+        levels[-1] = levels[-1].join(after, "ngram", "left")
+        levels.append(longer.select("block", "ngram", "count"))
+    zero = F.lit(0).cast("long")
+    totals = levels[-1].select("block", "ngram", "count", zero.alias("followed"), zero.alias("followers"))
+    for level in levels[:-1]:
+        totals = totals.unionAll(level.select("block", "ngram", "count", F.coalesce("followed", zero), F.coalesce("followers", zero)))
+
+    scored = dealt.groupBy("block").cogroup(totals.groupBy("block")).applyInArrow(
+        _score_block(order, total), "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double")
     return scored.select("doc_id", "trains", "n_tokens", "n_known", F.lit(n).cast("long").alias("train_tokens"), "base_score", "score")
 
 

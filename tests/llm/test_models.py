@@ -57,6 +57,13 @@ def test_scores_equal_a_plain_model(spark):
     assert text_scores(docs.limit(0), F.lit(True)).count() == 0
 
 
+def test_a_pair_seen_twice_counts_in_a_large_corpus(spark):
+    texts = ["x " * 1_100_000] * 3 + ["left right"] * 2
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    row = text_scores(docs, F.lit(True)).where("doc_id = 4").first()
+    assert row.train_tokens > 3_000_000 and row.score > row.base_score + 5
+
+
 def test_neighbours_of_few_and_odd_vectors(spark):
     rng = np.random.default_rng(6)
     vectors = {k: v.tolist() for k, v in enumerate(rng.normal(size=(300, 8)))}
