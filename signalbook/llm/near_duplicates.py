@@ -4,8 +4,9 @@
    its smallest id, so thousands of exact copies cost one row from here on.
 2. ``bands * rows`` universal hash minima are taken over each set. Representatives that agree on all
    minima of a band share a bucket; two sets of similarity s share none with a chance of
-   ``(1 - s**rows) ** bands`` (3e-6 at 0.8 with the defaults). Each bucket member is paired only with
-   the bucket's smallest and largest id, and a pair stays if its signatures agree well enough.
+   ``(1 - s**rows) ** bands`` (3e-6 at 0.8 with the defaults). Each bucket member is paired with the
+   bucket's smallest id, and a pair stays if its signatures agree well enough. A bucket in which some
+   member does not agree with the smallest id is walked whole, from each member to those not reached yet.
 3. Connected pairs form families: small sets of documents outside which no member can have a link.
    Inside a family every link is decided on full sets, walking from each member to those not reached
    yet. Families are dealt over tasks by volume; one larger than a task's share is cut into blocks,
@@ -31,6 +32,8 @@ from signalbook.sources.tables import read_table
 SIGNATURE_MARGIN = 0.2
 #: Shingles that one task compares at a time (8 bytes each).
 BLOCK_SHINGLES = 1_000_000
+#: Members of buckets that one task walks at a time; a larger bucket stands alone.
+WALKED_MEMBERS = 200_000
 #: Bits that mark the documents of all families (2 MB), however many there are.
 MARKS = 2**24
 
@@ -110,6 +113,31 @@ def _agreeing(least_share: float):
     return run
 
 
+def _walk_buckets(least_share: float):
+    """Links that join all members of a bucket which agree, directly or over others."""
+
+    def run(group: pa.Table) -> pa.Table:
+        group = group.sort_by("key")
+        keys, ids = group.column("key").to_numpy(), group.column("doc_id").to_numpy()
+        signatures = np.frombuffer(b"".join(group.column("signature").to_pylist()), np.uint8).reshape(len(ids), -1)
+        first = np.arange(len(ids))
+        cuts = [0, *(np.flatnonzero(np.diff(keys)) + 1), len(keys)]
+        for a, b in zip(cuts[:-1], cuts[1:]):
+            rest = np.arange(a, b)
+            while len(rest):
+                start, rest = rest[0], rest[1:]
+                waiting = [start]
+                while waiting and len(rest):
+                    near = (signatures[rest] == signatures[waiting.pop()]).mean(1) >= least_share
+                    first[rest[near]] = start
+                    waiting.extend(rest[near])
+                    rest = rest[~near]
+        linked = first != np.arange(len(ids))
+        return pa.table({"u": ids[first[linked]], "v": ids[linked]})
+
+    return run
+
+
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray], similarity_pct: int) -> np.ndarray:
     """For each set the smallest id it reaches over links of at least ``similarity_pct`` percent."""
     sizes = np.array([len(s) for s in sets], np.int64)
@@ -185,13 +213,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     first = named.join(classes.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi")
 
     keys = first.select("doc_id", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).where("low < high")
+    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("low"), F.count("*").alias("members")).where("members > 1")
     held = keys.join(buckets, "key")
-    pairs = held.select(F.col("low").alias("u"), F.col("doc_id").alias("v")).unionAll(
-        held.select("doc_id", "high")).where("u < v").distinct()
+    pairs = held.select(F.col("low").alias("u"), F.col("doc_id").alias("v")).where("u < v").distinct()
     signatures = first.select("doc_id", "signature")
     signed = pairs.join(signatures.toDF("u", "su"), "u").join(signatures.toDF("v", "sv"), "v")
-    candidates = signed.mapInArrow(_agreeing(similarity_pct / 100 - SIGNATURE_MARGIN), "u long, v long")
+    least_share = similarity_pct / 100 - SIGNATURE_MARGIN
+    agreeing = reuse(signed.mapInArrow(_agreeing(least_share), "u long, v long"))
+    apart = held.where("members > 2 and low < doc_id").join(agreeing.toDF("low", "doc_id"), ["low", "doc_id"], "left_anti")
+    mixed = reuse(keys.join(apart.select("key").distinct(), "key", "left_semi"))
+    place = F.pmod(F.xxhash64("key"), F.lit(mixed.count() // WALKED_MEMBERS * 8 + 8))
+    walked = mixed.join(signatures, "doc_id").groupBy(place.alias("place")).applyInArrow(_walk_buckets(least_share), "u long, v long")
+    candidates = agreeing.unionAll(walked)
 
     families = reuse(connected_components(candidates).join(
         first.select(F.col("doc_id").alias("node"), "n_shingles"), "node").select(

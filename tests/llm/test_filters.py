@@ -57,6 +57,16 @@ def test_near_duplicates_match_all_pairs(spark, copies, monkeypatch, block):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows) and len(rows) == len(copies)
 
 
+def test_copies_meet_in_buckets_full_of_other_texts(spark):
+    shared = [f"w{i}" for i in range(120)]
+    parts = [shared[k::3] for k in range(3)]  # each other text holds a third of what the two copies share
+    texts = list(enumerate(" ".join(p) for p in parts))
+    texts += [(10 + k, " ".join(shared + [f"own{k}x{i}" for i in range(12)])) for k in range(2)]
+    texts += [(20 + k, " ".join(parts[k % 3] + [f"end{k}x{i}" for i in range(2)])) for k in range(12)]
+    rows = near_duplicates(spark.createDataFrame(texts, "doc_id long, text string"), width=1, bands=96, rows=1).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == groups(texts, 1, 80)
+
+
 def test_rows_without_id_are_kept_and_empty_tables_stay_empty(spark):
     docs = spark.createDataFrame([(None, "a b c"), (4, "a b c"), (7, "a b c")], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.kept) for r in near_duplicates(docs).collect()) == [(0, True), (4, True), (7, False)]
