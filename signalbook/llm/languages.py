@@ -88,20 +88,26 @@ def _count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def fit_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang", most_rows: int = 20_000) -> LanguageModel:
-    """Learn from whole texts with a language; of more than ``most_rows`` a hashed share is used.
+    """Learn from whole texts with a language; of more than ``most_rows`` in one language a hashed share is used.
 
     Tasks count n-grams, Spark adds the counts up, and only the sums per language and bucket (65,536
     at most) reach the caller.
     """
     rows = labelled.select(F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"), F.col(id_col).alias("key")).where("text is not null and lang is not null")
-    counted = bounded_share(rows, F.col("key"), most_rows).select("text", "lang").mapInArrow(_count_grams, "lang string, bucket int, n long")
+    totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    share = F.lit(1_000_000)
+    for name, n in totals.items():
+        if n > most_rows:
+            share = F.when(F.col("lang") == name, int(1_000_000 * most_rows / n)).otherwise(share)
+    sample = rows.where(F.pmod(F.xxhash64("key", F.lit(17)), F.lit(1_000_000)) < share)
+    counted = sample.select("text", "lang").mapInArrow(_count_grams, "lang string, bucket int, n long")
     sums = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(sums["lang"].unique())
     table, prior = np.full((len(languages), 1 << BITS), 0.5), np.zeros(len(languages))
     for k, name in enumerate(languages):
         own = sums[sums["lang"] == name]
         buckets, n = own["bucket"].to_numpy(), own["n"].to_numpy()
-        prior[k] = n[buckets == -1].sum()
+        prior[k] = totals[name]
         table[k][buckets[buckets >= 0]] += n[buckets >= 0]
     table = np.log(table / table.sum(1, keepdims=True)).astype(np.float32)
     return LanguageModel(languages, table, np.log(prior / prior.sum()))

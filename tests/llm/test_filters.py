@@ -122,6 +122,13 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in found)
 
 
+def test_a_rare_language_is_learned_beside_a_large_one(spark):
+    rows = [(k, "sto ra mi", "aa") for k in range(2000)] + [(5000 + k, "zug ber heit", "bb") for k in range(3)]
+    model = fit_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"), most_rows=20)
+    assert model.languages == ["aa", "bb"] and np.allclose(np.exp(model.prior), [2000 / 2003, 3 / 2003])
+    assert model.predict(["zug heit ber zug"])[0] == ["bb"]
+
+
 def test_toxic_sentences_are_learned_from_document_labels(spark):
     rng = random.Random(2)
     plain = lambda n: " ".join("w" + "".join(rng.choices("abcdefg", k=4)) for _ in range(n))
