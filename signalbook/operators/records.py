@@ -6,12 +6,17 @@ Inputs are cleaned messages (once per (packet_id, message_index), see
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbook.functions.time import NS_PER_S
+from signalbook.functions.time import NS_PER_S, idiv
+from signalbook.operators.percentiles import distribution, percent_name
+from signalbook.sources.sinks import reuse
+
+NS_PER_DAY = 86_400 * NS_PER_S
 
 POINT = ["device", "mp"]
 MSG_KEY = ["packet_id", "message_index"]
@@ -72,9 +77,10 @@ def unanswered_requests(correlated: DataFrame) -> DataFrame:
     )
 
 
-def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request", "response"),
-                 chunk: int = SEQ_CHUNK) -> DataFrame:
-    """Sequence gaps per (device, mp, session, direction): each jump above 1 between consecutive distinct values.
+def _sequence_gaps(messages: DataFrame, directions: tuple[str, ...], chunk: int) -> DataFrame:
+    """Each jump above 1 between consecutive distinct sequence numbers of a (device, mp, session, direction).
+
+    ``seq`` is the number after the gap, ``prev`` the one before it and ``after_ns`` the earliest time of ``seq``.
 
     One shuffle clusters the sequence numbers of each group in chunks of ``chunk`` values; the
     distinct values, their order (``lag``) and each chunk's highest value are then computed where
@@ -85,9 +91,9 @@ def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request",
     keys = ["device", "mp", "session", "direction"]
     seqs = (
         messages.where(F.col("seq").isNotNull() & F.col("direction").isin(list(directions)))
-        .select(*keys, "seq", F.floor(F.col("seq") / F.lit(chunk)).cast("long").alias("_c"))
+        .select(*keys, "seq", "ts_ns", F.floor(F.col("seq") / F.lit(chunk)).cast("long").alias("_c"))
     )
-    clustered = seqs.repartition(*[F.col(k) for k in keys], F.col("_c")).distinct()
+    clustered = seqs.repartition(*[F.col(k) for k in keys], F.col("_c")).groupBy(*keys, "_c", "seq").agg(F.min("ts_ns").alias("after_ns"))
     in_chunk = Window.partitionBy(*keys, "_c").orderBy("seq")
     with_prev = clustered.withColumn("_prev_in_chunk", F.lag("seq").over(in_chunk))
     earlier = Window.partitionBy(*keys).orderBy("_c")
@@ -96,16 +102,52 @@ def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request",
     carry = seqs.groupBy(*keys, "_c").agg(F.max("seq").alias("_last")).select(
         *keys, "_c", F.lag("_last").over(earlier).alias("_carry")
     )
-    prev = F.coalesce(F.col("_prev_in_chunk"), F.col("_carry"))
-    gaps = with_prev.join(carry, [*keys, "_c"], "left").where(F.col("seq") - prev > 1)
-    return gaps.select(
-        *keys,
-        (prev + 1).alias("first_missing"),
+    gaps = with_prev.join(carry, [*keys, "_c"], "left").withColumn("prev", F.coalesce("_prev_in_chunk", "_carry"))
+    return gaps.where(F.col("seq") - F.col("prev") > 1).select(*keys, "prev", "seq", "after_ns")
+
+
+def message_gaps(messages: DataFrame, directions: tuple[str, ...] = ("request", "response"),
+                 chunk: int = SEQ_CHUNK) -> DataFrame:
+    """Sequence gaps per (device, mp, session, direction) with the missing range."""
+    return _sequence_gaps(messages, directions, chunk).select(
+        "device", "mp", "session", "direction",
+        (F.col("prev") + 1).alias("first_missing"),
         (F.col("seq") - 1).alias("last_missing"),
-        (F.col("seq") - prev - 1).alias("missing"),
+        (F.col("seq") - F.col("prev") - 1).alias("missing"),
     )
 
 
+def _utc_day(ns: Column | str) -> Column:
+    return F.date_from_unix_date(idiv(F.col(ns) if isinstance(ns, str) else ns, NS_PER_DAY).cast("int")).alias("day")
+
+
+def session_service(messages: DataFrame, sessions: DataFrame, tolerance_ns: int = NS_PER_S,
+                    percents: Sequence[float] = (50, 99.9), chunk: int = SEQ_CHUNK) -> DataFrame:
+    """What each client session got on each UTC day: traffic, losses, unanswered requests and latency.
+
+    A request and its latency count on the request's day, lost messages on the day on which the
+    message after them first arrived. ``firm`` is the session's tag, null where it is unknown.
+    ``messages`` is read by several aggregations, so it should be a stored table.
+    """
+    key = ["session", "day"]
+    traffic = messages.groupBy("session", _utc_day("ts_ns")).agg(
+        F.count(F.lit(1)).alias("messages"), F.count_if(F.col("direction") == "request").alias("requests"))
+    answers = reuse(correlate(messages, tolerance_ns).where(F.col("correlation_id").isNotNull()).select(
+        "session", _utc_day("ts_ns"), "latency_ns"))
+    unanswered = answers.where(F.col("latency_ns").isNull()).groupBy(*key).agg(F.count(F.lit(1)).alias("unanswered"))
+    names = {percent_name(p): f"latency_{percent_name(p)}" for p in percents}
+    latency = distribution(answers, key, "latency_ns", percents).select(*key, *[F.col(p).alias(name) for p, name in names.items()])
+    missing = _sequence_gaps(messages, ("request", "response"), chunk).groupBy("session", _utc_day("after_ns")).agg(
+        F.sum(F.col("seq") - F.col("prev") - 1).alias("missing"))
+    parts = traffic
+    for part in (unanswered, missing, latency):
+        parts = parts.unionByName(part, allowMissingColumns=True)
+    counts = ["messages", "requests", "unanswered", "missing"]
+    days = parts.groupBy(*key).agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts], *[F.max(name).alias(name) for name in names.values()])
+    firms = sessions.select("session", F.try_element_at("tags", F.lit("firm")).alias("firm"))
+    return days.join(firms, "session", "left").select(*key, "firm", *counts, *names.values())
+
+
 def multipoint_ids(messages: DataFrame) -> DataFrame:
     """Correlation ids seen at more than one (device, mp)."""
     return (

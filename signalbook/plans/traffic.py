@@ -16,6 +16,7 @@ from signalbook.functions.time import NS_PER_S, TimeRange
 from signalbook.operators import catalog as C
 from signalbook.operators import records as R
 from signalbook.operators import traffic as X
+from signalbook.operators.flow_matrix import flow_matrix, require_totals
 from signalbook.operators.percentiles import distribution, percent_name
 from signalbook.sources import sinks
 from signalbook.sources.tables import clean_messages, clean_packets, clean_samples, read_table
@@ -67,6 +68,19 @@ def flow_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DE
     return X.flow_summary(_packets(spark, data_dir, rng, cols))
 
 
+def flow_dimension_matrix(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
+    """Traffic grouped by each flow dimension and each pair, to see which of them split it and how evenly.
+
+    Fails if the totals of any grouping differ from the ungrouped summary.
+    """
+    cols = ["packet_id", "ts", "ts_ns", "direction", "src_ip", "dst_ip", "src_port", "dst_port", "ip_proto", "src_mac",
+            "dst_mac", "vlan", "vport", "application", "bytes"]
+    packets = sinks.reuse(_packets(spark, data_dir, TimeRange.of(start, end), cols).drop("packet_id", "ts_ns"))
+    matrix = sinks.reuse(flow_matrix(packets))
+    require_totals(matrix, X.flow_summary(packets))
+    return matrix
+
+
 def enrich_watchlist(spark: SparkSession, data_dir: str, only_listed: bool = True) -> DataFrame:
     """Five-tuple flows with the watch lists of either address attached."""
     cols = ["packet_id", "bytes", "src_ip", "dst_ip", "src_port", "dst_port", "ip_proto"]
@@ -202,6 +216,13 @@ def message_gaps(spark: SparkSession, data_dir: str, directions: Sequence[str] =
     return R.message_gaps(_messages(spark, data_dir), tuple(directions))
 
 
+def session_service_report(spark: SparkSession, data_dir: str, tolerance_ns: int = NS_PER_S) -> DataFrame:
+    """Daily service of each client session: messages, losses, unanswered requests, latency and its firm."""
+    columns = [c for c in MESSAGE_KEYS if c not in ("protocol", "msg_type")]
+    messages = sinks.reuse(_messages(spark, data_dir, columns=columns))
+    return R.session_service(messages, read_table(spark, data_dir, "sessions"), tolerance_ns)
+
+
 def trace_multihop(spark: SparkSession, data_dir: str, protocol: str = "ordx") -> DataFrame:
     """Every sighting of multi-point request correlation ids of a protocol, hop by hop."""
     messages = _messages(spark, data_dir)
