@@ -30,6 +30,8 @@ from signalbook.functions.text import clean_money, normalize_label, strip_ws, ye
 LINE_BREAK = r"\r\n|[\n\r\x0B\x0C\x1C\x1D\x1E\x{85}\x{2028}\x{2029}]"
 _AMOUNT = r"\$?(\(?-?[\d,]+\.\d{2}\)?)"
 DATA_ROW = r"(?U)^(?:\d{4,6}\s*-\s*)?(.+?)\s+" + r"\s+".join([_AMOUNT] * 4) + r"\s*$"
+# Which of a row's four amounts a ledger keeps, by column: the last is the budget of the document's own year.
+BUDGETED = {"amount": 4}
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,8 @@ def _any_word(words: Sequence[str]) -> str:
     return "|".join(words)
 
 
-def parse_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
-    """Ledger candidates from ordered lines: type, category, item and amount per data row."""
+def parse_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES, amounts: Mapping[str, int] = BUDGETED) -> DataFrame:
+    """Ledger candidates from ordered lines: type, category, item and the chosen ``amounts`` per data row."""
     line = F.col("line")
     is_data = line.rlike(DATA_ROW)
     marker = (
@@ -92,7 +94,7 @@ def parse_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFra
     rows = state.where(F.col("_data")).select(
         "path", "page_no", "line_no", "_type", "_cat",
         strip_ws(F.regexp_extract(line, DATA_ROW, 1)).alias("_item"),
-        F.regexp_extract(line, DATA_ROW, 5).alias("_amount"),
+        *[F.regexp_extract(line, DATA_ROW, 1 + place).alias(f"_{name}") for name, place in amounts.items()],
     )
     item = F.col("_item")
     guessed_type = F.when(item.rlike("(?iU)(" + _any_word(rules.income_words) + ")"), F.lit("Income")).otherwise(F.lit("Expense"))
@@ -110,7 +112,7 @@ def parse_lines(lines: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFra
         F.coalesce(F.col("_type"), guessed_type).alias("type"),
         normalize_label(category).alias("category"),
         normalize_label(item).alias("item"),
-        clean_money(F.col("_amount")).alias("amount"),
+        *[clean_money(F.col(f"_{name}")).alias(name) for name in amounts],
     )
 
 
@@ -127,16 +129,16 @@ def documents(pages: DataFrame) -> DataFrame:
     )
 
 
-def build_ledger(pages: DataFrame, rules: LedgerRules = DEFAULT_RULES) -> DataFrame:
+def build_ledger(pages: DataFrame, rules: LedgerRules = DEFAULT_RULES, amounts: Mapping[str, int] = BUDGETED) -> DataFrame:
     """Ledger rows of every document with a year in its file name (repeats kept).
 
     Pages are clustered by document once: dropping page copies and carrying type and category
     down each document's lines both need exactly that clustering, so they share one shuffle."""
     pages = pages.repartition("path").dropDuplicates(["path", "page_no"])
     dated = pages.where(year_from_path(F.col("path")).isNotNull())
-    parsed = parse_lines(document_lines(dated), rules)
+    parsed = parse_lines(document_lines(dated), rules, amounts)
     return parsed.select(
-        year_from_path(F.col("path")).alias("year"), "type", "category", "item", "amount",
+        year_from_path(F.col("path")).alias("year"), "type", "category", "item", *amounts,
         F.col("path").alias("source"), F.lit(False).alias("used_ocr"),
     )
 

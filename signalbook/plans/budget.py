@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signalbook.operators import associations as A
 from signalbook.operators import ledger as L
 from signalbook.sources import sinks
 from signalbook.sources.tables import read_table
@@ -124,6 +125,18 @@ def trustee_brief(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
     return L.brief_lines(L.top_swings(L.year_over_year(ledger, *pair), n), *pair)
 
 
+def association_budget_report(spark: SparkSession, data_dir: str, root: str = A.BUDGETS, rules: L.LedgerRules = L.DEFAULT_RULES) -> DataFrame:
+    """Each association's own last two budget years: income, expenses and the item that rose most."""
+    pages = A.final_documents(_pages(spark, data_dir), root)
+    return A.compare_last_years(A.by_association(sinks.reuse(L.build_ledger(pages, rules)), root))
+
+
+def budget_accuracy_report(spark: SparkSession, data_dir: str, root: str = A.BUDGETS, rules: L.LedgerRules = L.DEFAULT_RULES) -> DataFrame:
+    """What each association budgeted per item and year, against the actual amount its next budget reports."""
+    pages = A.final_documents(_pages(spark, data_dir), root)
+    return A.budget_accuracy(A.by_association(sinks.reuse(L.build_ledger(pages, rules, A.BUDGET_AND_ACTUAL)), root))
+
+
 def category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expense totals per year and category with stacking offsets and yearly totals."""
     ledger = _ledger(spark, data_dir)
