@@ -1,66 +1,20 @@
-"""Display labels for report headers and brief text, as column expressions.
-
-Statistic columns are labelled from the statistic name, its aspect, percentile, unit and, for
-tag reports, the direction; the budget brief prints whole dollars and increase or decrease.
-"""
+"""Wording of reports: headers of measures, and the amounts and changes that a brief prints."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Direction arrows of tag report headers: requests point right, responses left.
-REQUEST_ARROW = "->"
-RESPONSE_ARROW = "<-"
-# Aspect spelled short in tag report headers.
-ASPECT_SHORT = {"percentile": "pctl"}
-# Rate units shown in readable form in tag report headers; any other unit is shown as it is.
-UNIT_DISPLAY = {"bps": "kbits/s", "pps": "pkts/s"}
-
-
-def _blank_if_null(col: Column) -> Column:
-    return F.coalesce(col.cast("string"), F.lit(""))
-
-
-def unit_suffix(unit: Column) -> Column:
-    """``(unit)``, with rate units in readable form; empty when there is no unit."""
-    shown = unit
-    for raw, display in UNIT_DISPLAY.items():
-        shown = F.when(unit == raw, F.lit(display)).otherwise(shown)
-    return F.when(unit.isNull() | (unit == ""), F.lit("")).otherwise(F.concat(F.lit("("), shown, F.lit(")")))
-
-
-def column_label(stat: Column, unit: Column) -> Column:
-    """``stat (unit)``, or the statistic alone without a unit."""
-    return F.when(unit.isNull() | (unit == ""), stat).otherwise(F.concat(stat, F.lit(" ("), unit, F.lit(")")))
-
-
-def series_label(stat: Column, aspect: Column, percentile: Column, unit: Column) -> Column:
-    """Statistic, then its aspect unless that is the plain value, its percentile if any, and
-    ``(unit)`` if any, separated by single spaces."""
-    parts = [
-        stat,
-        F.when(aspect.isNull() | (aspect == "value"), F.lit(None)).otherwise(aspect),
-        F.when(percentile.isNull(), F.lit(None)).otherwise(percentile.cast("string")),
-        F.when(unit.isNull() | (unit == ""), F.lit(None)).otherwise(F.concat(F.lit("("), unit, F.lit(")"))),
-    ]
-    return F.concat_ws(" ", *parts)
-
-
-def tag_measure_label(direction: Column, stat: Column, percentile: Column, aspect: Column, unit: Column) -> Column:
-    """Tag report header: arrow, statistic, percentile, aspect and unit, five fields joined by
-    single spaces (an absent field leaves its place empty)."""
-    arrow = F.when(direction == "request", F.lit(REQUEST_ARROW)).otherwise(F.lit(RESPONSE_ARROW))
-    shown_aspect = aspect
-    for raw, short in ASPECT_SHORT.items():
-        shown_aspect = F.when(aspect == raw, F.lit(short)).otherwise(shown_aspect)
-    return F.concat_ws(" ", arrow, _blank_if_null(stat), _blank_if_null(percentile), _blank_if_null(shown_aspect),
-                       unit_suffix(unit))
+# Requests travel right, responses left.
+ARROWS = {"request": "->", "response": "<-"}
+ASPECTS = {"sum": "total", "percentile": "pctl"}
 
 
-def bool_text(flag: Column) -> Column:
-    """``true`` or ``false``; null reads as false."""
-    return F.when(F.coalesce(flag, F.lit(False)), F.lit("true")).otherwise(F.lit("false"))
+def measure_label(stat: str, aspect: str | None = None, direction: str | None = None, percent: float | None = None,
+                  unit: str | None = None) -> str:
+    """Header of a measure, such as ``-> latency_ns 99.9 pctl (ns)``; parts that are not given are left out."""
+    parts = [ARROWS.get(direction), stat, f"{percent:g}" if percent is not None else None, ASPECTS.get(aspect, aspect), f"({unit})" if unit else None]
+    return " ".join(part for part in parts if part)
 
 
 def whole_dollars(amount: Column) -> Column:

@@ -27,6 +27,8 @@ from signalbook.functions.time import idiv
 
 # Sub-buckets per power of two: each log bucket spans about 1.1% of its values' magnitude.
 LOG_STEPS = 64
+# Tasks over which the rows of one value of one group spread while their ids are told apart.
+VALUE_PARTS = 32
 
 
 def log_bucket(value: Column) -> Column:
@@ -59,17 +61,19 @@ def nearest_rank(percent: float, n: Column) -> Column:
 
 
 def value_counts(df: DataFrame, keys: Sequence[str], value: str, id_col: str | None = None) -> DataFrame:
-    """Distinct (group, value) with its multiplicity ``_c``.
+    """(group, value) with its multiplicity ``_c``; the counts of one value may lie in several rows.
 
     With ``id_col``, rows repeating an id are copies of one record and count once. The rows are
-    clustered on (group, value) first, so the distinct count runs within that single shuffle
-    (no separate shuffle on the id) and a hot group still spreads over tasks by value.
+    clustered on (group, value) and a share of the ids first, so the distinct count runs within that
+    single shuffle (no separate shuffle on the id) and neither a hot group nor one value that fills
+    most of it ends up in one task.
     """
     present = df.where(F.col(value).isNotNull())
     if id_col is None:
         return present.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_c"))
-    clustered = present.select(*keys, value, id_col).repartition(*[F.col(k) for k in keys], F.col(value))
-    return clustered.groupBy(*keys, value).agg(F.count_distinct(id_col).alias("_c"))
+    part = F.pmod(F.xxhash64(id_col), F.lit(VALUE_PARTS)).alias("_part")
+    clustered = present.select(*keys, value, id_col, part).repartition(*[F.col(k) for k in keys], F.col(value), F.col("_part"))
+    return clustered.groupBy(*keys, value, "_part").agg(F.count_distinct(id_col).alias("_c")).drop("_part")
 
 
 def _histogram(counts: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -101,8 +105,12 @@ def distribution(
     rank, so the raw rows are aggregated once; only the distinct values inside the chosen log
     buckets are ranked, and the result is assembled in one final aggregation.
     """
+    return distribution_of_counts(value_counts(df, keys, value, id_col), keys, value, percents)
+
+
+def distribution_of_counts(counts: DataFrame, keys: Sequence[str], value: str, percents: Sequence[float]) -> DataFrame:
+    """:func:`distribution` of values that have been counted: each row stands for ``_c`` equal values."""
     keys = list(keys)
-    counts = value_counts(df, keys, value, id_col)
     if not percents:
         return summarize_counts(counts, keys, value)
     hist = _histogram(counts, keys, value)

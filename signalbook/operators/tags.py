@@ -12,8 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signalbook.operators.percentiles import distribution, percent_name
+from signalbook.operators.percentiles import distribution_of_counts, percent_name
 from signalbook.sources.sinks import reuse
+from signalbook.sources.tables import scaled
 
 NEGATIVE_OPS = {"isNot", "isNotOneOf", "isNotPresent", "doesNotContain"}
 
@@ -64,18 +65,20 @@ def filter_tags(sessions: DataFrame, predicates: Sequence[TagPredicate]) -> Data
 
 @dataclass(frozen=True)
 class Measure:
-    """A roll-up measure: ``sum``, ``mean`` or ``percentile`` of one statistic's present values, in
-    both directions or in one. ``percent`` is the nearest-rank percentile wanted, such as 99.9."""
+    """A roll-up measure: the ``sum``, ``mean``, ``min``, ``max`` or a ``percentile`` of one statistic's
+    present values, in both directions or in one. ``percent`` is the nearest-rank percentile wanted, such
+    as 99.9. With a ``factor`` the result is divided by it (0 leaves it unscaled)."""
 
     name: str
     stat: str
-    kind: str  # sum, mean or percentile
+    kind: str
     direction: str | None = None  # request or response
     percent: float | None = None
+    factor: int | None = None
 
     def __post_init__(self):
-        if self.kind not in ("sum", "mean", "percentile") or (self.kind == "percentile") != (self.percent is not None):
-            raise ValueError(f"measure {self.name!r}: sum and mean take no percent, percentile needs one")
+        if self.kind not in (*ADDITIVE, "percentile") or (self.kind == "percentile") != (self.percent is not None):
+            raise ValueError(f"measure {self.name!r}: percentile needs a percent, {', '.join(ADDITIVE)} take none")
 
     def matches(self) -> Column:
         """Whether a sample counts towards this measure."""
@@ -83,18 +86,26 @@ class Measure:
         return chosen if self.direction is None else chosen & (F.col("direction") == self.direction)
 
 
+#: Measures whose partial results add up, with the aggregates that they keep of each session.
+ADDITIVE = {"sum": {"s": F.sum}, "mean": {"s": F.sum, "n": F.count}, "min": {"s": F.min}, "max": {"s": F.max}}
+
 DEFAULT_MEASURES = (Measure("msg_total", "msg_count", "sum"), Measure("latency_mean", "latency_ns", "mean"))
 
 
 def session_partials(samples: DataFrame, measures: Sequence[Measure]) -> DataFrame:
-    """Per session: sums and counts of each measure's statistic (mergeable partial aggregates)."""
-    aggs = []
-    for m in measures:
-        v = F.when(m.matches(), F.col("value"))
-        aggs += [F.sum(v).alias(f"_{m.name}_s"), F.count(v).alias(f"_{m.name}_n")]
+    """Per session: the mergeable partial aggregates of each measure."""
+    aggs = [f(F.when(m.matches(), F.col("value"))).alias(f"_{m.name}_{part}") for m in measures for part, f in ADDITIVE[m.kind].items()]
     return samples.groupBy("session").agg(*aggs)
 
 
+def _merged(measure: Measure) -> Column:
+    """The measure of a group from its sessions' partial aggregates."""
+    if measure.kind == "mean":
+        n = F.sum(f"_{measure.name}_n")
+        return F.when(n > 0, F.sum(f"_{measure.name}_s") / n)
+    return ADDITIVE[measure.kind]["s"](f"_{measure.name}_s")
+
+
 def tag_rollup(samples: DataFrame, sessions: DataFrame, tags: Sequence[str],
                measures: Sequence[Measure] = DEFAULT_MEASURES,
                predicates: Sequence[TagPredicate] = ()) -> DataFrame:
@@ -105,23 +116,20 @@ def tag_rollup(samples: DataFrame, sessions: DataFrame, tags: Sequence[str],
     Percentiles are exact at every level: they come from the values themselves, not from the sessions'.
     """
     samples = samples.where(F.col("session").isNotNull())
-    additive = [m for m in measures if m.kind != "percentile"]
+    additive = [m for m in measures if m.kind in ADDITIVE]
     keyed = _tagged(session_partials(samples, additive) if additive else samples.select("session").distinct(),
                     sessions, tags, predicates)
     keys = list(tags) + ["session"]
-    aggs = []
-    for m in additive:
-        s, n = F.sum(f"_{m.name}_s"), F.sum(f"_{m.name}_n")
-        aggs.append((s if m.kind == "sum" else F.when(n > 0, s / n)).alias(m.name))
-    rolled = keyed.rollup(*keys).agg(*aggs, F.grouping_id().alias("_gid"))
+    rolled = keyed.rollup(*keys).agg(*[_merged(m).alias(m.name) for m in additive], F.grouping_id().alias("_gid"))
     depth = len(keys)
     level = F.lit(depth) - sum((F.col("_gid").bitwiseAND(1 << i) > 0).cast("int") for i in range(depth))
     out = rolled.withColumn("level", level.cast("int")).where(F.col("level") > 0)
-    for m in measures:
-        if m.kind == "percentile":
-            values = _tagged(samples.where(m.matches()).select("session", "value"), sessions, tags, predicates)
-            out = _join_null_safe(out, _level_percentiles(values, keys, m), ["level", *keys], "left")
-    return out.select("level", *keys, *[m.name for m in measures])
+    ranked = [m for m in measures if m.kind == "percentile"]
+    if ranked:
+        counts = _tagged(_counts_by_stream(samples, ranked), sessions, tags, predicates)
+        out = _join_null_safe(out, _level_percentiles(counts, keys, ranked), ["level", *keys], "left")
+    shown = [F.col(m.name) if m.factor is None else scaled(F.col(m.name), F.lit(m.factor)).alias(m.name) for m in measures]
+    return out.select("level", *keys, *shown)
 
 
 def _tagged(rows: DataFrame, sessions: DataFrame, tags: Sequence[str], predicates: Sequence[TagPredicate]) -> DataFrame:
@@ -133,16 +141,32 @@ def _tagged(rows: DataFrame, sessions: DataFrame, tags: Sequence[str], predicate
     return tagged.select(*cols, "session", *[c for c in rows.columns if c != "session"])
 
 
-def _level_percentiles(values: DataFrame, keys: Sequence[str], measure: Measure) -> DataFrame:
-    """The measure's percentile for each group of every level."""
+def _streams(measures: Sequence[Measure]) -> list[tuple[str, str | None]]:
+    return list(dict.fromkeys((m.stat, m.direction) for m in measures))
+
+
+def _counts_by_stream(samples: DataFrame, measures: Sequence[Measure]) -> DataFrame:
+    """How often each session saw each value of the (statistic, direction) pairs that the measures rank."""
+    first = {stream: next(m for m in measures if (m.stat, m.direction) == stream) for stream in _streams(measures)}
+    hit = F.array_compact(F.array(*[F.when(m.matches(), F.lit(i)) for i, m in enumerate(first.values())]))
+    return samples.select("session", "value", F.explode(hit).alias("stream")).groupBy("session", "stream", "value").agg(
+        F.count(F.lit(1)).alias("_c"))
+
+
+def _level_percentiles(counts: DataFrame, keys: Sequence[str], measures: Sequence[Measure]) -> DataFrame:
+    """All percentile measures for each group of every level, from one set of value counts."""
     levels = [
         F.struct(F.lit(n).alias("level"), *[(F.col(k) if i < n else F.lit(None).cast("string")).alias(k)
                                             for i, k in enumerate(keys)])
         for n in range(1, len(keys) + 1)
     ]
-    per_level = values.select("value", F.explode(F.array(*levels)).alias("_group")).select("value", "_group.*")
-    found = distribution(per_level, ["level", *keys], "value", [measure.percent])
-    return found.select("level", *keys, F.col(f"`{percent_name(measure.percent)}`").alias(measure.name))
+    per_level = counts.select("stream", "value", "_c", F.explode(F.array(*levels)).alias("_group")).select(
+        "stream", "value", "_c", "_group.*")
+    found = distribution_of_counts(per_level, ["level", *keys, "stream"], "value", sorted({m.percent for m in measures}))
+    streams = _streams(measures)
+    return found.groupBy("level", *keys).agg(*[
+        F.max(F.when(F.col("stream") == streams.index((m.stat, m.direction)), F.col(percent_name(m.percent)))).alias(m.name)
+        for m in measures])
 
 
 def sort_rollup(rollup: DataFrame, keys: Sequence[str], measure: str, descending: bool = True) -> DataFrame:

@@ -1,27 +1,19 @@
-"""Display labels for report headers and brief lines."""
+"""Report headers and brief lines."""
 
 from pyspark.sql import functions as F
 
-from signalbook.functions import labels as L
+from signalbook.functions.labels import measure_label, swing_line
 
 
-def test_labels(spark):
-    df = spark.createDataFrame(
-        [("latency", "percentile", 99, "ns", "request", True, -1234.5),
-         ("rate", "value", None, "bps", "response", None, 1234.4),
-         ("drops", None, None, None, "response", False, 0.0)],
-        "stat string, aspect string, pct int, unit string, dir string, flag boolean, delta double",
-    )
-    rows = df.select(
-        L.column_label(F.col("stat"), F.col("unit")),
-        L.series_label(F.col("stat"), F.col("aspect"), F.col("pct"), F.col("unit")),
-        L.tag_measure_label(F.col("dir"), F.col("stat"), F.col("pct"), F.col("aspect"), F.col("unit")),
-        L.bool_text(F.col("flag")),
-        L.swing_line(F.lit("Utilities"), F.lit("Electric"), F.col("delta")),
-    ).collect()
-    assert [tuple(r) for r in rows] == [
-        ("latency (ns)", "latency percentile 99 (ns)", "-> latency 99 pctl (ns)", "true",
-         "Utilities / Electric: $-1,234 (decrease)"),
-        ("rate (bps)", "rate (bps)", "<- rate  value (kbits/s)", "false", "Utilities / Electric: $1,234 (increase)"),
-        ("drops", "drops", "<- drops   ", "false", "Utilities / Electric: $0 (decrease)"),
-    ]
+def test_measure_labels():
+    assert measure_label("latency_ns", "percentile", "request", 99.9, "ns") == "-> latency_ns 99.9 pctl (ns)"
+    assert measure_label("jitter_ns", "max", "response", unit="ns") == "<- jitter_ns max (ns)"
+    assert measure_label("msg_count", "sum", unit="") == "msg_count total"
+    assert measure_label("fill_ratio") == "fill_ratio"
+
+
+def test_swing_lines(spark):
+    rows = spark.createDataFrame([(-1234.5,), (1234.4,), (0.0,)], "delta double").select(
+        swing_line(F.lit("Utilities"), F.lit("Electric"), F.col("delta"))).collect()
+    assert [r[0] for r in rows] == ["Utilities / Electric: $-1,234 (decrease)", "Utilities / Electric: $1,234 (increase)",
+                                    "Utilities / Electric: $0 (decrease)"]
