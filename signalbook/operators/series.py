@@ -341,14 +341,9 @@ def distribution_summary(
 ) -> DataFrame:
     """Whole-range distribution per series, once per label; a label's predicate restricts its rows."""
     df = samples.join(distribution_stats(stat_defs), "stat", "left_semi")
-    parts = []
-    for label, predicate in labels:
-        sub = df if predicate is None else df.where(F.expr(predicate))
-        parts.append(sub.withColumn("label", F.lit(label)))
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    out = distribution(stacked, SERIES + ["label"], "value", percents, id_col=id_col)
+    met = F.array_compact(F.array(*[F.when(F.lit(True) if p is None else F.expr(p), F.lit(label)) for label, p in labels]))
+    labelled = df.withColumn("label", F.explode(met))
+    out = distribution(labelled, SERIES + ["label"], "value", percents, id_col=id_col)
     return out.select(*SERIES, "label", "n", "min", "mean", "max", *[percent_name(p) for p in percents])
 
 

@@ -47,7 +47,7 @@ def clock_report(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DE
     path = sinks.new_run_dir(spark, "clock_report", out_dir)
     sinks.write_report_set(spark, path, {"clocks": report}, command="clock_report", skip_empty=False,
                            device="all", period_start=rng.start_s, period_end=rng.end_s)
-    return sinks.read_csv(spark, f"{path}/clocks", report.schema)
+    return sinks.read_rendered_csv(spark, f"{path}/clocks", report.schema)
 
 
 def clock_log(spark: SparkSession, data_dir: str, device: str = "probe-n01", start="2025-02-10",

@@ -60,8 +60,10 @@ def fill_time_grid(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=
 def align_statistics(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
     """Latency and jitter means, byte and packet totals side by side per point and hour."""
     rng = TimeRange.of(start, end)
-    out = S.align_statistics(_samples(spark, data_dir, rng), rng)
-    return out.select("device", "mp", "bucket_start", "latency_ns_mean", "jitter_ns_mean", "bytes_total", "packets_total")
+    means, totals = ("latency_ns", "jitter_ns"), ("bytes", "packets")
+    # Copies are equal rows, so only the statistics shown need to be freed of them.
+    shown = read_table(spark, data_dir, "samples").where(F.col("stat").isin(*means, *totals) & value_present())
+    return S.align_statistics(clean_samples(shown, rng), rng, means=means, totals=totals)
 
 
 def series_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -187,8 +189,8 @@ def statistics_report(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
     path = sinks.new_run_dir(spark, "statistics_report", out_dir)
     written = sinks.write_report_set(
         spark, path, {"series": grid, "series_summary": summary}, command="statistics_report",
-        compression=compression, device="all", range_start=rng.start_s, range_end=rng.end_s, width_s=width_s,
+        compression=compression, empty_with={"series": buckets}, device="all", range_start=rng.start_s, range_end=rng.end_s, width_s=width_s,
     )
     if "series" not in written:
         return grid.limit(0)
-    return sinks.read_csv(spark, written["series"], grid.schema)
+    return sinks.read_rendered_csv(spark, written["series"], grid.schema)

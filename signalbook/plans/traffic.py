@@ -31,8 +31,12 @@ PACKET_COLUMNS = [
 ]
 
 
-def _packets(spark, data_dir, rng: TimeRange | None = None, columns: Sequence[str] | None = None) -> DataFrame:
+def _packets(spark, data_dir, rng: TimeRange | None = None, columns: Sequence[str] | None = None,
+             predicate: str | None = None) -> DataFrame:
+    """Packets of a range, once each. Copies are equal rows, so a predicate applies before they are removed."""
     raw = read_table(spark, data_dir, "packets")
+    if predicate:
+        raw = raw.where(F.expr(predicate))
     if columns is not None:
         raw = raw.select(*columns)
     return clean_packets(raw, rng)
@@ -58,7 +62,7 @@ def flow_aggregate(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=
                    dimensions: Sequence[str] = ("applications", "time-hours"), predicate: str | None = None) -> DataFrame:
     """Flow table grouped by any list of the sixteen flow dimensions (the five-tuple when empty)."""
     rng = TimeRange.of(start, end)
-    return X.flow_aggregate(_packets(spark, data_dir, rng, PACKET_COLUMNS), dimensions, predicate)
+    return X.flow_aggregate(_packets(spark, data_dir, rng, PACKET_COLUMNS, predicate), dimensions)
 
 
 def flow_summary(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END) -> DataFrame:
@@ -97,8 +101,8 @@ def flow_table_export(spark: SparkSession, data_dir: str, start=DEFAULT_START, e
                       out_dir: str | None = None) -> DataFrame:
     """Flow table with watch lists and points, exported as CSV with a header; returns the rows written."""
     rng = TimeRange.of(start, end)
-    table = X.flow_table(_packets(spark, data_dir, rng, PACKET_COLUMNS), read_table(spark, data_dir, "watchlist"),
-                         dimensions, predicate)
+    table = X.flow_table(_packets(spark, data_dir, rng, PACKET_COLUMNS, predicate), read_table(spark, data_dir, "watchlist"),
+                         dimensions)
     return sinks.export_csv(spark, table, sinks.new_run_dir(spark, "flow_table_export", out_dir))
 
 

@@ -131,26 +131,29 @@ def write_report_set(
     fmt: str = "csv",
     compression: str | None = None,
     skip_empty: bool = True,
+    empty_with: Mapping[str, DataFrame] | None = None,
     **preamble,
 ) -> dict[str, str]:
     """Several tables as one report: a folder per non-empty section plus a manifest.
 
+    CSV sections are read back with :func:`read_rendered_csv`. To tell whether a section is empty, the
+    table that ``empty_with`` names for it is asked instead, if it is cheaper and empty in the same cases.
     The manifest (``_manifest``, CSV with header) repeats the preamble fields on one row per written
     section. Returns the path of each written section.
     """
     written: dict[str, str] = {}
     for name, df in sections.items():
-        if skip_empty and df.isEmpty():
+        if skip_empty and (empty_with or {}).get(name, df).isEmpty():
             continue
         target = f"{path}/{name}"
         if fmt == "csv":
-            write_csv(df, target, compression=compression)
+            write_csv(render_for_csv(df), target, compression=compression)
         else:
             df.write.mode("errorifexists").format(fmt).save(target)
         written[name] = target
     head = preamble_fields(command, **preamble)
     rows = [{**head, "section": n, "path": p} for n, p in written.items()] or [{**head, "section": None, "path": None}]
-    write_csv(small_text_frame(spark, rows).coalesce(1), f"{path}/_manifest")
+    write_csv(render_for_csv(small_text_frame(spark, rows)).coalesce(1), f"{path}/_manifest")
     return written
 
 

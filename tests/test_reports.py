@@ -143,3 +143,25 @@ def test_category_totals_cover_every_category_and_stack(spark, data_root):
             assert r["offset"] == running
             running += r["total"]
         assert all(r["year_total"] == running for r in rows)
+
+
+def test_line_breaks_survive_in_every_report(spark, data_root):
+    """Names with a line break, a quote and a backslash, all made up, come back unchanged from written reports."""
+    root, data = tempfile.mkdtemp(prefix="run-breaks-"), _data(data_root)
+    odd = 'one\ntwo\r"three", \\n'
+
+    def rename(table, column, old):
+        read_table(spark, data, table).withColumn(column, F.when(F.col(column) == old, odd).otherwise(F.col(column))).write.parquet(f"{root}/{table}.parquet")
+
+    rename("samples", "mp", "ord-gw-a")
+    rename("clock_samples", "clock", "ptp0")
+    read_table(spark, data, "stat_defs").write.parquet(f"{root}/stat_defs.parquet")
+    sessions = read_table(spark, data, "sessions")
+    sessions.withColumn("tags", F.map_concat(F.map_filter("tags", lambda k, v: k != "desk"), F.create_map(F.lit("desk"), F.lit(odd)))).write.parquet(f"{root}/sessions.parquet")
+
+    series = statistics.statistics_report(spark, root)
+    assert series.select("mp").distinct().where(F.col("mp") == odd).count() == 1
+    assert series.count() == statistics.statistics_report(spark, data).count()
+    assert clocks.clock_report(spark, root).where(F.col("clock") == odd).count() > 0
+    assert tags.tag_view_report(spark, root).where(F.col("desk") == odd).count() > 0
+    assert tags.tag_measure_report(spark, root).count() > 0

@@ -45,3 +45,29 @@ def test_bounds_must_fall_on_five_minutes(spark, tables):
 def test_percentile_measures_need_a_percent():
     with pytest.raises(ValueError, match="percent"):
         Measure("p", "latency", "percentile")
+
+
+def test_extremes_and_factors(spark, tables):
+    view = tags.TagView("extremes", ("region",), sort_by="low", period="24h", measures=(
+        Measure("low", "latency", "min", "request", factor=1000), Measure("high", "latency", "max", factor=0),
+        Measure("p1", "latency", "percentile", None, 0.1), Measure("p2", "latency", "percentile", "request", 50)))
+    got = {tuple(r)[2:4]: tuple(r)[4:] for r in tags.tag_view_report(spark, tables, view, start=None, end=END).collect()}
+    assert got == {("EMEA", None): (0.001, 9999.0, 2, 501), ("EMEA", "a"): (0.001, 9999.0, 2, 500), ("EMEA", "b"): (5.0, 5000.0, 5000, 5000),
+                   (None, None): (None, 7.0, 7, None), (None, "c"): (None, 7.0, 7, None)}
+
+
+def test_measures_under_their_labels(spark, tables):
+    spark.createDataFrame([("latency", 100, "ns", "ticks")], "stat string, factor long, unit string, custom_unit string").write.mode("overwrite").parquet(
+        f"{tables}/stat_defs.parquet")
+    view = tags.TagView("labelled", ("region",), period="24h", measures=(
+        Measure("a", "latency", "percentile", "request", 99.9), Measure("b", "latency", "max", "response"), Measure("c", "unknown", "sum")))
+    out = tempfile.mkdtemp(prefix="run-labels-")
+    got = {tuple(r)[1:4]: r.value for r in tags.tag_measure_report(spark, tables, view, end=END, out_dir=out).collect()}
+    slow, high = "-> latency 99.9 pctl (ticks)", "<- latency max (ticks)"
+    assert len(got) == 15 and got["EMEA", None, slow] == 10.0 and got["EMEA", "a", high] == 99.99 and got["EMEA", "b", high] is None
+    assert {value for key, value in got.items() if key[2] == "unknown total"} == {None}
+    assert spark.read.option("header", True).csv(f"{out}/*").columns == ["level", "region", "session", slow, high, "unknown total"]
+    with pytest.raises(ValueError, match="5-minute"):
+        tags.tag_measure_report(spark, tables, view, start="2025-02-09T00:01:00", end=END)
+    with pytest.raises(ValueError, match="before it ends"):
+        tags.tag_measure_report(spark, tables, view, start=END, end=END)
