@@ -150,7 +150,7 @@ def normalize_time(col: Column, unit: str = "ns", zone: str = "UTC") -> Column:
     as_int = text.try_cast("long")
     return (
         F.when(text.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.unix_seconds(in_zone) * F.lit(scale))
-        .when(as_int.isNotNull() & (as_int < F.lit(SECONDS_LIMIT)), as_int * F.lit(scale))
+        .when(as_int.isNotNull() & (as_int < F.lit(SECONDS_LIMIT)), F.try_multiply(as_int, F.lit(scale)))
         .otherwise(as_int)
     )
 

@@ -223,13 +223,13 @@ def coarse_series(samples_all: DataFrame, stat_defs: DataFrame, rng: TimeRange,
     )
 
 
-def scalar_statistic(samples_all: DataFrame, stat_defs: DataFrame, rng: TimeRange) -> DataFrame:
-    """One scaled value per series over the range, reduced as stat_defs says.
+def scalar_values(samples_all: DataFrame, stat_defs: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """One scaled value per group of ``keys`` (among them stat), reduced as stat_defs says, with its unit.
 
-    ``samples_all`` keeps missing values so that a series with samples but no value shows null.
+    ``samples_all`` keeps missing values so that a group with samples but no value shows null.
     """
     defs = stat_defs.select("stat", "reducer", "factor", F.coalesce("custom_unit", "unit").alias("unit"))
-    per = samples_all.groupBy(*SERIES).agg(
+    per = samples_all.groupBy(*keys).agg(
         F.sum(_present_value()).alias("_sum"),
         F.max(_present_value()).alias("_max"),
         F.avg(_present_value()).alias("_mean"),
@@ -240,10 +240,13 @@ def scalar_statistic(samples_all: DataFrame, stat_defs: DataFrame, rng: TimeRang
         .when(F.col("reducer") == "max", F.col("_max").cast("double"))
         .when(F.col("reducer").isin("mean", "ratio", "distribution"), F.col("_mean"))
     )
-    return out.select(
-        *SERIES,
-        scaled(raw, F.col("factor")).alias("value"),
-        "unit",
+    return out.select(*keys, scaled(raw, F.col("factor")).alias("value"), "unit")
+
+
+def scalar_statistic(samples_all: DataFrame, stat_defs: DataFrame, rng: TimeRange) -> DataFrame:
+    """:func:`scalar_values` of every series over the range."""
+    return scalar_values(samples_all, stat_defs).select(
+        "*",
         F.timestamp_seconds(F.lit(rng.start_s)).alias("period_start"),
         F.timestamp_seconds(F.lit(rng.end_s)).alias("period_end"),
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from signalbook.operators import health as H
+from signalbook.operators import health_reports as R
 from signalbook.operators import incidents as I
 from signalbook.sources import sinks
 from signalbook.sources.tables import read_table
@@ -46,3 +47,12 @@ def fleet_health_check(spark: SparkSession, data_dir: str, thresholds: H.Thresho
     path = sinks.new_run_dir(spark, "fleet_health_check", out_dir)
     sinks.write_json(reports, path)
     return sinks.read_json(spark, path, reports.schema)
+
+
+def health_report_json(spark: SparkSession, data_dir: str, thresholds: H.Thresholds = H.DEFAULT_THRESHOLDS,
+                       out_dir: str | None = None) -> DataFrame:
+    """One nested JSON report per run, with typed metrics and worded findings; returns the reports read back."""
+    reports = R.typed_reports(H.graded_runs(_runs(spark, data_dir), thresholds), thresholds)
+    path = sinks.new_run_dir(spark, "health_report_json", out_dir)
+    sinks.write_json(reports, path)
+    return sinks.read_json(spark, path, reports.schema)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.functions.time import TimeRange, auto_width, check_width
+from signalbook.operators import requests as Q
 from signalbook.operators import series as S
 from signalbook.sources import sinks
 from signalbook.sources.tables import clean_samples, read_table, value_present
@@ -97,6 +98,13 @@ def named_period_statistics(spark: SparkSession, data_dir: str, period: str | No
     return S.scalar_statistic(_samples(spark, data_dir, rng, keep_missing=True), _stat_defs(spark, data_dir), rng)
 
 
+def answer_requests(spark: SparkSession, data_dir: str, requests: Sequence[tuple[int, str, str, str]] = Q.EXAMPLES) -> DataFrame:
+    """Scalar statistics for a list of (number, points, start, end) as users type them, in one run; requests
+    that cannot be used are reported with their error."""
+    parsed = Q.parse_requests(spark.createDataFrame(list(requests), "request int, points string, start string, end string"))
+    return Q.answer_requests(parsed, read_table(spark, data_dir, "samples"), _stat_defs(spark, data_dir))
+
+
 def business_hours_statistics(spark: SparkSession, data_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                               hours: S.BusinessHours = S.BusinessHours()) -> DataFrame:
     """Scalar statistics over samples falling in local business hours on chosen weekdays."""
