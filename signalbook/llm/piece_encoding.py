@@ -28,8 +28,8 @@ from signalbook.sources.tables import read_table
 
 MARK = "▁"  # stands for a space inside pieces
 WORD = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
-#: Words a task remembers, and the longest it remembers; both bound memory only.
-REMEMBERED_WORDS, REMEMBERED_CHARS = 200_000, 100
+#: Words and pairs of tokens a task remembers, and the longest word it remembers; they bound memory only.
+REMEMBERED_WORDS, REMEMBERED_PAIRS, REMEMBERED_CHARS = 250_000, 500_000, 100
 
 
 class PieceCodec:
@@ -53,8 +53,10 @@ class PieceCodec:
         for i in plain:
             self.automaton.add_word(self.pieces[i], (len(self.pieces[i]), i))
         self.automaton.make_automaton()
-        self.fits = lru_cache(1 << 17)(self._fits)
+        self.pairs: dict[int, bool] = {}
+        # Words met since the memory was last full, and those of the time before; used ones move up.
         self.words: dict[str, tuple[int, str, str]] = {}
+        self.older: dict[str, tuple[int, str, str]] = {}
 
     def merged(self, text: str) -> list[str]:
         """Plain byte-pair merging: join the best-scored neighbours, leftmost first, until none is left."""
@@ -67,15 +69,27 @@ class PieceCodec:
         return parts
 
     def _fits(self, left: int, right: int) -> bool:
-        return self.merged(self.pieces[left] + self.pieces[right]) == [self.pieces[left], self.pieces[right]]
+        """Whether merging leaves the two tokens side by side."""
+        if len(self.pairs) >= REMEMBERED_PAIRS:
+            self.pairs.clear()
+        fits = self.merged(self.pieces[left] + self.pieces[right]) == [self.pieces[left], self.pieces[right]]
+        self.pairs[left * len(self.pieces) + right] = fits
+        return fits
 
     def _encode_known(self, word: str) -> list[int]:
         last: list[int | None] = [None] * (len(word) + 1)
+        known, size = self.pairs.get, len(self.pieces)
         for end, (length, piece) in self.automaton.iter(word):
-            if last[end + 1] is None:
-                start = end + 1 - length
-                if start == 0 or (last[start] is not None and self.fits(last[start], piece)):
-                    last[end + 1] = piece
+            end += 1
+            if last[end] is None:
+                if length == end:
+                    last[end] = piece
+                    continue
+                before = last[end - length]
+                if before is not None:
+                    fits = known(before * size + piece)
+                    if fits or (fits is None and self._fits(before, piece)):
+                        last[end] = piece
         ids, at = [], len(word)
         while at:
             ids.append(last[at])
@@ -110,11 +124,15 @@ class PieceCodec:
         return "".join(out).replace(MARK, " ") + raw.decode("utf-8", "replace")
 
     def _word(self, word: str) -> tuple[int, str, str]:
-        ids = self.encode_word(word)
-        found = len(ids), ",".join(map(str, ids)), self.decode_ids(ids)
+        """Number of ids, the ids as text and what they decode to, with marks for spaces."""
+        found = self.older.get(word)
+        if found is None:
+            ids = self.encode_word(word)
+            decoded = self.decode_ids(ids).replace(" ", MARK)
+            found = len(ids), ",".join(map(str, ids)), word if decoded == word else decoded
         if len(word) <= REMEMBERED_CHARS:
             if len(self.words) >= REMEMBERED_WORDS:
-                self.words.clear()
+                self.words, self.older = {}, self.words
             self.words[word] = found
         return found
 
@@ -128,9 +146,9 @@ class PieceCodec:
         """Number of ids, the ids as decimal text joined by commas, and the text they decode to."""
         if not text:
             return 0, "", ""
-        known = self.words.get
-        words = [known(w) or self._word(w) for w in WORD.findall(MARK + text.replace(" ", MARK))]
-        return sum(w[0] for w in words), ",".join([w[1] for w in words]), "".join([w[2] for w in words]).removeprefix(" ")
+        words = [self.words.get(w) or self._word(w) for w in WORD.findall(MARK + text.replace(" ", MARK))]
+        counts, ids, decoded = zip(*words)
+        return sum(counts), ",".join(ids), "".join(decoded).replace(MARK, " ").removeprefix(" ")
 
 
 @lru_cache(2)
