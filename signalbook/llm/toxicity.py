@@ -76,7 +76,7 @@ class ToxicityModel:
 
 def train(features: list[np.ndarray], sentence_sizes: list[np.ndarray], toxic: np.ndarray, importance: np.ndarray,
           min_documents: int = 5, steps: int = 100, rate: float = 0.15, sparsity: float = 1e-4) -> ToxicityModel:
-    """Maximise the likelihood of the labels by gradient steps (Adam) over all given documents.
+    """Maximise the likelihood of the labels by gradient steps with adaptive rates over all given documents.
 
     ``features`` and ``sentence_sizes`` give each document's word features and words per sentence. Only
     features of at least ``min_documents`` documents can get a weight, and ``sparsity`` pulls weights to
@@ -120,24 +120,27 @@ def _features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                  pa.ListArray.from_arrays(pa.array(begins, pa.int32()), pa.array(np.diff(word_begins), pa.int32()))], names=["toxic", "features", "sizes"])
 
 
-def fit_toxicity(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", most_rows: int = 4_000) -> ToxicityModel:
-    """Learn from documents labelled 0 or 1, at most about ``most_rows`` of each label.
+def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic",
+                 most_rows: int = 4_000, most_chars: int = 20_000) -> ToxicityModel:
+    """Learn from documents that ``labels`` marks 0 or 1, at most about ``most_rows`` of each label.
 
-    Of a larger class a hashed share is used and weighted up, so scores keep the true proportions.
-    Rows without text or label are left out.
+    The rows are chosen from the labels alone, so that only the chosen ids meet the documents and no text
+    is shuffled. Of a larger class a hashed share is used and weighted up, so scores keep the true
+    proportions. Texts longer than ``most_chars`` teach nothing: their labels say little about single
+    sentences, and the working arrays of the calling process stay bounded. Rows without text or label are
+    left out.
     """
-    rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).cast("int").alias("toxic"), F.col(id_col).alias("key")).where("text is not null and toxic in (0, 1)")
-    features, sizes, toxic, importance = [], [], [], []
-    for label in (0, 1):
-        own = rows.where(F.col("toxic") == label)
-        sample = bounded_share(own, F.col("key"), most_rows)
-        found = sample.select("text", "toxic").mapInArrow(_features, "toxic int, features array<long>, sizes array<int>").toArrow()
-        n = found.num_rows
-        features += [f.values.to_numpy().view(np.uint64).reshape(-1, 1 + len(STEMS)) for f in found.column("features")]
-        sizes += [s.values.to_numpy() for s in found.column("sizes")]
-        toxic += [label] * n
-        importance += [own.count() / max(n, 1)] * n
-    return train(features, sizes, np.array(toxic), np.array(importance, float))
+    marks = labels.select(F.col(id_col).alias("key"), F.col(label_col).cast("int").alias("toxic")).where("toxic in (0, 1)")
+    sizes_of = {label: marks.where(F.col("toxic") == label) for label in (0, 1)}
+    chosen = [bounded_share(own, F.col("key"), most_rows) for own in sizes_of.values()]
+    texts = docs.select(F.col(text_col).alias("text"), F.col(id_col).alias("key")).where(F.length("text") <= most_chars)
+    found = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "key").select("text", "toxic").mapInArrow(  # at most about 2 * most_rows ids
+        _features, "toxic int, features array<long>, sizes array<int>").toArrow()
+    toxic = found.column("toxic").to_numpy()
+    features = [f.values.to_numpy().view(np.uint64).reshape(-1, 1 + len(STEMS)) for f in found.column("features")]
+    sizes = [s.values.to_numpy() for s in found.column("sizes")]
+    weight = np.array([own.count() / max((toxic == label).sum(), 1) for label, own in sizes_of.items()])
+    return train(features, sizes, toxic, weight[toxic] if len(toxic) else np.zeros(0))
 
 
 def toxicity_scores(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text", offending: float = 0.5) -> DataFrame:
@@ -170,5 +173,5 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, learned from labelled documents outside the held-out fold."""
     docs = read_table(spark, data_dir, "documents")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic").where(~held_out())
-    model = fit_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = fit_toxicity(docs, labels)
     return toxicity_scores(docs, model).select("doc_id", held_out().alias("held_out"), "score", "predicted", "sentences")

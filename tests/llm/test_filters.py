@@ -7,13 +7,14 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from corpus_pipeline import apply_quality_rules, drop_near_duplicates
 from signalbook.llm.components import connected_components
 from signalbook.llm.languages import UNKNOWN, fit_languages, predicted_languages
 from signalbook.llm.near_duplicates import near_duplicates
 from signalbook.llm.quality import quality_verdicts
-from signalbook.llm.toxicity import fit_toxicity, toxicity_scores
+from signalbook.llm.toxicity import ToxicityModel, fit_toxicity, sentences, toxicity_scores
 from signalbook.llm.url_filter import spread_mass, url_verdicts
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -138,15 +139,33 @@ def test_toxic_sentences_are_learned_from_document_labels(spark):
             lines[k % 5] = f"{plain(3)} Grolk{'en' * (k % 3)} {plain(3)}!"
         return k, " ".join(lines), int(k % 4 == 0)
     labelled = spark.createDataFrame([doc(k) for k in range(400)], "doc_id long, text string, toxic int")
-    model = fit_toxicity(labelled)
+    model = fit_toxicity(labelled.drop("toxic"), labelled.drop("text"))
     tests = [doc(k) for k in range(1000, 1200)] + [(1, None, 0), (2, "", 0), (3, "?!", 0)]
     text = {k: t for k, t, _ in tests}
     rows = toxicity_scores(spark.createDataFrame(tests, "doc_id long, text string, toxic int"), model).collect()
     assert np.mean([r.predicted == dict((k, y) for k, _, y in tests)[r.doc_id] for r in rows]) > 0.97
     located = [text[r.doc_id][s.start : s.start + s.length] for r in rows for s in r.sentences]
     assert np.mean(["Grolk" in s for s in located]) > 0.95
-    one_class = fit_toxicity(labelled.where("toxic = 0"))
+    one_class = fit_toxicity(labelled.drop("toxic"), labelled.where("toxic = 0").drop("text"))
     assert toxicity_scores(labelled, one_class).where("predicted = 1").isEmpty()
+    none = fit_toxicity(labelled.drop("toxic"), labelled.drop("text").limit(0))
+    assert toxicity_scores(labelled.limit(3), none).where("predicted = 0").count() == 3 and toxicity_scores(labelled.limit(0), model).isEmpty()
+    long = labelled.withColumn("text", F.when(F.col("doc_id") == 1, F.repeat("text", 2000)).otherwise(F.col("text")))
+    again = fit_toxicity(long.drop("toxic"), labelled.drop("text"))  # the long text teaches nothing, the others as before
+    assert np.allclose(again.score(["w Grolk w!"])[0], model.score(["w Grolk w!"])[0], atol=0.05)
+
+
+def test_scores_combine_sentences_by_noisy_or():
+    words = ["bad", "worse", "fine"]
+    hashes = sentences([" ".join(words)])[0][:, 0]
+    order = np.argsort(hashes)
+    weight = dict(zip(words, (2.0, 3.0, -1.0)))
+    model = ToxicityModel(hashes[order], np.array([weight[words[k]] for k in order]), -4.0)
+    texts = ["Bad bad fine. Worse! fine", "fine", "", "unknown words.\nbad worse"]
+    chance = lambda *used: 1 / (1 + np.exp(4.0 - sum(weight[w] for w in used)))
+    wanted = [1 - (1 - chance("bad", "fine")) * (1 - chance("worse")) * (1 - chance("fine")), chance("fine"), 0,
+              1 - (1 - chance()) * (1 - chance("bad", "worse"))]
+    assert np.allclose(model.score(texts)[0], wanted)
 
 
 def test_url_rules_and_links(spark):
