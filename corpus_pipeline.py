@@ -22,6 +22,8 @@ from signalbook.sources.tables import read_table
 
 #: Posterior below which no single language explains a text.
 LEAST_SURE = 0.5
+#: Rows that Spark hands to a Python worker at a time. Its usual 10,000 whole texts fill much memory on both sides.
+BATCH_ROWS = 1_000
 
 
 def _only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
@@ -30,24 +32,35 @@ def _only(docs: DataFrame, kept_ids: DataFrame) -> DataFrame:
     return docs.join(listed, docs.doc_id == listed.kept_id, "left_semi")
 
 
+def _hand_over_few_texts(spark: SparkSession) -> None:
+    """Lower the session's batch size for Python workers, unless it is lower already."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting, "10000")) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents in a recognised language; those without letters or without a clear language go."""
+    _hand_over_few_texts(spark)
     found = predicted_languages(docs, fit_languages(docs))
     return _only(docs, found.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= LEAST_SURE)))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
+    _hand_over_few_texts(spark)
     return _only(docs, quality_verdicts(docs).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies, the one of smallest id."""
+    _hand_over_few_texts(spark)
     return _only(docs, near_duplicates(docs).where("kept"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Pieces of training sequences of 2048 tokens, neighbours in content side by side."""
+    _hand_over_few_texts(spark)
     return packed(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 

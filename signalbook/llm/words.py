@@ -87,3 +87,4 @@ def text_slices(column: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[s
         stop = max(int(np.searchsorted(sizes, before + most_bytes, side="right")), start + 1)
         yield slice(start, stop), column.slice(start, stop - start).to_pylist()
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on after a task and would keep what it used
