@@ -27,7 +27,7 @@ from signalbook.llm.words import hashed_words, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
-SHARD_CHARS, KEPT_UNITS = 8_000_000, 800_000
+SHARD_CHARS, KEPT_UNITS = 8_000_000, 450_000
 K1, B = 1.2, 0.75
 #: Share of a shard's documents beyond which a word says too little about content to be indexed.
 COMMON = 0.1
