@@ -43,6 +43,19 @@ def unit_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
+def spread_out(pivots: np.ndarray, nearest: float) -> np.ndarray:
+    """``pivots`` without those closer than ``nearest`` to an earlier one.
+
+    A large family of near copies fills much of the sample. Its members would see these many pivots in an
+    order that means nothing, and miss each other.
+    """
+    kept = np.ones(len(pivots), bool)
+    for k in range(len(pivots)):
+        if kept[k]:
+            kept[k + 1 :] &= pivots[k + 1 :] @ pivots[k] < nearest
+    return pivots[kept]
+
+
 def _describe(pivots: np.ndarray, length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = max(1, HELD // len(pivots))
@@ -146,7 +159,7 @@ def vector_copies(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
     alone = members.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
     if not sample.num_rows:
         return alone
-    pivots = unit_rows(sample.column("vector"))
+    pivots = spread_out(unit_rows(sample.column("vector")), least_cosine - 0.1)
     length = min(length, len(pivots))
     kind = rows.schema["vector"].dataType.simpleString()
     described = reuse(classes.select("vec_id", "copies", "vector").mapInArrow(_describe(pivots, length), f"vec_id long, copies long, vector {kind}, pivots array<int>"))

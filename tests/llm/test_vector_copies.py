@@ -64,6 +64,14 @@ def test_odd_rows(spark):
     assert len(vector_copies(frame.where("vec_id = 3")).collect()) == 1
 
 
+def test_a_family_that_fills_the_table(spark):
+    rows = list(enumerate(families(np.random.default_rng(9), [1500] + [1] * 1500)))
+    expected = all_pairs(rows)
+    got = {r.vec_id: r for r in vector_copies(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert sum(r.n_links for r in got.values()) >= 0.97 * sum(n for n, _ in expected.values())
+    assert [got[i].component_id for i, _ in rows] == [expected[i][1] for i, _ in rows]
+
+
 def test_a_pair_is_judged_in_one_list():
     one, two = np.array([[1, 4, 6], [2, 3, 9]]), np.array([[1, 4, 8], [4, 6, 1], [3, 7, 8]])
     assert candidates(one, two, 1, 2).tolist() == [[True, True, False], [False] * 3]
