@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.pretokens import distinct_units
-from signalbook.llm.words import hashed_words, text_slices
+from signalbook.llm.words import hashed_words, release_memory, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
@@ -186,6 +186,8 @@ def packed(docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: in
                     shard, chars = ([], [], [], []), 0
         if shard[0]:
             yield pack(*shard, following)[0]
+        del shard
+        release_memory()
 
     schema = ", ".join(f"`{n}` long" for n in names) + ", ids array<int>" * with_ids
     return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)

@@ -8,6 +8,7 @@ on nothing but the bytes, so tasks, runs and machines agree.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -75,6 +76,13 @@ def hashed_words(texts: Sequence[str | None], lower: bool = True) -> tuple[np.nd
     return hashes, np.searchsorted(starts, begins)
 
 
+def release_memory() -> None:
+    """Give freed memory back to the system: workers live on after a task and would keep what it used."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):  # only some C libraries have it
+        trim(0)
+
+
 def text_slices(column: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[slice, list[str | None]]]:
     """The texts of an Arrow column, a run of whole texts of at most ``most_bytes`` at a time.
 
@@ -87,4 +95,4 @@ def text_slices(column: pa.Array, most_bytes: int = 500_000) -> Iterator[tuple[s
         stop = max(int(np.searchsorted(sizes, before + most_bytes, side="right")), start + 1)
         yield slice(start, stop), column.slice(start, stop - start).to_pylist()
         start = stop
-    pa.default_memory_pool().release_unused()  # workers live on after a task and would keep what it used
+    release_memory()
