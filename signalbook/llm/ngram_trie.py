@@ -1,4 +1,4 @@
-"""A compact n-gram trie in one memory-mapped file.
+"""A compact n-gram trie in one memory map.
 
 Level one is the sorted vocabulary. Each further level lists the successors of the nodes above it as
 one increasing Elias-Fano sequence of ``node * width + successor``; an Elias-Fano coded pointer tells
@@ -9,7 +9,7 @@ weights are base-10 logarithms quantised to 256 values a level.
 
 from __future__ import annotations
 
-import json
+import mmap
 
 import numpy as np
 
@@ -105,17 +105,18 @@ def quantised(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
     return {f"{name}.codes": codes, f"{name}.book": (np.bincount(codes, values, 256) / sizes)}
 
 
-def build(vocabulary: np.ndarray, counts: np.ndarray, unigram: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]], discount: float = 0.75) -> dict[str, np.ndarray]:
+def build(vocabulary: np.ndarray, counts: np.ndarray, unigram: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
+          backs: list[np.ndarray], discount: float = 0.75) -> dict[str, np.ndarray]:
     """Arrays of a trie with interpolated absolute discounting.
 
     ``vocabulary``: sorted word hashes with their ``counts`` and ``unigram`` probabilities. Each level
-    gives (node, word, count) sorted by node and word, where node is a row of the level above.
+    gives (node, word, count) sorted by node and word, where node is a row of the level above. ``backs``
+    holds, for each of these levels, the weight that every node above leaves to shorter contexts.
     """
     arrays = {"vocabulary": vocabulary, "levels": np.array([len(levels)])}
     above, lower, last_word, begins = counts, unigram, np.arange(len(vocabulary)), None
-    for k, (node, word, count) in enumerate(levels):
+    for k, ((node, word, count), back) in enumerate(zip(levels, backs)):
         share = (count - discount) / above[node]
-        back = np.clip(1 - np.bincount(node, share, len(above)), 1e-6, 1)
         if begins is None:
             successor, width, shorter = word, len(vocabulary), lower[word]
         else:  # the same word after the shorter context: a row of level two, then of each level above
@@ -138,28 +139,21 @@ def _rows(level: tuple[np.ndarray, np.ndarray], node: np.ndarray, word: np.ndarr
     return np.searchsorted(level[0].astype(np.int64) << 32 | level[1], node.astype(np.int64) << 32 | word)
 
 
-def save(arrays: dict[str, np.ndarray], path: str) -> None:
-    """One file: a line that lists the arrays, then the arrays, each at a multiple of 64 bytes."""
-    at, listed = 0, {}
-    for name, a in arrays.items():
-        listed[name] = [at, a.dtype.str, len(a)]
-        at += -(-a.nbytes // 64) * 64
-    head = json.dumps(listed).encode()
-    head += b" " * (-(len(head) + 1) % 64) + b"\n"
-    with open(path, "wb") as out:
-        out.write(head)
-        for a in arrays.values():
-            out.write(a.tobytes() + bytes(-a.nbytes % 64))
+def mapped(arrays: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """The arrays side by side in one memory map, each at a multiple of 64 bytes."""
+    sizes = [-(-a.nbytes // 64) * 64 for a in arrays.values()]
+    memory, at, views = np.frombuffer(mmap.mmap(-1, sum(sizes) + 64), np.uint8), 0, {}
+    for (name, a), size in zip(arrays.items(), sizes):
+        views[name] = memory[at : at + a.nbytes].view(a.dtype)
+        views[name][:] = a
+        at += size
+    return views
 
 
 class NgramTrie:
-    """Scores of words in context from a saved trie; processes that open one file share its pages."""
+    """Scores of words in context from the arrays of a trie."""
 
-    def __init__(self, path: str):
-        with open(path, "rb") as file:
-            head = file.readline()
-        data = np.asarray(np.memmap(path, np.uint8, "r"))  # a plain view of the mapped pages
-        arrays = {name: data[len(head) + at : len(head) + at + n * np.dtype(kind).itemsize].view(kind) for name, (at, kind, n) in json.loads(head).items()}
+    def __init__(self, arrays: dict[str, np.ndarray]):
         self.vocabulary, self.arrays, self.depth = arrays["vocabulary"], arrays, int(arrays["levels"][0])
         self.successors = [EliasFano(arrays, f"successors{k}") for k in range(self.depth)]
         self.pointers = [EliasFano(arrays, f"pointers{k}") for k in range(self.depth)]
