@@ -29,9 +29,9 @@ from signalbook.sources.tables import read_table
 
 END = np.uint64(1)  # closes every text; word hashes meet it with a chance of 2**-64
 CONTEXT = np.uint64(99)  # tells questions about what follows an n-gram from those about the n-gram
-BLOCK_CHARS = 12_000_000
+BLOCK_CHARS = 4_000_000  # texts that a task holds at a time; bounds its memory
 PART_CHARS = 6_000_000  # characters of the corpus for each hash range
-SLICE_TOKENS = 200_000
+SLICE_TOKENS = 100_000
 LEAST = 2  # occurrences from which an n-gram counts
 DISCOUNT = 0.75
 

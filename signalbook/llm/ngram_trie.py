@@ -26,8 +26,8 @@ def elias_fano(values: np.ndarray, name: str) -> dict[str, np.ndarray]:
     bits[ones] = 1
     high = np.packbits(bits, bitorder="little")
     zeros = 64 - np.bitwise_count(high.view(np.uint64)).astype(np.int64)
-    parts = (values[:, None] >> np.arange(low)) & 1
-    return {f"{name}.low": np.append(np.packbits(parts.astype(np.uint8).ravel(), bitorder="little"), np.zeros(8, np.uint8)), f"{name}.high": high,
+    parts = np.unpackbits(values.astype("<i8").view(np.uint8).reshape(n, 8), axis=1, count=low, bitorder="little")
+    return {f"{name}.low": np.append(np.packbits(parts.ravel(), bitorder="little"), np.zeros(8, np.uint8)), f"{name}.high": high,
             f"{name}.zeros": np.concatenate([[0], np.cumsum(zeros)]), f"{name}.shape": np.array([n, low])}
 
 
