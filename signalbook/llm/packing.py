@@ -1,10 +1,12 @@
 """Packing documents into training sequences beside their lexical neighbours.
 
-Each task works through its documents in shards. A shard gets a BM25 inverted index over its words;
-the open window's seed document asks it for the best-matching documents not used yet, which follow
-it until the window is full. The document that crosses the window's end is cut there, and its rest
-seeds the next window. What a shard has left at the end is cut into sequences whose lengths are
-powers of two, so no sequence needs padding.
+The corpus is counted first: how many documents hold each word. Then documents are dealt into shards by
+content, wherever in the input they lie. A document goes by the most widespread of its words that few
+enough documents hold, so two documents meet with a chance that grows with the words they share. A shard
+gets a BM25 inverted index, weighted by the counts of the whole corpus; the open window's seed document
+asks it for the best-matching documents not used yet, which follow it until the window is full. The
+document that crosses the window's end is cut there, and its rest seeds the next window. What a shard has
+left at the end is cut into sequences whose lengths are powers of two, so no sequence needs padding.
 """
 
 from __future__ import annotations
@@ -13,24 +15,30 @@ import os
 import zlib
 from array import array
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signalbook.llm.pretokens import distinct_units
-from signalbook.llm.words import hashed_words, release_memory, text_slices
+from signalbook.llm.words import hashed_words, mix, release_memory, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
-SHARD_CHARS, KEPT_UNITS = 8_000_000, 450_000
+SHARD_CHARS, KEPT_UNITS = 4_000_000, 450_000
+#: Characters for each partition of shards, as long as that makes no more than so many partitions.
+PARTITION_CHARS, MOST_PARTITIONS = 16_000_000, 100_000
+#: Documents that may hold the word by which they are dealt.
+GROUP_DOCUMENTS = 300
 K1, B = 1.2, 0.75
-#: Share of a shard's documents beyond which a word says too little about content to be indexed.
-COMMON = 0.1
+#: Words are told apart by 44 bits of their hashes and counted by 20, in a table of fixed size.
+DOC_BITS, BIN_BITS = 20, 20
 
 
 class UnitEncoder:
@@ -77,27 +85,98 @@ def encoder(vocabulary: str) -> UnitEncoder:
     return UnitEncoder(vocabulary)
 
 
+def term_documents(words: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct pairs of term and document in order, and how often each occurs, from the words of all documents."""
+    low = np.uint64((1 << DOC_BITS) - 1)
+    pairs = np.sort((words & ~low) | np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes))
+    starts = np.flatnonzero(np.diff(pairs, prepend=~pairs[:1]))
+    return pairs[starts] & ~low, (pairs[starts] & low).astype(np.int64), np.diff(starts, append=len(pairs))
+
+
+def bins(words: np.ndarray) -> np.ndarray:
+    return (words >> np.uint64(64 - BIN_BITS)).astype(np.int64)
+
+
+@dataclass(frozen=True)
+class CorpusCounts:
+    """Sizes of the whole corpus, and for each bin of words how many documents hold them."""
+
+    documents: int
+    words: int
+    chars: int
+    holders: np.ndarray
+
+    def weights(self) -> np.ndarray:
+        """BM25's weight of the words of each bin. Words that share a bin count as one."""
+        held = np.minimum(self.holders, self.documents)
+        return np.log1p((self.documents - held + 0.5) / (held + 0.5)).astype(np.float32)
+
+    def group_limit(self) -> int:
+        """Documents that may hold the word by which they are dealt; more where most bins are fuller than that."""
+        used = self.holders[self.holders > 0]
+        return max(GROUP_DOCUMENTS, 2 * int(np.median(used))) if len(used) else GROUP_DOCUMENTS
+
+
+def corpus_counts(texts: DataFrame) -> CorpusCounts:
+    """Count every text of the only column. The result has a fixed size, however large the corpus."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        holders, totals = np.zeros(1 << BIN_BITS, np.int64), np.zeros(3, np.int64)
+        for batch in batches:
+            for _, part in text_slices(batch.column(0), 2_000_000):
+                words, begins = hashed_words(part)
+                holders += np.bincount(bins(term_documents(words, np.diff(begins))[0]), minlength=len(holders))
+                totals += len(part), len(words), sum(len(t or "") for t in part)
+        used = np.flatnonzero(holders)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(used, [-1, -2, -3])), pa.array(np.append(holders[used], totals))], names=["bin", "n"])
+
+    found = texts.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n").alias("n")).toArrow()
+    at, n = (found.column(c).to_numpy() for c in ("bin", "n"))
+    table = np.zeros((1 << BIN_BITS) + 3, np.int64)
+    table[at] = n  # the three sums stand at the end
+    return CorpusCounts(int(table[-1]), int(table[-2]), int(table[-3]), table[:-3])
+
+
+def content_keys(words: np.ndarray, begins: np.ndarray, ids: np.ndarray, holders: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each document the group it belongs to and its place there, from its words.
+
+    The group is the most widespread word that at most ``limit`` documents hold, the place the rarest word.
+    Where all words are more common, as in a large family of copies, the documents that share the rarest
+    one are split by id into groups of about ``limit``. Documents without words are spread by id.
+    """
+    group, place = mix(ids.astype(np.uint64)), np.zeros(len(ids), np.int64)
+    full = np.flatnonzero(np.diff(begins))
+    if len(full):
+        at = bins(words)
+        held = holders[at]
+        ranked = held << BIN_BITS | at
+        rarest = np.minimum.reduceat(ranked, begins[full])
+        widest = np.maximum.reduceat(np.where(held <= limit, ranked, -1), begins[full])
+        salt = group[full] % (1 + (rarest >> BIN_BITS) // limit).astype(np.uint64)
+        group[full] = mix(np.where(widest >= 0, widest.astype(np.uint64), mix(rarest.astype(np.uint64)) + salt))
+        place[full] = rarest
+    return group.view(np.int64), place
+
+
 class NeighbourIndex:
     """BM25 scores of one shard's documents against each other."""
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray):
-        """``words``: hashes of all words in document order; ``counts``: words of each document."""
-        n = len(counts)
-        terms, codes = np.unique(words, return_inverse=True)
-        docs = np.repeat(np.arange(n), counts)
-        pairs, often = np.unique(docs * max(len(terms), 1) + codes, return_counts=True)
-        doc, term = np.divmod(pairs, max(len(terms), 1))
-        holders = np.bincount(term, minlength=len(terms))
-        weight = np.log1p((n - holders + 0.5) / (holders + 0.5))
-        useful = (holders[term] > 1) & (holders[term] <= max(COMMON * n, 2))
-        doc, term, often = doc[useful], term[useful], often[useful]
-        norm = K1 * (1 - B + B * counts / max(counts.mean(), 1e-9))
-        self.terms, self.term_begins = term, np.searchsorted(doc, np.arange(n + 1))
-        order = np.argsort(term, kind="stable")
-        self.posted = doc[order].astype(np.int32)
-        self.scores = (weight[term] * often * (K1 + 1) / (often + norm[doc]))[order]
-        self.begins = np.searchsorted(term[order], np.arange(len(terms) + 1))
-        self.n = n
+    def __init__(self, words: np.ndarray, counts: np.ndarray, weights: np.ndarray, mean_words: float):
+        """``words``: hashes of all words in document order; ``counts``: words of each document.
+
+        ``weights`` and ``mean_words`` describe the whole corpus.
+        """
+        self.n = len(counts)
+        terms, doc, often = term_documents(words, counts)
+        term = np.cumsum(np.diff(terms, prepend=terms[:1]) != 0)
+        shared = np.bincount(term)[term] > 1 if len(term) else np.zeros(0, bool)
+        terms, doc, often, term = terms[shared], doc[shared], often[shared], term[shared]
+        norm = K1 * (1 - B + B * counts / max(mean_words, 1e-9))
+        self.posted = doc.astype(np.int32)
+        self.scores = weights[bins(terms)] * often * (K1 + 1) / (often + norm[doc])
+        self.begins = np.searchsorted(term, np.arange(term[-1] + 2 if len(term) else 1))
+        self.terms = term[np.argsort(doc, kind="stable")]
+        self.term_begins = np.append(0, np.cumsum(np.bincount(doc, minlength=self.n)))
 
     def rate(self, seed: int) -> np.ndarray:
         """BM25 score of every document for the words of ``seed``."""
@@ -151,16 +230,28 @@ def packed(docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: in
     Each id lies in exactly one piece; pieces of a ``sequence_id`` follow each other without gaps, in
     sequences of ``window`` ids or of a smaller power of two. ``ids_crc32`` is taken over the piece's
     ids as little-endian 32-bit numbers; ``with_ids`` adds the ids. Repeated rows are packed as often
-    as they occur. Neighbours are sought within a task's shard of the input; nothing is shuffled.
+    as they occur. Documents of like content are brought together from the whole table; this moves each text
+    once. A text longer than a shard is a shard of its own and must fit into a task's memory.
     """
     if window < 1 or window & (window - 1):
         raise ValueError("window must be a power of two")
     vocabulary = Path(vocabulary_path).read_text("utf-8")
+    rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    corpus = corpus_counts(rows.select("text"))
+    holders, limit, weights, mean_words = corpus.holders, corpus.group_limit(), corpus.weights(), corpus.words / max(corpus.documents, 1)
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = pc.fill_null(batch.column(0), -1).to_numpy(zero_copy_only=False)
+            for part, texts in text_slices(batch.column(1), 2_000_000):
+                keys = content_keys(*hashed_words(texts), ids[part], holders, limit)
+                own = batch.slice(part.start, part.stop - part.start)
+                yield pa.RecordBatch.from_arrays([*map(pa.array, keys), *own.columns], names=["content", "place", "doc_id", "text"])
+
     def pack(doc_ids: list, tokens: list, words: list, counts: list, first: int) -> tuple[pa.RecordBatch, int]:
         lengths = np.array([len(t) for t in tokens], np.int64)
-        index = NeighbourIndex(np.concatenate(words), np.concatenate(counts))
+        index = NeighbourIndex(np.concatenate(words), np.concatenate(counts), weights, mean_words)
         pieces = fill_windows(lengths, index.rate, window)
         ids = [np.ascontiguousarray(tokens[d][s : s + n], "<u4") for d, s, n, _, _ in pieces]
         doc, start, length, sequence, offset = np.array(pieces, np.int64).T
@@ -179,7 +270,7 @@ def packed(docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: in
                 hashes, begins = hashed_words(texts)
                 for held, new in zip(shard, (doc_ids[part], tool.encode(texts, end_id), [hashes], [np.diff(begins)])):
                     held.extend(new)
-                chars += sum(len(t or "") for t in texts)
+                chars += sum(len(t or "") + 8 for t in texts)  # empty texts fill a shard too
                 if chars >= SHARD_CHARS:
                     out, following = pack(*shard, following)
                     yield out
@@ -190,7 +281,9 @@ def packed(docs: DataFrame, vocabulary_path: str, window: int = 2048, end_id: in
         release_memory()
 
     schema = ", ".join(f"`{n}` long" for n in names) + ", ids array<int>" * with_ids
-    return docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).mapInArrow(run, schema)
+    partitions = min(corpus.chars // PARTITION_CHARS + 1, MOST_PARTITIONS)
+    dealt = rows.mapInArrow(deal, "content long, place long, doc_id long, text string").repartition(partitions, "content")
+    return dealt.sortWithinPartitions("content", "place", "doc_id").select("doc_id", "text").mapInArrow(run, schema)
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -13,9 +13,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from signalbook.llm.packing import encoder, packed
+from signalbook.llm.packing import NeighbourIndex, bins, content_keys, corpus_counts, encoder, packed
 from signalbook.llm.piece_encoding import codec, encoded
 from signalbook.llm.token_counts import counter, token_counts
+from signalbook.llm.words import hashed_words
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 BYTES, PIECES = FOLDER / "byte_bpe_50k.json", FOLDER / "piece_bpe_32k.model"
@@ -104,7 +105,7 @@ def test_neighbours_share_a_window(spark):
     rng = random.Random(5)
     topics = [[f"{a}{b}" for b in "klmnop"] for a in ("qa", "we", "zu", "xi", "lo", "ty", "ub", "og", "ce", "vi", "ma", "du", "ri", "fe", "ho", "ju")]
     texts = [" ".join(rng.choices(topics[k % 16], k=25)) for k in range(80)]
-    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(7)
     rows = packed(docs, str(BYTES), window=256).collect()
     together = defaultdict(set)
     for r in rows:
@@ -112,6 +113,33 @@ def test_neighbours_share_a_window(spark):
     assert sum(len(t) for t in together.values()) < 2.4 * len(together)  # packed in order, a window would hold four topics or more
 
 
+def test_neighbours_are_ranked_by_bm25(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{int(rng.paretovariate(0.6)) % 90}" for _ in range(rng.randrange(60))) for _ in range(70)] + [None, "", "w1 w1"]
+    counts = corpus_counts(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3))
+    lists = [(t or "").split() for t in texts]
+    held = Counter(w for words in lists for w in set(words))
+    mean = sum(map(len, lists)) / len(lists)
+    assert (counts.documents, counts.words, counts.chars) == (len(texts), sum(map(len, lists)), sum(len(t or "") for t in texts))
+    assert sorted(counts.holders[counts.holders > 0]) == sorted(held.values())
+
+    words, begins = hashed_words(texts)
+    index = NeighbourIndex(words, np.diff(begins), counts.weights(), mean)
+    for seed, own in enumerate(lists):
+        plain = [sum(np.log1p((len(texts) - held[w] + 0.5) / (held[w] + 0.5)) * other.count(w) * 2.2 / (other.count(w) + 1.2 * (0.25 + 0.75 * len(other) / mean))
+                     for w in set(own) if held[w] > 1) for other in lists]
+        assert np.allclose(index.rate(seed), plain, rtol=1e-5)
+
+
+def test_large_families_are_dealt_into_several_groups():
+    words, begins = hashed_words(["same words here"] * 1000 + ["one of a kind", "kind of one", "", None])
+    holders = np.bincount(bins(words), minlength=1 << 20)
+    groups, _ = content_keys(words, begins, np.arange(1004), holders, 100)
+    sizes = Counter(groups[:1000].tolist())
+    assert len(sizes) > 8 and max(sizes.values()) < 150
+    assert groups[1000] == groups[1001] and groups[1002] != groups[1003]
+
+
 def test_empty_table_and_window(spark, odd_docs):
     none = odd_docs.limit(0)
     assert packed(none, str(BYTES)).count() == token_counts(none, str(BYTES)).count() == encoded(none, str(PIECES)).count() == 0
