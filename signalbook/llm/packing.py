@@ -11,10 +11,11 @@ left at the end is cut into sequences whose lengths are powers of two, so no seq
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -22,16 +23,19 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from signalbook.llm.pretokens import distinct_units
+from signalbook.llm.token_counts import byte_letters
 from signalbook.llm.words import hashed_words, mix, release_memory, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
-SHARD_CHARS, KEPT_UNITS = 4_000_000, 450_000
+SHARD_CHARS, KEPT_UNITS = 4_000_000, 300_000
 #: Characters for each partition of shards, as long as that makes no more than so many partitions.
 PARTITION_CHARS, MOST_PARTITIONS = 16_000_000, 100_000
 #: Documents that may hold the word by which they are dealt.
@@ -41,15 +45,29 @@ K1, B = 1.2, 0.75
 DOC_BITS, BIN_BITS = 20, 20
 
 
+def unit_tokens(spec: dict, vocabulary: str) -> Callable[[str], list[int]]:
+    """Token ids of a single unit under a ``tokenizers`` JSON file, given parsed and as text.
+
+    Where the merges stand in the order of the ids they make, as is usual, an id is also its merge's rank.
+    ``tiktoken`` then gives the same ids several times faster.
+    """
+    ids, specials = spec["model"]["vocab"], {t["content"] for t in spec["added_tokens"]}
+    made = [ids["".join(pair.split(" ") if isinstance(pair, str) else pair)] for pair in spec["model"]["merges"]]
+    if all(a < b for a, b in zip(made, made[1:])):
+        letters = byte_letters()
+        ranks = {bytes(letters[c] for c in token): k for token, k in ids.items() if token not in specials}
+        return tiktoken.Encoding("units", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    library = Tokenizer.from_str(vocabulary)
+    return lambda unit: library.encode(unit, add_special_tokens=False).ids
+
+
 class UnitEncoder:
     """Token ids of whole texts from a ``tokenizers`` JSON file, each distinct unit encoded once."""
 
     def __init__(self, vocabulary: str):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the task has one core
-        from tokenizers import Tokenizer
-
-        self.library = Tokenizer.from_str(vocabulary)
-        self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        spec = json.loads(vocabulary)
+        self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.tokens_of = unit_tokens(spec, vocabulary)
         self._restart()
 
     def _restart(self) -> None:
@@ -59,14 +77,13 @@ class UnitEncoder:
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text, closed by ``end_id``."""
-        units, which, begins = distinct_units(texts, self.specials)
+        units, which, begins = distinct_units(texts, list(self.specials))
         if len(self.known) > KEPT_UNITS:
             self._restart()
         known = self.known
-        new = [u for u in units if u not in known]
-        for unit, found in zip(new, self.library.encode_batch_fast(new, add_special_tokens=False)):
+        for unit in [u for u in units if u not in known]:
             known[unit] = len(self.edges) - 1
-            self.pool.extend(found.ids)
+            self.pool.extend([self.specials[unit]] if unit in self.specials else self.tokens_of(unit))
             self.edges.append(len(self.pool))
         numbers = np.fromiter(map(known.__getitem__, units), np.int64, len(units))
         edges = np.array(self.edges)

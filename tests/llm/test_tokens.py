@@ -1,6 +1,7 @@
 """Encoding, counting and packing must agree with the vocabularies' own libraries."""
 
 import hashlib
+import json
 import os
 import random
 import zlib
@@ -13,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from signalbook.llm.packing import NeighbourIndex, bins, content_keys, corpus_counts, encoder, packed
+from signalbook.llm.packing import NeighbourIndex, bins, content_keys, corpus_counts, encoder, packed, unit_tokens
 from signalbook.llm.piece_encoding import codec, encoded
 from signalbook.llm.token_counts import counter, token_counts
 from signalbook.llm.words import hashed_words
@@ -147,6 +148,20 @@ def test_empty_table_and_window(spark, odd_docs):
         packed(none, str(BYTES), window=100)
 
 
+@pytest.mark.parametrize("ordered", [True, False])
+def test_units_match_the_library_in_any_order_of_ids(library, ordered):
+    spec = json.loads(BYTES.read_text())
+    if not ordered:  # two letters' ids change places with those of two merges
+        ids = spec["model"]["vocab"]
+        for a, b in (("a", "Ġthe"), ("b", "Ġand")):
+            ids[a], ids[b] = ids[b], ids[a]
+    vocabulary = json.dumps(spec)
+    tokens_of, own = unit_tokens(spec, vocabulary), Tokenizer.from_str(vocabulary)
+    rng = random.Random(3)
+    units = [" " * rng.randrange(2) + "".join(rng.choices(letters, k=rng.randrange(1, 14))) for letters in ("etaoinshrdlu", "ABCabcxyz", "0123456789", "日本語éñü", "#*-=_.,;:!?") for _ in range(2000)]
+    assert [tokens_of(u) for u in units] == [e.ids for e in own.encode_batch(units, add_special_tokens=False)]
+
+
 def test_encoder_forgets_without_harm(library, monkeypatch):
     monkeypatch.setattr("signalbook.llm.packing.KEPT_UNITS", 2)
     tool = encoder(BYTES.read_text())
