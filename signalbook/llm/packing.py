@@ -18,6 +18,7 @@ from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -81,18 +82,22 @@ class UnitEncoder:
         if len(self.known) > KEPT_UNITS:
             self._restart()
         known = self.known
-        for unit in [u for u in units if u not in known]:
-            known[unit] = len(self.edges) - 1
-            self.pool.extend([self.specials[unit]] if unit in self.specials else self.tokens_of(unit))
-            self.edges.append(len(self.pool))
+        new = [u for u in units if u not in known]
+        found = [[self.specials[u]] if u in self.specials else self.tokens_of(u) for u in new]
+        known.update(zip(new, range(len(self.edges) - 1, len(self.edges) - 1 + len(new))))
+        self.edges.extend((len(self.pool) + np.cumsum([len(ids) for ids in found], dtype=np.int64)).tolist())
+        self.pool.extend(chain.from_iterable(found))
         numbers = np.fromiter(map(known.__getitem__, units), np.int64, len(units))
         edges = np.array(self.edges)
         pool = np.append(np.array(self.pool), np.int32(end_id))
         starts, sizes = np.append(edges[numbers], len(pool) - 1), np.append(edges[numbers + 1] - edges[numbers], 1)
         order = np.insert(which, begins[1:], len(units))
-        taken = sizes[order]
+        first, taken = starts[order], sizes[order]
         stops = np.cumsum(taken)
-        tokens = pool[np.repeat(starts[order] - (stops - taken), taken) + np.arange(stops[-1] if len(stops) else 0)]
+        steps = np.ones(stops[-1] if len(stops) else 0, np.int64)  # from each token's place in the pool to the next one's
+        steps[:1] = first[:1]
+        steps[stops[:-1]] = first[1:] - first[:-1] - taken[:-1] + 1
+        tokens = pool[np.cumsum(steps, out=steps)]
         return np.split(tokens, stops[begins[1:] + np.arange(len(texts))][:-1])
 
 
@@ -189,7 +194,7 @@ class NeighbourIndex:
         shared = np.bincount(term)[term] > 1 if len(term) else np.zeros(0, bool)
         terms, doc, often, term = terms[shared], doc[shared], often[shared], term[shared]
         norm = K1 * (1 - B + B * counts / max(mean_words, 1e-9))
-        self.posted = doc.astype(np.int32)
+        self.posted = doc
         self.scores = weights[bins(terms)] * often * (K1 + 1) / (often + norm[doc])
         self.begins = np.searchsorted(term, np.arange(term[-1] + 2 if len(term) else 1))
         self.terms = term[np.argsort(doc, kind="stable")]
