@@ -1,10 +1,9 @@
 """All traffic grouped by every flow dimension and every pair of them.
 
-Most dimensions follow from a packet's five-tuple and direction; the others (addresses of network cards,
-ports and networks of the device, application, time) do not. So the packets are first summed up per flow,
-direction and at most two of the other keys, in one pass over all such grains. Every grouping is then rolled
-up from the coarsest grain that still holds its keys, which is much smaller than the packets, and a flow
-counts once for each group that holds it.
+Copying each packet once for every grouping and shuffling the copies would take many times the input's disk.
+So the packets are shuffled only three times: by minute for groupings by second or minute, by hour for those by
+hour, and by five-tuple, after summing up each flow, for the rest. Packets are copied only where they then lie.
+Groups with a time are complete there; of the others only one row for each group and task moves on.
 """
 
 from __future__ import annotations
@@ -16,59 +15,61 @@ from pyspark.sql import functions as F
 
 from signalbook.operators.traffic import FIVE_TUPLE, flow_dimensions
 
-#: Columns that every grain keeps.
 FLOW = [*FIVE_TUPLE, "direction"]
 TOTALS = ["bytes", "packets", "flows"]
+#: Keys that do not follow from a flow and its direction.
+STILL = ["src_mac", "dst_mac", "vlan", "vport", "application"]
+TIMES = ["second", "minute", "hour"]
+#: Packets for each task; all their copies should fit into its memory.
+TASK_PACKETS = 50_000
 
 
-def _key_columns() -> dict[str, list[str]]:
-    return {dimension: [name for name, _ in keys] for dimension, keys in flow_dimensions().items()}
+def groupings() -> list[tuple[str, str, list[str]]]:
+    """(dimension, dimension, key columns) of every dimension alone and of every pair, by name."""
+    keys = {dimension: [name for name, _ in columns] for dimension, columns in flow_dimensions().items()}
+    return [(a, b, list(dict.fromkeys([*keys[a], *keys[b]]))) for a, b in combinations_with_replacement(sorted(keys), 2)]
 
 
-def groupings() -> list[tuple[str, str, list[str], list[str]]]:
-    """(dimension, dimension, key columns, grain) of every dimension alone and of every pair, by name.
+def _summed(packets: DataFrame, keys: list[str]) -> DataFrame:
+    return packets.groupBy(*keys).agg(F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("packets"))
 
-    The grain lists the keys that do not follow from the flow and its direction.
-    """
-    keys = _key_columns()
-    probe = {name: column for columns in flow_dimensions().values() for name, column in columns}
-    extra = {name for name in probe if name not in FLOW and name not in ("ip_a", "ip_b", "client", "server")}
-    pairs = []
-    for a, b in combinations_with_replacement(sorted(keys), 2):
-        columns = list(dict.fromkeys([*keys[a], *keys[b]]))
-        pairs.append((a, b, columns, [c for c in columns if c in extra]))
-    return pairs
+
+def _figures(rows: DataFrame, time: list[str], pairs: dict[int, list[str]]) -> DataFrame:
+    """Figures of each grouping from rows that lie together by ``time``, or by five-tuple if that is empty."""
+    columns = {name: column for keys in flow_dimensions().values() for name, column in keys}
+    names = sorted({name for keys in pairs.values() for name in keys})
+    text = F.array(*[(F.col(name) if name in rows.columns else columns[name]).cast("string") for name in names])
+    wanted = F.array(*[F.struct(F.lit(i).alias("pair"), F.array(*[F.lit(names.index(k)) for k in keys]).alias("keys")) for i, keys in pairs.items()])
+    # The texts are made in a step of their own: once for each row, not for each copy.
+    copies = rows.select(*time, *FIVE_TUPLE, "bytes", "packets", text.alias("text")).select("*", F.explode(wanted).alias("wanted"))
+    group = [F.col("wanted.pair"), F.transform("wanted.keys", lambda i: F.get("text", i)).alias("key")]
+    held = copies.groupBy(*time, *FIVE_TUPLE, *group).agg(F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"))
+    groups = held.groupBy(*time, "pair", "key").agg(F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.count(F.lit(1)).alias("flows"))
+    return groups.groupBy("pair").agg(F.count(F.lit(1)).alias("groups"), F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"),
+                                            F.sum("flows").alias("group_flows"), F.max("bytes").alias("largest_bytes"))
 
 
 def flow_matrix(packets: DataFrame) -> DataFrame:
     """(dim_a, dim_b, groups, bytes, packets, flows, group_flows, largest_bytes): a row for each grouping.
 
     A dimension alone is paired with itself. A null key is a group. ``flows`` counts each five-tuple once,
-    ``group_flows`` once for each group. Without packets all figures are 0.
+    ``group_flows`` once for each group. Without packets all figures are 0. ``packets`` is read several times.
     """
-    spark, pairs = packets.sparkSession, groupings()
+    pairs, tasks = groupings(), packets.count() // TASK_PACKETS + 1
     columns = {name: column for keys in flow_dimensions().values() for name, column in keys}
-    grains = sorted({tuple(sorted(grain)) for _, _, _, grain in pairs})
-    extras = sorted({name for grain in grains for name in grain})
-    names = sorted(columns)
-
-    keyed = packets.select(*FLOW, "bytes", *[columns[e].alias(e) for e in extras])
-    # The grouping id marks the keys that a grain lacks, the last one with the lowest bit.
-    lacking = {grain: sum(1 << i for i, e in enumerate(reversed([*FLOW, *extras])) if e not in (*FLOW, *grain)) for grain in grains}
-    summed = keyed.groupingSets([[*FLOW, *grain] for grain in grains], *FLOW, *extras).agg(
-        F.grouping_id().alias("grain"), F.sum("bytes").alias("bytes"), F.count(F.lit(1)).alias("packets"))
-
-    plan = spark.createDataFrame([(i, lacking[tuple(sorted(grain))], a, b, [names.index(c) for c in keys]) for i, (a, b, keys, grain) in enumerate(pairs)],
-                                 "pair int, grain long, dim_a string, dim_b string, keys array<int>")
-    values = F.array(*[(F.col(n) if n in extras else columns[n]).cast("string") for n in names])
-    rolled = summed.select("grain", *FIVE_TUPLE, "bytes", "packets", values.alias("found")).join(F.broadcast(plan.select("pair", "grain", "keys")), "grain")
-    held = rolled.groupBy("pair", F.transform("keys", lambda i: F.get("found", i)).alias("key"), *FIVE_TUPLE).agg(
-        F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"))
-    groups = held.groupBy("pair", "key").agg(F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"), F.count(F.lit(1)).alias("flows"))
-    figures = groups.groupBy("pair").agg(F.count(F.lit(1)).alias("groups"), F.sum("bytes").alias("bytes"), F.sum("packets").alias("packets"),
-                                         F.sum("flows").alias("group_flows"), F.max("bytes").alias("largest_bytes"))
-    flows = summed.groupBy("grain", *FIVE_TUPLE).agg(F.lit(1).alias("one")).groupBy("grain").agg(F.count("one").alias("flows"))
-    out = F.broadcast(plan).join(figures, "pair", "left").join(flows, "grain", "left")
+    keyed = packets.select(*FLOW, "bytes", *[columns[name].alias(name) for name in [*STILL, *TIMES]])
+
+    flows = _summed(keyed, [*FLOW, *STILL]).repartition(tasks, *FIVE_TUPLE)
+    hours = _summed(keyed.repartition(tasks, "hour"), [*FLOW, *STILL, "hour"])
+    minutes = _summed(keyed.repartition(tasks, "minute"), [*FLOW, *STILL, *TIMES])
+    parts: dict[str, dict[int, list[str]]] = {"flow": {}, "hour": {}, "minute": {}}
+    for i, (_, _, keys) in enumerate(pairs):
+        parts["minute" if {"second", "minute"} & {*keys} else "hour" if "hour" in keys else "flow"][i] = keys
+    figures = _figures(flows, [], parts["flow"]).unionAll(_figures(hours, ["hour"], parts["hour"])).unionAll(_figures(minutes, ["minute"], parts["minute"]))
+
+    plan = packets.sparkSession.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(pairs)], "pair int, dim_a string, dim_b string")
+    distinct = flows.select(*FIVE_TUPLE).distinct().agg(F.count(F.lit(1)).alias("flows"))
+    out = F.broadcast(plan).join(figures, "pair", "left").crossJoin(F.broadcast(distinct))
     measures = ["groups", *TOTALS, "group_flows", "largest_bytes"]
     return out.select("dim_a", "dim_b", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in measures])
 

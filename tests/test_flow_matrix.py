@@ -48,3 +48,10 @@ def test_differing_totals_fail(packets):
     require_totals(matrix, flow_summary(packets))
     with pytest.raises(ValueError, match="talkers"):
         require_totals(matrix.withColumn("bytes", F.when(F.col("dim_a") == "talkers", 1).otherwise(F.col("bytes"))), flow_summary(packets))
+
+
+def test_copies_stay_where_their_packets_lie(packets):
+    """Packets are copied for every grouping; shuffling the copies would take many times the input's disk."""
+    plan = flow_matrix(packets)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "src_port" in line and ("pair" in line or "_groupingexpression" in line or "grain" in line or "spark_grouping_id" in line)]
