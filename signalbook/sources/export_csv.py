@@ -5,11 +5,10 @@ one block and end in a later one, and the export's last line may have no newline
 that last line.
 
 How it scales: a line that starts and ends inside one block is complete where it lies and never
-moves. Only each block's first and last piece (two per block) is shuffled, to be joined with the
-pieces of the neighbouring blocks that belong to the same line. Finding which line an edge piece
-continues needs the nearest earlier block containing a newline; that scan runs in two levels
-(within groups of ``group_blocks`` blocks, then across groups), so no task ever walks all blocks of
-one export.
+moves. Only each block's first and last piece are shuffled, once, to meet those of the other blocks in
+their group of ``group_blocks`` blocks. There each piece finds the line it continues, which the nearest
+earlier block with a newline starts, and lines are joined. Only a group's first and last line are then
+joined across groups, so no task ever walks all blocks of one export.
 
 A line is identified by where it starts: ``line_block`` and ``line_piece`` (the block and the
 newline-separated piece its first character lies in). Ordering by them gives the export's order.
@@ -19,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -38,53 +37,49 @@ def reassemble_lines(
     Empty lines (such as the empty piece after a final newline) are dropped.
     """
     keys = list(keys)
-    pieces = blocks.select(*keys, F.col(block_col).alias("_b"), F.split(F.col(text_col), "\n", -1).alias("_parts"))
-    pieces = pieces.select(*keys, "_b", F.size("_parts").alias("_np"), F.posexplode("_parts").alias("_i", "_piece"))
+    cut = blocks.select(*keys, F.col(block_col).alias("_b"), F.split(F.col(text_col), "\n", -1).alias("_parts"))
+    newlines = F.size("_parts") - 1
 
     # Lines strictly inside one block: complete already.
-    inner = pieces.where((F.col("_i") > 0) & (F.col("_i") < F.col("_np") - 1)).select(
-        *keys, F.col("_b").alias("line_block"), F.col("_i").alias("line_piece"), F.col("_piece").alias("line")
+    inner = cut.select(*keys, F.col("_b").alias("line_block"),
+                       F.posexplode(F.slice("_parts", F.lit(2), F.greatest(newlines - 1, F.lit(0)))).alias("_i", "line"))
+    inner = inner.select(*keys, "line_block", (F.col("_i") + 1).alias("line_piece"), "line")
+
+    # A block's last piece starts a line; its first piece (or its only piece) continues the line started by the
+    # nearest earlier newline. ``_line`` is null where the group has none: the line comes from an earlier group.
+    edges = cut.select(*keys, "_b", idiv(F.col("_b"), group_blocks).alias("_g"), F.get("_parts", F.lit(0)).alias("_first"),
+                       F.when(newlines > 0, F.struct(F.col("_b").alias("b"), newlines.alias("i"))).alias("_start"),
+                       F.element_at("_parts", -1).alias("_last"))
+    in_group = Window.partitionBy(*keys, "_g").orderBy("_b")
+    edges = edges.select(
+        "*", F.max("_start").over(in_group.rowsBetween(Window.unboundedPreceding, -1)).alias("_before"),
+        F.max("_start").over(in_group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_end"),
     )
-
-    # Per block: the position of its last newline piece, if it has a newline.
-    per_block = blocks.select(
-        *keys, F.col(block_col).alias("_b"),
-        (F.size(F.split(F.col(text_col), "\n", -1)) - 1).alias("_nl"),
-    ).withColumn("_g", idiv(F.col("_b"), group_blocks))
-    tail = F.when(F.col("_nl") > 0, F.struct(F.col("_b").alias("b"), F.col("_nl").alias("i")))
-    before_in_group = Window.partitionBy(*keys, "_g").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    per_block = per_block.withColumn("_prev_in_group", F.max(tail).over(before_in_group))
-    groups = per_block.groupBy(*keys, "_g").agg(F.max(tail).alias("_group_tail"), F.min("_b").alias("_group_first"))
-    earlier_groups = Window.partitionBy(*keys).orderBy("_g").rowsBetween(Window.unboundedPreceding, -1)
-    whole_export = Window.partitionBy(*keys)
-    groups = groups.select(
-        *keys, "_g",
-        F.max("_group_tail").over(earlier_groups).alias("_prev_group_tail"),
-        F.min("_group_first").over(whole_export).alias("_first_block"),
-    )
-    owners = per_block.join(groups, [*keys, "_g"]).select(
-        *keys, "_b",
-        F.coalesce(
-            "_prev_in_group", "_prev_group_tail",
-            F.struct(F.col("_first_block").alias("b"), F.lit(0).alias("i")),
-        ).alias("_owner"),
-    )
-
-    # A block's last piece starts a line; its first piece (or its only piece) continues the line
-    # started by the nearest earlier newline, or is the export's first line.
-    edges = pieces.where((F.col("_i") == 0) | (F.col("_i") == F.col("_np") - 1))
-    edges = edges.join(owners, [*keys, "_b"], "left").select(
-        *keys, "_b", "_i", "_piece",
-        F.when((F.col("_i") == F.col("_np") - 1) & (F.col("_np") > 1), F.struct(F.col("_b").alias("b"), F.col("_i").alias("i")))
-        .otherwise(F.col("_owner")).alias("_line"),
-    )
-    joined = edges.groupBy(*keys, "_line").agg(
-        F.array_sort(F.collect_list(F.struct("_b", "_i", "_piece"))).alias("_ps")
-    ).select(
-        *keys, F.col("_line.b").alias("line_block"), F.col("_line.i").alias("line_piece"),
-        F.array_join(F.transform("_ps", lambda p: p["_piece"]), "").alias("line"),
-    )
-    return inner.unionByName(joined).where(F.col("line") != "")
+    first = F.struct(F.col("_before").alias("line"), F.lit(0).alias("i"), F.col("_first").alias("piece"))
+    last = F.struct(F.col("_start").alias("line"), F.col("_start.i").alias("i"), F.col("_last").alias("piece"))
+    pieces = edges.select(*keys, "_g", "_b", "_end", F.explode(
+        F.when(F.col("_start").isNull(), F.array(first)).otherwise(F.array(first, last))).alias("_p"))
+    pieces = pieces.select(*keys, "_g", "_b", F.col("_p.i").alias("_i"), F.col("_p.piece").alias("_piece"), F.col("_p.line").alias("_line"),
+                           (F.col("_p.line").isNull() | (F.col("_p.line") == F.col("_end"))).alias("_open"))
+    lines = pieces.groupBy(*keys, "_g", "_line", "_open").agg(
+        F.min("_b").alias("_b"), _in_order(F.struct("_b", "_i", "_piece")).alias("line"))
+
+    # Only a group's first and last line can go on in another group.
+    so_far = Window.partitionBy(*keys).orderBy("_g", F.col("_line").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    across = lines.where("_open").select(
+        *keys, "_g", F.col("line").alias("_piece"),
+        F.coalesce(F.max("_line").over(so_far), F.struct(F.min("_b").over(so_far).alias("b"), F.lit(0).alias("i"))).alias("_line"),
+    ).groupBy(*keys, "_line").agg(_in_order(F.struct("_g", "_piece")).alias("line"))
+
+    out = inner
+    for whole in (lines.where(~F.col("_open")), across):
+        out = out.unionByName(whole.select(*keys, F.col("_line.b").alias("line_block"), F.col("_line.i").alias("line_piece"), "line"))
+    return out.where(F.col("line") != "")
+
+
+def _in_order(piece: Column) -> Column:
+    """The collected ``_piece`` texts joined in the order of the fields before them."""
+    return F.array_join(F.transform(F.sort_array(F.collect_list(piece)), lambda p: p["_piece"]), "")
 
 
 def ddl(schema: T.StructType) -> str:

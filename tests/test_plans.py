@@ -60,3 +60,16 @@ def test_gap_finder_clusters_the_messages_once(spark, data_root):
     clustering = [ln for ln in final.splitlines() if "REPARTITION_BY_COL" in ln and "hashpartitioning(device#" in ln]
     assert len(clustering) == 1
     assert final.count("FileScan parquet") == 1
+
+
+def test_export_lines_are_joined_after_one_shuffle_of_the_blocks(spark):
+    from signalbook.sources.export_csv import reassemble_lines
+
+    # Made-up export text: lines within a block, across blocks and across groups of blocks.
+    text = "ab\ncdefghijklmnopq\nr\n\nst\nuvwxyz"
+    blocks = spark.createDataFrame([("x", i // 3, text[i : i + 3]) for i in range(0, len(text), 3)], "export_id string, block_no long, text string")
+    lines = reassemble_lines(blocks, group_blocks=2)
+    assert [r.line for r in lines.orderBy("line_block", "line_piece").collect()] == [line for line in text.split("\n") if line]
+    lines.collect()
+    shuffles = [ln for ln in _plan(lines).split("== Initial Plan ==")[0].splitlines() if "+- Exchange hashpartitioning(" in ln]
+    assert len(shuffles) == 2  # the blocks' edges, then what crosses groups
