@@ -94,3 +94,19 @@ def test_pipeline_keeps_columns_and_one_copy(spark, data_root):
         assert kept.columns == docs.columns and kept.exceptAll(docs).isEmpty()
     rows = corpus_pipeline.run(spark, str(data_root / "sf0.001"))
     assert 0 < rows.select("doc_id").distinct().count() < docs.count()
+
+
+def test_counts_are_packed_without_zero_bytes():
+    from signalbook.llm.language_model import packed_small, unpacked_small
+
+    for values in ([], [0, 0, 0], [1, 255, 0], [7, 2**40, 3], [2**62]):
+        data = packed_small(np.array(values, np.int64))
+        assert unpacked_small(data).tolist() == values
+        assert len(data) == 1 + len(values) * max(-(-max(values, default=0).bit_length() // 8), 1)
+
+
+def test_texts_and_answers_are_scored_where_they_lie(spark):
+    docs = spark.createDataFrame([(i, f"a b c {i % 3}") for i in range(20)], "doc_id long, text string")
+    scored = text_scores(docs, F.col("doc_id") > 4)
+    assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
+    assert scored.count() == 20
