@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Callable, Iterator
@@ -30,13 +31,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from signalbook.llm.pretokens import distinct_units
+from signalbook.llm.pretokens import unit_edges
 from signalbook.llm.token_counts import byte_letters
-from signalbook.llm.words import hashed_words, mix, release_memory, text_slices
+from signalbook.llm.words import byte_hashes, hashed_words, joined, mix, release_memory, text_slices
 from signalbook.sources.tables import read_table
 
 #: Characters of text that make up one shard, and units a task remembers. Both bound memory.
-SHARD_CHARS, KEPT_UNITS = 4_000_000, 300_000
+SHARD_CHARS, KEPT_UNITS = 4_000_000, 1_000_000
+#: Bits of a unit's hash that lead to its slot. A later unit takes the place of an earlier one.
+SLOT_BITS = 21
 #: Characters for each partition of shards, as long as that makes no more than so many partitions.
 PARTITION_CHARS, MOST_PARTITIONS = 16_000_000, 100_000
 #: Documents that may hold the word by which they are dealt.
@@ -63,42 +66,60 @@ def unit_tokens(spec: dict, vocabulary: str) -> Callable[[str], list[int]]:
 
 
 class UnitEncoder:
-    """Token ids of whole texts from a ``tokenizers`` JSON file, each distinct unit encoded once."""
+    """Token ids of whole texts from a ``tokenizers`` JSON file. Units are remembered by their hashes."""
 
     def __init__(self, vocabulary: str):
         spec = json.loads(vocabulary)
         self.specials = {t["content"]: t["id"] for t in spec["added_tokens"]}
+        self.special = re.compile(b"|".join(re.escape(s.encode()) for s in sorted(self.specials, key=len, reverse=True)) or b"(?!)")
         self.tokens_of = unit_tokens(spec, vocabulary)
         self._restart()
 
     def _restart(self) -> None:
-        """Known units by number; unit k has the ids ``pool[edges[k]:edges[k + 1]]``."""
-        self.known: dict[str, int] = {}
-        self.pool, self.edges = array("i"), array("q", [0])
+        """A unit's hash leads to a slot. If the slot holds that hash, the unit's ids are ``pool[start : start + size]``."""
+        self.hashes = np.zeros(1 << SLOT_BITS, np.uint64)
+        self.hashes[0] = ~self.hashes[0]  # no hash that leads to a slot equals what the empty slot holds
+        self.spans = np.zeros(1 << SLOT_BITS, np.int64)  # start << 32 | size
+        self.pool, self.kept = array("i"), 0
+
+    def _learn(self, units: list[str]) -> np.ndarray:
+        """Put the ids of new units into the pool; their spans there."""
+        found = [[self.specials[u]] if u in self.specials else self.tokens_of(u) for u in units]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        starts = len(self.pool) + np.cumsum(sizes) - sizes
+        self.pool.extend(chain.from_iterable(found))
+        self.kept += len(units)
+        return starts << 32 | sizes
 
     def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
         """Ids of each text, closed by ``end_id``."""
-        units, which, begins = distinct_units(texts, list(self.specials))
-        if len(self.known) > KEPT_UNITS:
+        if not texts:
+            return []
+        if self.kept > KEPT_UNITS:
             self._restart()
-        known = self.known
-        new = [u for u in units if u not in known]
-        found = [[self.specials[u]] if u in self.specials else self.tokens_of(u) for u in new]
-        known.update(zip(new, range(len(self.edges) - 1, len(self.edges) - 1 + len(new))))
-        self.edges.extend((len(self.pool) + np.cumsum([len(ids) for ids in found], dtype=np.int64)).tolist())
-        self.pool.extend(chain.from_iterable(found))
-        numbers = np.fromiter(map(known.__getitem__, units), np.int64, len(units))
-        edges = np.array(self.edges)
-        pool = np.append(np.array(self.pool), np.int32(end_id))
-        starts, sizes = np.append(edges[numbers], len(pool) - 1), np.append(edges[numbers + 1] - edges[numbers], 1)
-        order = np.insert(which, begins[1:], len(units))
-        first, taken = starts[order], sizes[order]
+        data, begins, text = joined(texts)
+        closing = begins[1:] - 1
+        special = [m.span() for a, b in zip(begins.tolist(), closing.tolist()) for m in self.special.finditer(text, a, b)] if self.special.search(text) else []
+        edges = unit_edges(text, closing, special)
+        ends = np.append(edges[1:], len(data))
+        hashes = byte_hashes(data, edges, ends)
+        slots = (hashes >> np.uint64(64 - SLOT_BITS)).view(np.int64)
+        spans = self.spans[slots]
+        new = np.flatnonzero(self.hashes[slots] != hashes)
+        if len(new):
+            distinct, first, which = np.unique(hashes[new], return_index=True, return_inverse=True)
+            at = new[first]
+            learnt = self._learn([text[a:b].decode("utf-8", "surrogatepass") for a, b in zip(edges[at].tolist(), ends[at].tolist())])
+            spans[new] = learnt[which]
+            self.hashes[slots[at]], self.spans[slots[at]] = distinct, learnt
+        pool = np.append(np.array(self.pool, np.int32), np.int32(end_id))
+        last = np.searchsorted(edges, closing)
+        spans[last] = len(pool) - 1 << 32 | 1
+        first, taken = spans >> 32, spans & 0xFFFFFFFF
         stops = np.cumsum(taken)
-        steps = np.ones(stops[-1] if len(stops) else 0, np.int64)  # from each token's place in the pool to the next one's
-        steps[:1] = first[:1]
-        steps[stops[:-1]] = first[1:] - first[:-1] - taken[:-1] + 1
-        tokens = pool[np.cumsum(steps, out=steps)]
-        return np.split(tokens, stops[begins[1:] + np.arange(len(texts))][:-1])
+        places = np.repeat(first - stops + taken, taken)
+        places += np.arange(len(places))
+        return np.split(pool[places], stops[last][:-1])
 
 
 @lru_cache(2)

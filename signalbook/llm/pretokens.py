@@ -96,6 +96,41 @@ def _unit_starts(kinds: np.ndarray) -> np.ndarray:
     return begins.T.ravel()[:n]
 
 
+def unit_edges(text: bytes, cuts: np.ndarray, whole: Sequence[tuple[int, int]] = ()) -> np.ndarray:
+    """Where each unit of UTF-8 text begins, told from the bytes next to each edge.
+
+    The bytes at ``cuts`` end the texts and are units of their own, and so are the spans in ``whole``. These are the
+    units of :func:`distinct_units`. No state is carried along, which is cheaper where only the edges are wanted.
+    """
+    data = np.frombuffer(text, np.uint8)
+    kinds = np.frombuffer(bytearray(text.translate(char_kinds()[:256].tobytes())), np.uint8)
+    high = np.flatnonzero(data >= 0x80)
+    if len(high):  # all bytes of a longer character are of its kind
+        codes = np.frombuffer(text.translate(None, bytes(range(0x80))).decode("utf-8", "surrogatepass").encode("utf-32-le", "surrogatepass"), np.uint32)
+        kinds[high] = char_kinds()[codes][np.cumsum(data[high] >= 0xC0) - 1]
+    kinds[cuts] = CUT
+    for a, b in whole:
+        kinds[a:b] = CUT
+    starting = np.ones(len(data), bool)
+    np.not_equal(kinds[1:], kinds[:-1], out=starting[1:])
+    last = np.flatnonzero((kinds[:-1] == SPACES) & (kinds[1:] < SPACES))  # white space in front of something else
+    while (inside := data[last] & 0xC0 == 0x80).any():
+        last = last - inside
+    starting[last] = True
+    starting[last[data[last] == 0x20] + 1] = False
+    quote = np.flatnonzero(data == ord("'"))
+    quote = quote[starting[quote] & (kinds[quote] == OTHER) & (kinds[quote + 1] == LETTER)]
+    one, two = data[quote + 1], np.where(kinds[quote + 2] == LETTER, data[quote + 2], 0)
+    short = np.isin(one, list(b"stmd"))
+    long = ((one == ord("r")) | (one == ord("v"))) & (two == ord("e")) | (one == ord("l")) & (two == ord("l"))
+    starting[quote[short | long] + 1] = False
+    starting[quote[short] + 2] = starting[quote[long] + 3] = True
+    starting[cuts] = True
+    for a, b in whole:
+        starting[a], starting[a + 1 : b], starting[b] = True, False, True
+    return np.flatnonzero(starting)
+
+
 def distinct_units(texts: Sequence[str | None], specials: Sequence[str] = ()) -> tuple[list[str], np.ndarray, np.ndarray]:
     """The distinct units of all texts, the index of each unit in order, and where each text's units begin.
 

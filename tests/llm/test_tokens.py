@@ -7,6 +7,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from pathlib import Path
+from unicodedata import category
 
 import numpy as np
 import pytest
@@ -14,10 +15,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from signalbook.llm.packing import NeighbourIndex, bins, content_keys, corpus_counts, encoder, packed, unit_tokens
+from signalbook.llm.packing import NeighbourIndex, UnitEncoder, bins, content_keys, corpus_counts, encoder, packed, unit_tokens
 from signalbook.llm.piece_encoding import codec, encoded
+from signalbook.llm.pretokens import distinct_units, unit_edges
 from signalbook.llm.token_counts import counter, token_counts
-from signalbook.llm.words import hashed_words
+from signalbook.llm.words import hashed_words, joined
 
 FOLDER = Path(os.environ["TOKENIZER_DIR"])
 BYTES, PIECES = FOLDER / "byte_bpe_50k.json", FOLDER / "piece_bpe_32k.model"
@@ -167,3 +169,36 @@ def test_encoder_forgets_without_harm(library, monkeypatch):
     tool = encoder(BYTES.read_text())
     for _ in range(3):
         assert [t.tolist() for t in tool.encode(["one two three", "", None], 7)] == [library.encode("one two three").ids + [7], [7], [7]]
+
+
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text(st.sampled_from("aelrstvmd''' \n\t1²é-_\x85　 😀日"), max_size=20), min_size=1, max_size=5))
+def test_edges_of_bytes_are_those_of_units(texts):
+    units, which, begins = distinct_units(texts)
+    data, at, text = joined(texts)
+    edges = unit_edges(text, at[1:] - 1)
+    found = [text[a:b].decode() for a, b in zip(edges, [*edges[1:], len(data)])]
+    assert found == [u for a, b in zip(begins, begins[1:]) for u in [*(units[k] for k in which[a:b]), "\n"]]
+
+
+def test_encoder_matches_the_library(library):
+    rng = random.Random(4)
+    chars = [chr(c) for c in range(0x3100) if category(chr(c)) != "Cn"]  # the libraries disagree on characters that Unicode assigned lately
+    texts = [f" a{c}b1{c}2 {c}!{c} {c}'s" for c in chars] + [t or "" for t in ODD]
+    texts += ["".join(rng.choices(["<|endoftext|>", "'", "s", "re", " ", "\n", "x", "'ll", "é", "　", "!"], k=12)) for _ in range(5000)]
+    tool = encoder(BYTES.read_text())
+    for _ in range(2):  # the second time all units are known
+        assert [t.tolist() for t in tool.encode(texts, 1)] == [[*e.ids, 1] for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_encoder_remembers_the_units_of_a_large_vocabulary():
+    tool, asked = UnitEncoder(BYTES.read_text()), []
+    tool.tokens_of = lambda unit: asked.append(unit) or [len(unit)]
+    texts = ["".join(f" {chr(0x4E00 + k)}{chr(0x4E00 + n)}" for n in range(4000)) for k in range(100)]
+    for text in texts:
+        tool.encode([text], 1)
+    assert len(asked) >= 400_000
+    asked.clear()
+    for text in texts:
+        tool.encode([text], 1)
+    assert len(asked) < 120_000  # units that share a slot take turns
