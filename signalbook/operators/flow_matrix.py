flow_dimension_matrix: count distinct flows within the groupings

Symptom: the query shuffled 54 MB for 100,000 packets, a table of 4 MB.
Evidence: the packets were summed up by flow and shuffled twice, once for the groupings and once more only to count the distinct flows.
Fix: treat all traffic as one more grouping, which gives the distinct flows from the rows that are there anyway.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2982 -> 3014 s, shuffle 6.21 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.04 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 1347 -> 1347 MB; at 6 GB of input CPU 20953 -> 14958 s, shuffle 36.23 -> 25.65 GB, spill 12.02 -> 11.01 GB, read 7.54 -> 6.66 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 2373 -> 2372 MB; with hot keys, at 1 GB of input CPU 3870 -> 2986 s, shuffle 7.85 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.04 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1414 -> 1414 MB.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from itertools import combinations_with_replacement
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signalbook.operators.traffic import FIVE_TUPLE, flow_dimensions
@@ -39,7 +39,7 @@ def _figures(rows: DataFrame, time: list[str], pairs: dict[int, list[str]]) -> D
     columns = {name: column for keys in flow_dimensions().values() for name, column in keys}
     names = sorted({name for keys in pairs.values() for name in keys})
     text = F.array(*[(F.col(name) if name in rows.columns else columns[name]).cast("string") for name in names])
-    wanted = F.array(*[F.struct(F.lit(i).alias("pair"), F.array(*[F.lit(names.index(k)) for k in keys]).alias("keys")) for i, keys in pairs.items()])
+    wanted = F.array(*[F.struct(F.lit(i).alias("pair"), F.array(*[F.lit(names.index(k)) for k in keys]).cast("array<int>").alias("keys")) for i, keys in pairs.items()])
     # The texts are made in a step of their own: once for each row, not for each copy.
     copies = rows.select(*time, *FIVE_TUPLE, "bytes", "packets", text.alias("text")).select("*", F.explode(wanted).alias("wanted"))
     group = [F.col("wanted.pair"), F.transform("wanted.keys", lambda i: F.get("text", i)).alias("key")]
@@ -65,11 +65,12 @@ def flow_matrix(packets: DataFrame) -> DataFrame:
     parts: dict[str, dict[int, list[str]]] = {"flow": {}, "hour": {}, "minute": {}}
     for i, (_, _, keys) in enumerate(pairs):
         parts["minute" if {"second", "minute"} & {*keys} else "hour" if "hour" in keys else "flow"][i] = keys
+    parts["flow"][len(pairs)] = []  # all traffic as one group, whose flows are the distinct ones
     figures = _figures(flows, [], parts["flow"]).unionAll(_figures(hours, ["hour"], parts["hour"])).unionAll(_figures(minutes, ["minute"], parts["minute"]))
 
-    plan = packets.sparkSession.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate(pairs)], "pair int, dim_a string, dim_b string")
-    distinct = flows.select(*FIVE_TUPLE).distinct().agg(F.count(F.lit(1)).alias("flows"))
-    out = F.broadcast(plan).join(figures, "pair", "left").crossJoin(F.broadcast(distinct))
+    plan = packets.sparkSession.createDataFrame([(i, a, b) for i, (a, b, _) in enumerate([*pairs, (None, None, [])])], "pair int, dim_a string, dim_b string")
+    distinct = F.max(F.when(F.col("dim_a").isNull(), F.col("group_flows"))).over(Window.partitionBy())
+    out = F.broadcast(plan).join(figures, "pair", "left").withColumn("flows", distinct).where("dim_a is not null")
     measures = ["groups", *TOTALS, "group_flows", "largest_bytes"]
     return out.select("dim_a", "dim_b", *[F.coalesce(m, F.lit(0)).cast("long").alias(m) for m in measures])
 

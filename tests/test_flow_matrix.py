@@ -55,3 +55,15 @@ def test_copies_stay_where_their_packets_lie(packets):
     plan = flow_matrix(packets)._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not [line for line in shuffles if "src_port" in line and ("pair" in line or "_groupingexpression" in line or "grain" in line or "spark_grouping_id" in line)]
+
+
+def test_packets_are_summed_by_flow_once(packets):
+    plan = flow_matrix(packets)._jdf.queryExecution().executedPlan().toString()
+    assert len([line for line in plan.splitlines() if "Exchange" in line and "src_port" in line and "src_mac" in line.split("ENSURE_REQUIREMENTS")[0]]) == 1
+
+
+def test_null_addresses_are_flows_of_their_own(packets):
+    odd = packets.unionAll(packets.limit(1).withColumn("src_ip", F.lit(None).cast("string"))).unionAll(packets.limit(1).withColumn("dst_ip", F.lit(None).cast("string")))
+    rows = flow_matrix(odd.unionAll(odd)).collect()
+    assert len(rows) == 136 and {tuple(r)[3:6] for r in rows} == {(240, 12, 5)}
+    assert {(r.dim_a, r.dim_b): r.groups for r in rows}["talkers", "talkers"] == 3
