flow_dimension_matrix: deal flows to tasks in ranges of five-tuples

Symptom: one row for each group and task was shuffled, and most groups had rows in many tasks.
Evidence: in the event log these rows were the largest shuffle of the query, and the hash of the five-tuple had spread the flows of each address over all tasks.
Fix: deal the summed flows in ranges of five-tuples. A flow still lies in one task, and a busy address still spreads over several.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2982 -> 3014 s, shuffle 6.21 -> 4.55 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.04 GB, longest task 12 -> 17 s, peak JVM execution memory of a task 1347 -> 1347 MB; at 6 GB of input CPU 20953 -> 14958 s, shuffle 36.23 -> 25.65 GB, spill 12.02 -> 11.01 GB, read 7.54 -> 6.66 GB, longest task 52 -> 31 s, peak JVM execution memory of a task 2373 -> 2372 MB; with hot keys, at 1 GB of input CPU 3870 -> 2986 s, shuffle 7.85 -> 4.82 GB, spill 0.00 -> 0.00 GB, read 1.17 -> 1.04 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 1414 -> 1414 MB.

@@ -3,7 +3,8 @@
 Copying each packet once for every grouping and shuffling the copies would take many times the input's disk.
 So the packets are shuffled only three times: by minute for groupings by second or minute, by hour for those by
 hour, and by five-tuple, after summing up each flow, for the rest. Packets are copied only where they then lie.
-Groups with a time are complete there; of the others only one row for each group and task moves on.
+Groups with a time are complete there; of the others only one row for each group and task moves on. Flows are dealt
+in ranges, which keeps those of one address together, so that few groups have rows in several tasks.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def flow_matrix(packets: DataFrame) -> DataFrame:
     columns = {name: column for keys in flow_dimensions().values() for name, column in keys}
     keyed = packets.select(*FLOW, "bytes", *[columns[name].alias(name) for name in [*STILL, *TIMES]])
 
-    flows = _summed(keyed, [*FLOW, *STILL]).repartition(tasks, *FIVE_TUPLE)
+    flows = _summed(keyed, [*FLOW, *STILL]).repartitionByRange(tasks, *FIVE_TUPLE)
     hours = _summed(keyed.repartition(tasks, "hour"), [*FLOW, *STILL, "hour"])
     minutes = _summed(keyed.repartition(tasks, "minute"), [*FLOW, *STILL, *TIMES])
     parts: dict[str, dict[int, list[str]]] = {"flow": {}, "hour": {}, "minute": {}}

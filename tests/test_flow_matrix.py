@@ -67,3 +67,10 @@ def test_null_addresses_are_flows_of_their_own(packets):
     rows = flow_matrix(odd.unionAll(odd)).collect()
     assert len(rows) == 136 and {tuple(r)[3:6] for r in rows} == {(240, 12, 5)}
     assert {(r.dim_a, r.dim_b): r.groups for r in rows}["talkers", "talkers"] == 3
+
+
+def test_flows_of_an_address_lie_together(packets, monkeypatch):
+    """Flows dealt by hash would spread each group of an address over all tasks, with a row to move from each."""
+    monkeypatch.setattr("signalbook.operators.flow_matrix.TASK_PACKETS", 1)
+    plan = flow_matrix(packets)._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(src_ip" in plan
