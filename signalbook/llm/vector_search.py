op6_vector_search: rank and rescore candidates in small, reused arrays

Symptom: the search took 1092 Python CPU seconds per GB of vectors, nearly all in comparing queries with inverted files.
Evidence: timed apart, a query spent most of its time copying candidate vectors into a new large array, and most of the rest on 32-bit copies of places that fit into a byte.
Fix: take the candidates of all queries of a task into one array, and compute the footrule distance in bytes.
Effect: at 0.6 GB of input CPU 360 -> 304 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 73 -> 73 MB; at 6 GB of input CPU 19485 -> 6801 s, shuffle 3.89 -> 3.89 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 594 -> 186 s, peak JVM execution memory of a task 235 -> 235 MB; with hot keys, at 0.6 GB of input CPU 368 -> 306 s, shuffle 0.26 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 5 s, peak JVM execution memory of a task 70 -> 70 MB.

@@ -62,8 +62,9 @@ def _post(pivots: np.ndarray, length: int, files: int):
 def footrule(query: np.ndarray, places: np.ndarray, length: int) -> np.ndarray:
     """Footrule distance of one order to each column of ``places`` (pivot by vector, ``length`` where absent),
     less a constant."""
-    there = places[query].astype(np.int32)
-    return (np.abs(np.arange(length)[:, None] - there) + there).sum(0)
+    # |here - there| + there is twice the larger of both places less the place here, and places fit into a byte.
+    larger = np.maximum(places[query], np.arange(length, dtype=np.uint8)[:, None])
+    return 2 * larger.sum(0, dtype=np.uint16).astype(np.int64) - length * (length - 1) // 2
 
 
 def _search(n_pivots: int, length: int, top: int, rerank: float):
@@ -76,12 +77,14 @@ def _search(n_pivots: int, length: int, top: int, rerank: float):
             least = max(LEAST_RERANKED, int(rerank * len(ids)))
             places = np.full((n_pivots, len(ids)), length, np.uint8)
             places[orders.T, np.arange(len(ids))] = np.arange(length, dtype=np.uint8)[:, None]
+            taken = np.empty((min(least, len(ids)), vectors.shape[1]))  # for all queries: a new array for each costs more than the products
             for query, vector, order in zip(queries.column("vec_id").to_numpy(), _matrix(queries.column("vector"), np.float64), _matrix(queries.column("order"), np.int32)):
                 near = np.arange(len(ids))
                 if len(ids) > least:
                     near = np.argpartition(footrule(order, places, length), least)[:least]
                 near = near[ids[near] != query]
-                scores = np.einsum("ij,j->i", vectors[near], vector)
+                # Without "clip", numpy would fill a new array first.
+                scores = np.einsum("ij,j->i", np.take(vectors, near, axis=0, out=taken[: len(near)], mode="clip"), vector)
                 best = np.lexsort((ids[near], -scores))[:top]
                 out["query_id"].append(np.full(len(best), query))
                 out["vec_id"].append(ids[near][best])

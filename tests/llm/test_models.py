@@ -3,6 +3,7 @@
 import math
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from signalbook.llm import ngram_trie
 from signalbook.llm.language_model import text_scores
-from signalbook.llm.vector_search import nearest_vectors
+from signalbook.llm.vector_search import footrule, nearest_vectors
 
 
 def test_elias_fano_finds_and_returns_values():
@@ -110,3 +111,17 @@ def test_texts_and_answers_are_scored_where_they_lie(spark):
     scored = text_scores(docs, F.col("doc_id") > 4)
     assert "Exchange" not in scored._jdf.queryExecution().executedPlan().toString()
     assert scored.count() == 20
+
+
+def test_footrule_needs_few_bytes_for_each_place():
+    rng, n, pivots, length = np.random.default_rng(5), 20_000, 60, 48
+    orders = np.argsort(rng.random((n + 1, pivots)), 1)[:, :length]
+    places = np.full((pivots, n), length, np.uint8)
+    places[orders[1:].T, np.arange(n)] = np.arange(length, dtype=np.uint8)[:, None]
+    there = places[orders[0]].astype(int)
+    tracemalloc.start()
+    found = footrule(orders[0], places, length)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (found == (np.abs(np.arange(length)[:, None] - there) + there).sum(0)).all()
+    assert peak < 4 * length * n
